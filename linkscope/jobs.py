@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators import curate, outdated, ranking
-from linkscope.session import warehouse_dir
-from linkscope.sources import raw
+from linkscope.operators import approx, changes, checks, curate, graph, links, outdated, profile, ranking
+from linkscope.plans import refresh, sql
+from linkscope.session import scratch_dir, warehouse_dir
+from linkscope.sources import dumps, export, raw
 from linkscope.sources.store import TableStore
+from linkscope.streaming import changes as change_streams
+from linkscope.streaming import lookups as lookup_streams
 
 
 def _tables(spark: SparkSession, data_dir: str) -> raw.WikiTables:
@@ -31,14 +34,9 @@ def build_wiki_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_wiki_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated link table, checked for unique-key violations and stored clustered by (page_category, page_id)."""
-    tables = _tables(spark, data_dir)
-    from linkscope.operators.checks import require_unique_link_key
-
-    links = curate.wiki_page_links(tables)
-    require_unique_link_key(links)
-    return _store(spark, "wiki_page_links").overwrite(
-        "wiki_page_links", links, cluster_by=["page_category", "page_id"]
-    )
+    rows = curate.wiki_page_links(_tables(spark, data_dir))
+    checks.require_unique_link_key(rows)
+    return _store(spark, "wiki_page_links").overwrite("wiki_page_links", rows, cluster_by=["page_category", "page_id"])
 
 
 def build_wiki_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +117,325 @@ def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_diff_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.link_durations(_tables(spark, data_dir))
+
+
+# Link graph reports.
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.broken_links(_tables(spark, data_dir))
+
+
+def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.wanted_pages(_tables(spark, data_dir))
+
+
+def unresolved_link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.unresolved_link_variants(_tables(spark, data_dir))
+
+
+def inlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.inlink_counts(_tables(spark, data_dir))
+
+
+def top_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.top_linked_pages(_tables(spark, data_dir))
+
+
+def uncategorized_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.uncategorized_pages(_tables(spark, data_dir))
+
+
+def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.dead_end_pages(_tables(spark, data_dir))
+
+
+def orphaned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.orphaned_pages(_tables(spark, data_dir))
+
+
+def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.self_links(_tables(spark, data_dir))
+
+
+def links_to_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.links_to_redirects(_tables(spark, data_dir))
+
+
+def category_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.category_link_stats(_tables(spark, data_dir))
+
+
+def linkless_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.linkless_categories(_tables(spark, data_dir))
+
+
+def orphan_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of membership and link rows whose source page is missing; the rows go to a quarantine table."""
+    stored = raw.WikiTables.load(spark, data_dir, distinct_rows=False)
+    cl, pl = links.orphan_rows(stored)
+    _store(spark, "orphan_rows").save({"wiki_categorylinks_orphans": cl, "wiki_pagelinks_orphans": pl})
+    return links.orphan_rows_report(stored)
+
+
+def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.category_ancestors(graph.category_edges(_tables(spark, data_dir)))
+
+
+def category_deep_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.category_deep_sizes(_tables(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.page_rank(_tables(spark, data_dir))
+
+
+DISTANCE_TARGET = 1
+
+
+def link_distance_to_page(spark: SparkSession, data_dir: str, target: int = DISTANCE_TARGET) -> DataFrame:
+    return graph.link_distance(_tables(spark, data_dir), target)
+
+
+# Table views and checks.
+
+
+def binary_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.title_text(raw.read_table(spark, data_dir, raw.PAGE))
+
+
+def compact_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.touched_times(raw.read_table(spark, data_dir, raw.PAGE))
+
+
+def touched_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with an invalid last-touched value, written apart as a quarantine table and read back."""
+    bad = profile.touched_quarantine(raw.read_table(spark, data_dir, raw.PAGE))
+    return _store(spark, "touched_quarantine").overwrite("touched_quarantine", bad)
+
+
+def decode_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.decoded_pages(raw.read_table(spark, data_dir, raw.PAGE))
+
+
+PREVIEW_ROWS = 10
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.preview(raw.read_table(spark, data_dir, raw.PAGE), "page_id", PREVIEW_ROWS)
+
+
+FILTER_CATEGORY = "Articles_with_map_points"
+
+
+def filter_category(spark: SparkSession, data_dir: str, category: str = FILTER_CATEGORY) -> DataFrame:
+    return profile.filter_category(_tables(spark, data_dir), category)
+
+
+UNPIVOT_PAGE = 1
+
+
+def record_unpivot(spark: SparkSession, data_dir: str, page_id: int = UNPIVOT_PAGE) -> DataFrame:
+    return profile.record_unpivot(_tables(spark, data_dir), page_id)
+
+
+def namespace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.namespace_summary(raw.read_table(spark, data_dir, raw.PAGE))
+
+
+def category_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.category_growth_by_month(_tables(spark, data_dir))
+
+
+def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link table's unique key checked on the raw rows, repeats kept."""
+    stored = raw.WikiTables.load(spark, data_dir, distinct_rows=False)
+    return checks.key_violations(curate.wiki_page_links(stored), checks.LINK_KEY)
+
+
+def request_category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
+    return links.request_popularity(_tables(spark, data_dir), requests)
+
+
+# Approximate aggregates.
+
+
+def approx_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_category_members(raw.read_table(spark, data_dir, raw.CATEGORYLINKS))
+
+
+def approx_heavy_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_link_targets(raw.read_table(spark, data_dir, raw.PAGELINKS))
+
+
+def approx_outdated_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.outdated_quantiles(_tables(spark, data_dir))
+
+
+# Change feed.
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw.read_table(spark, data_dir, raw.PAGE_CHANGES)
+
+
+def apply_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page table merged with the change feed, stored as the new page table and read back."""
+    merged = changes.apply_changes(raw.read_table(spark, data_dir, raw.PAGE), _changes(spark, data_dir))
+    return _store(spark, "page_after_changes").overwrite("page", merged)
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_change_report(_changes(spark, data_dir))
+
+
+def page_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.page_edit_activity(_changes(spark, data_dir))
+
+
+def refresh_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "refresh_after_changes")
+    return refresh.refresh_after_changes(_tables(spark, data_dir), _changes(spark, data_dir), store)[
+        "wiki_most_outdated_top_ten"
+    ]
+
+
+# Storage and refresh.
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored category ranking with a fresh one; readers switch from the old to the new at once."""
+    ranked = ranking.wiki_category_rank(_tables(spark, data_dir))
+    return _store(spark, "table_overwrite").overwrite("wiki_category_rank", ranked)
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = curate.wiki_page_links(_tables(spark, data_dir))
+    return _store(spark, "clustered_write").overwrite("wiki_page_links", rows, cluster_by=["page_category", "page_id"])
+
+
+def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = ranking.wiki_category_rank(_tables(spark, data_dir))
+    return export.write_json_lines(spark, ranked, scratch_dir(spark, "json_export"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "full_refresh")
+    return refresh.full_refresh(_tables(spark, data_dir), store)["wiki_most_outdated_top_ten"]
+
+
+SQL_EXAMPLE = """
+SELECT r.category, r.pages, r.category_rank, t.most_outdated_page
+FROM wiki_category_rank r LEFT JOIN wiki_most_outdated_top_ten t ON t.page_category = r.category
+WHERE r.category_rank <= :max_rank
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str = SQL_EXAMPLE, args: dict | None = None) -> DataFrame:
+    """Run read-only SQL over the seven tables: raw page, categorylinks, pagelinks, the curated and aggregates."""
+    tables = _tables(spark, data_dir)
+    info = curate.wiki_info(tables)
+    ranked = ranking.category_rank(info)
+    sql.register_views(
+        {
+            "page": tables.page,
+            "categorylinks": tables.categorylinks,
+            "pagelinks": tables.pagelinks,
+            "wiki_info": info,
+            "wiki_page_links": curate.wiki_page_links(tables),
+            "wiki_category_rank": ranked,
+            "wiki_most_outdated_top_ten": outdated.most_outdated_top_ten(tables, ranked=ranked),
+        }
+    )
+    return sql.run_query(spark, text, args if args is not None else {"max_rank": ranking.TOP_RANK})
+
+
+# SQL dumps.
+
+
+def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw.read_table(spark, data_dir, raw.DUMP_TEXT)
+
+
+def dump_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.statement_table(_dump_lines(spark, data_dir))
+
+
+def dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.column_catalog(_dump_lines(spark, data_dir))
+
+
+def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.rows_table(_dump_lines(spark, data_dir))
+
+
+def dump_bad_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuples with the wrong field count, written apart as a quarantine table and read back."""
+    bad = dumps.bad_tuples(_dump_lines(spark, data_dir))
+    return _store(spark, "dump_quarantine").overwrite("bad_tuples", bad)
+
+
+def _dumped(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
+    return refresh.load_dumped_table(_dump_lines(spark, data_dir), _store(spark, "dumped_tables"), table_name)
+
+
+def dump_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dumped(spark, data_dir, "page")
+
+
+def dump_categorylinks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dumped(spark, data_dir, "categorylinks")
+
+
+def dump_pagelinks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dumped(spark, data_dir, "pagelinks")
+
+
+def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.ingest_dumps(_dump_lines(spark, data_dir), _store(spark, "ingested_dumps"))
+
+
+# Streams. Each run uses fresh output and checkpoint folders under the shared checkpoint folder.
+
+
+def _feed(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = raw.read_table(spark, data_dir, name).schema
+    return change_streams.read_feed(spark, _feed(data_dir, name), schema, files_per_batch=1)
+
+
+def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "stream_dedup_changes")
+    change_streams.run_dedup(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "stream_edit_counts")
+    change_streams.run_hourly_counts(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint")
+    return change_streams.read_hourly_counts(spark, f"{run}/out")
+
+
+def stream_page_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "stream_page_changes_upsert")
+    store = TableStore(spark, f"{run}/tables")
+    base = raw.read_table(spark, data_dir, raw.PAGE)
+    change_streams.run_page_upsert(_stream(spark, data_dir, raw.PAGE_CHANGES), base, store, f"{run}/checkpoint")
+    return store.read("page") if store.current_path("page") else base.select(*changes.PAGE_COLUMNS)
+
+
+def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "stream_lookup_answers")
+    answers = TableStore(spark, f"{run}/tables").overwrite("answers", outdated.answers(_tables(spark, data_dir)))
+    requests = _stream(spark, data_dir, raw.CATEGORY_REQUESTS)
+    lookup_streams.run_lookup_answers(requests, answers, f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def most_outdated_lookup_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
+    return outdated.folded_lookup(requests, _tables(spark, data_dir))

@@ -246,3 +246,27 @@ def outdated_pages_per_category(tables: WikiTables) -> DataFrame:
         F.count(F.when(F.col("gap") > 0, True)).alias("outdated_members"),
     )
     return out.withColumn("share", F.col("outdated_members") / F.col("members"))
+
+
+def folded_lookup(requests: DataFrame, tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
+    """Answer requests ignoring case and accents: a request matches the smallest category (by UTF-8 bytes) among
+    those with a winner whose folded text equals the request's; the answer is that category's exact-match answer.
+
+    Folding runs once per distinct category and once per distinct request text.
+    """
+    from linkscope.functions import fold_text
+
+    answer_table = answers(tables, max_rank)
+    names = answer_table.select("category").distinct().select("category", fold_text("category").alias("folded"))
+    matched = names.groupBy("folded").agg(F.min("category").alias("matched_category"))
+    by_fold = matched.join(answer_table, matched.matched_category == answer_table.category).drop("category")
+    texts = requests.select("category").distinct().where(F.col("category").isNotNull())
+    folded_requests = requests.join(
+        texts.select("category", fold_text("category").alias("folded")), "category", "left"
+    )
+    joined = folded_requests.join(by_fold, "folded", "left")
+    return joined.select(
+        "request_id", "category", "matched_category",
+        F.coalesce(F.col("source"), F.lit("not_found")).alias("source"),
+        "page_id", "page_namespace", "page_title", "last_modification_date",
+    )
