@@ -34,9 +34,7 @@ def build_wiki_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_wiki_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated link table, checked for unique-key violations and stored clustered by (page_category, page_id)."""
-    rows = curate.wiki_page_links(_tables(spark, data_dir))
-    checks.require_unique_link_key(rows)
-    return _store(spark, "wiki_page_links").overwrite("wiki_page_links", rows, cluster_by=["page_category", "page_id"])
+    return refresh.build_link_table(_tables(spark, data_dir), _store(spark, "wiki_page_links"))
 
 
 def build_wiki_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:

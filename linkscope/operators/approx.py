@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import links_of_pages, memberships, page_times, resolve_targets
+from linkscope.operators.curate import memberships, resolved_links
 from linkscope.operators.curate import wiki_info
 from linkscope.operators.ranking import TOP_RANK, category_rank, top_categories
 from linkscope.sources.raw import WikiTables
@@ -43,8 +43,7 @@ def heavy_link_targets(pagelinks: DataFrame, share: float = 0.01) -> DataFrame:
 def outdated_quantiles(tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
     """Approximate p50, p90 and p99 of the coded durations of each top category's link rows."""
     top = top_categories(category_rank(wiki_info(tables)), max_rank).select("category")
-    pages = page_times(tables.page)
-    links = resolve_targets(links_of_pages(tables, pages), pages)
+    links = resolved_links(tables)
     durations = links.select(F.col("pl_from").alias("cl_from"), (F.col("page_s") - F.col("link_s")).alias("d")).where(
         F.col("d").isNotNull()
     )

@@ -67,10 +67,15 @@ def resolve_targets(links: DataFrame, pages: DataFrame, hot: DataFrame | None =
     return split_hot_join(links, targets, TARGET_KEY, "left", hot)
 
 
+def hot_targets(tables: WikiTables) -> DataFrame:
+    """Link targets drawing a large share of the link rows, counted on the stored rows (a two-column scan)."""
+    return heavy_keys(tables.link_rows.select(*TARGET_KEY), TARGET_KEY)
+
+
 def resolved_links(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:
     """Every link of an existing page with its resolved target (or NULLs) and both pages' modification seconds."""
     pages = pages if pages is not None else page_times(tables.page)
-    return resolve_targets(links_of_pages(tables, pages), pages)
+    return resolve_targets(links_of_pages(tables, pages), pages, hot_targets(tables))
 
 
 def wiki_info(tables: WikiTables) -> DataFrame:

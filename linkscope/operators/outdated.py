@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import links_of_pages, memberships, page_times, resolve_targets
+from linkscope.operators.curate import links_of_pages, memberships, page_times, resolve_targets, resolved_links
 from linkscope.operators.oracle_sql import (
     CATEGORY_RANK_CTE,
     CODED_WINNERS_CTE,
@@ -52,8 +52,7 @@ def page_durations(tables: WikiTables, pages: DataFrame | None = None) -> DataFr
 
     Every existing page with at least one link appears, broken links included.
     """
-    pages = pages if pages is not None else page_times(tables.page)
-    links = resolve_targets(links_of_pages(tables, pages), pages)
+    links = resolved_links(tables, pages)
     return links.groupBy(F.col("pl_from").alias("page_id")).agg(
         F.max(F.col("page_s") - F.col("link_s")).alias("duration")
     )
@@ -61,8 +60,7 @@ def page_durations(tables: WikiTables, pages: DataFrame | None = None) -> DataFr
 
 def page_gaps(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:
     """Per page with links to existing pages, gap = largest link - page seconds (NULL times ignored)."""
-    pages = pages if pages is not None else page_times(tables.page)
-    links = resolve_targets(links_of_pages(tables, pages), pages).where(F.col("link_page_id").isNotNull())
+    links = resolved_links(tables, pages).where(F.col("link_page_id").isNotNull())
     return links.groupBy(F.col("pl_from").alias("page_id")).agg(F.max(F.col("link_s") - F.col("page_s")).alias("gap"))
 
 
@@ -220,8 +218,7 @@ def coded_vs_documented(tables: WikiTables) -> DataFrame:
 
 def page_staleness(tables: WikiTables) -> DataFrame:
     """Per page with resolved links: how many, how many newer than the page, and the largest gaps either way."""
-    pages = page_times(tables.page)
-    links = resolve_targets(links_of_pages(tables, pages), pages).where(F.col("link_page_id").isNotNull())
+    links = resolved_links(tables).where(F.col("link_page_id").isNotNull())
     links = links.dropDuplicates(["pl_from", "pl_namespace", "pl_title"])
     diff: Column = F.col("page_s") - F.col("link_s")
     return links.groupBy(F.col("pl_from").alias("page_id")).agg(

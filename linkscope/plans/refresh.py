@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import changes, curate, outdated, ranking
-from linkscope.operators.checks import require_unique_link_key
+from linkscope.operators.checks import LINK_KEY, key_violations, require_unique_link_key
+from linkscope.session import scratch_dir
 from linkscope.sources import dumps
 from linkscope.sources.raw import WikiTables
 from linkscope.sources.store import TableStore, new_generation
@@ -63,6 +64,17 @@ def refresh_after_changes(
     return full_refresh(refreshed, store, max_rank)
 
 
+def staged_statements(dump_lines: DataFrame) -> DataFrame:
+    """The dump's statements computed once and written to the shared checkpoint folder.
+
+    Every later step (catalog, each table's tuples) reads them from there instead of re-running the line windows.
+    """
+    spark = dump_lines.sparkSession
+    path = scratch_dir(spark, "dump-statements")
+    dumps.statements(dump_lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
     """Load every dumped table into the store as typed raw tables, all published together.
 
@@ -70,12 +82,15 @@ def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
     anything is published; a rerun publishes a new generation instead of appending to the old one.
     Returns (table_name, rows, columns) computed from the published tables.
     """
-    catalog = dumps.column_catalog(dump_lines).cache()
+    stmts = staged_statements(dump_lines)
+    catalog = dumps.column_catalog(dump_lines, stmts)
     names = dumps.dumped_tables(catalog)
     generation = new_generation()
     layouts = {name: dumps.table_schema(catalog, name) for name in names}
-    paths = {name: store.write(name, dumps.typed_table(dump_lines, name, catalog), generation) for name in names}
-    catalog.unpersist()
+    paths = {
+        name: store.write(name, dumps.typed_table(dump_lines, name, catalog, stmts, layouts[name]), generation)
+        for name in names
+    }
     store.publish(generation, paths)
     spark = dump_lines.sparkSession
     counts = [
@@ -92,4 +107,25 @@ def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
 
 def load_dumped_table(dump_lines: DataFrame, store: TableStore, table_name: str) -> DataFrame:
     """Load one dumped table as a raw table in the store and return it read back."""
-    return store.overwrite(table_name, dumps.typed_table(dump_lines, table_name))
+    stmts = staged_statements(dump_lines)
+    return store.overwrite(table_name, dumps.typed_table(dump_lines, table_name, statements_df=stmts))
+
+
+def build_link_table(tables: WikiTables, store: TableStore, stop_on_violation: bool = False) -> DataFrame:
+    """Write the curated link table clustered by (page_category, page_id) and check its unique key on the written
+    files. Keys without NULLs that repeat are published beside it as `wiki_page_links_key_violations`, or, with
+    `stop_on_violation`, stop the job before anything is published."""
+    spark = tables.page.sparkSession
+    generation = new_generation()
+    path = store.write("wiki_page_links", curate.wiki_page_links(tables), generation, CURATED_LAYOUT["wiki_page_links"])
+    written = spark.read.parquet(path)
+    if stop_on_violation:
+        require_unique_link_key(written)
+        paths = {"wiki_page_links": path}
+    else:
+        violations = store.write(
+            "wiki_page_links_key_violations", key_violations(written, LINK_KEY), generation
+        )
+        paths = {"wiki_page_links": path, "wiki_page_links_key_violations": violations}
+    store.publish(generation, paths)
+    return store.read("wiki_page_links")

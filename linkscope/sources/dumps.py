@@ -150,10 +150,13 @@ def spark_type_of(source_type: Column) -> Column:
     )
 
 
-def column_catalog(dump_lines: DataFrame) -> DataFrame:
+def column_catalog(dump_lines: DataFrame, statements_df: DataFrame | None = None) -> DataFrame:
     """One row per column line of every CREATE TABLE: (file_name, table_name, ordinal, column_name, source_type,
-    nullable, spark_type). Key lines are skipped; ordinal counts from 1."""
-    creates = statements(dump_lines).where(F.col("kind") == "CREATE")
+    nullable, spark_type). Key lines are skipped; ordinal counts from 1.
+
+    `statements_df` may pass statements already computed by `statements`."""
+    stmts = statements_df if statements_df is not None else statements(dump_lines)
+    creates = stmts.where(F.col("kind") == "CREATE")
     column_lines = F.filter(F.split("text", "\n"), lambda s: s.rlike(COLUMN_LINE_PATTERN))
     cols = creates.select("file_name", "table_name", F.posexplode(column_lines).alias("pos", "line"))
     rest = F.regexp_extract("line", COLUMN_REST_PATTERN, 1)
@@ -185,12 +188,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith("'"), quoted).when(F.upper(bare) == "NULL", F.lit(None)).otherwise(bare)
 
 
-def tuples(dump_lines: DataFrame, with_row_numbers: bool = True) -> DataFrame:
+def tuples(
+    dump_lines: DataFrame, with_row_numbers: bool = True, statements_df: DataFrame | None = None
+) -> DataFrame:
     """Every tuple of every INSERT: (file_name, table_name, [row_no,] fields) with fields as ISO-8859-1 text.
 
     `row_no` is the tuple's position among all tuples of its file, from 1.
     """
-    inserts = statements(dump_lines).where(F.col("kind") == "INSERT")
+    stmts = statements_df if statements_df is not None else statements(dump_lines)
+    inserts = stmts.where(F.col("kind") == "INSERT")
     values = F.regexp_extract("text", VALUES_PATTERN, 1)
     with_tuples = inserts.select(
         "file_name", "table_name", "start_line", F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1).alias("tuples")
@@ -265,16 +271,23 @@ def _typed(value: Column, spark_type: str) -> Column:
     return value.cast(spark_type)
 
 
-def typed_table(dump_lines: DataFrame, table_name: str, catalog: DataFrame | None = None) -> DataFrame:
+def typed_table(
+    dump_lines: DataFrame,
+    table_name: str,
+    catalog: DataFrame | None = None,
+    statements_df: DataFrame | None = None,
+    layout: list[tuple[str, str]] | None = None,
+) -> DataFrame:
     """All tuples of `table_name`, over all files that declare it, as typed rows in declared column order.
 
     A tuple with the wrong number of fields fails the job when the rows are computed.
     """
-    catalog = catalog if catalog is not None else column_catalog(dump_lines)
-    layout = table_schema(catalog, table_name)
+    stmts = statements_df if statements_df is not None else statements(dump_lines)
+    catalog = catalog if catalog is not None else column_catalog(dump_lines, stmts)
+    layout = layout or table_schema(catalog, table_name)
     declaring = catalog.where(F.col("table_name") == table_name).select("file_name").distinct()
-    t = tuples(dump_lines.join(declaring, "file_name", "left_semi"), with_row_numbers=False)
-    t = t.where(F.col("table_name") == table_name)
+    inserts = stmts.where(F.col("table_name") == table_name).join(declaring, "file_name", "left_semi")
+    t = tuples(dump_lines, with_row_numbers=False, statements_df=inserts)
     n = len(layout)
     check = F.when(F.size("fields") == n, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit(f"tuple of {table_name} with "), F.size("fields").cast("string"),

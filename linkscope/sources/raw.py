@@ -50,6 +50,7 @@ class WikiTables:
     page: DataFrame
     categorylinks: DataFrame
     pagelinks: DataFrame
+    stored_pagelinks: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, distinct_rows: bool = True) -> "WikiTables":
@@ -67,10 +68,16 @@ class WikiTables:
         check_columns(page, PAGE)
         check_columns(categorylinks, CATEGORYLINKS)
         check_columns(pagelinks, PAGELINKS)
+        stored = pagelinks
         if distinct_rows:
             categorylinks = categorylinks.dropDuplicates()
             pagelinks = pagelinks.dropDuplicates()
-        return cls(page, categorylinks, pagelinks)
+        return cls(page, categorylinks, pagelinks, stored)
+
+    @property
+    def link_rows(self) -> DataFrame:
+        """The link rows as stored, repeats included: a cheap scan for statistics such as hot targets."""
+        return self.stored_pagelinks if self.stored_pagelinks is not None else self.pagelinks
 
     def with_page(self, page: DataFrame) -> "WikiTables":
-        return WikiTables(check_columns(page, PAGE), self.categorylinks, self.pagelinks)
+        return WikiTables(check_columns(page, PAGE), self.categorylinks, self.pagelinks, self.stored_pagelinks)
