@@ -24,30 +24,37 @@ cl AS (SELECT DISTINCT * FROM wiki_categorylinks),
 pl AS (SELECT DISTINCT * FROM wiki_pagelinks)
 """
 
-# The curated page-by-category table.
-WIKI_INFO_CTE = f"""
+def wiki_info_cte(page: str = "wiki_page") -> str:
+    """The curated page-by-category table over the page table `page`."""
+    return f"""
 wi AS (
   SELECT p.page_id, p.page_namespace, {text_sql('p.page_title')} AS page_title, {text_sql('cl.cl_to')} AS category,
          {ts_sql('p.page_touched')} AS last_modification_date
-  FROM wiki_page p LEFT JOIN cl ON p.page_id = cl.cl_from
+  FROM {page} p LEFT JOIN cl ON p.page_id = cl.cl_from
 )
 """
 
-# The curated link table.
-WIKI_PAGE_LINKS_CTE = f"""
+
+def wiki_page_links_cte(page: str = "wiki_page") -> str:
+    """The curated link table over the page table `page`."""
+    return f"""
 wpl AS (
   SELECT {text_sql('cl.cl_to')} AS page_category, p1.page_id, p1.page_namespace,
          {text_sql('p1.page_title')} AS page_title, {ts_sql('p1.page_touched')} AS page_last_modification_date,
          p2.page_id AS link_page_id, p2.page_namespace AS link_page_namespace,
          {text_sql('p2.page_title')} AS link_page_title, {ts_sql('p2.page_touched')} AS link_last_modification_date,
          date_diff('second', {ts_sql('p2.page_touched')}, {ts_sql('p1.page_touched')}) AS page_outdated_duration
-  FROM wiki_page p1
+  FROM {page} p1
   LEFT JOIN pl ON p1.page_id = pl.pl_from
-  LEFT JOIN wiki_page p2 ON p2.page_namespace = pl.pl_namespace AND p2.page_title = pl.pl_title
+  LEFT JOIN {page} p2 ON p2.page_namespace = pl.pl_namespace AND p2.page_title = pl.pl_title
   LEFT JOIN cl ON pl.pl_from = cl.cl_from
 )
 """
 
+
+WIKI_INFO_CTE = wiki_info_cte()
+WIKI_PAGE_LINKS_CTE = wiki_page_links_cte()
+
 # Category sizes with the NULL group, ranked with ties sharing a rank.
 CATEGORY_RANK_CTE = """
 cr AS (
@@ -90,3 +97,19 @@ documented AS (
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+# Raw rows with their repeats, for checks that look at the rows as stored.
+RAW_INPUTS_SQL = """
+cl AS (SELECT * FROM wiki_categorylinks),
+pl AS (SELECT * FROM wiki_pagelinks)
+"""
+
+# Answers per category with a winner: 'stored' for top categories (rank <= 11), else 'computed'.
+ANSWERS_CTE = """
+top AS (SELECT category FROM cr WHERE category IS NOT NULL AND category_rank <= 11),
+ans AS (
+  SELECT w.page_category AS category, w.most_outdated_page AS page_id,
+         CASE WHEN t.category IS NOT NULL THEN 'stored' ELSE 'computed' END AS source
+  FROM winners w LEFT JOIN top t ON t.category = w.page_category
+)
+"""

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from linkscope.functions import utf8_text
 from linkscope.operators.curate import links_of_pages, memberships, page_times, resolve_targets, resolved_links
 from linkscope.operators.oracle_sql import (
+    ANSWERS_CTE,
     CATEGORY_RANK_CTE,
+    RAW_INPUTS_SQL,
     CODED_WINNERS_CTE,
     DISTINCT_INPUTS_SQL,
     PAGE_GAPS_CTE,
     WIKI_INFO_CTE,
     WIKI_PAGE_LINKS_CTE,
+    text_sql,
+    ts_sql,
     with_ctes,
 )
 from linkscope.operators.ranking import TOP_RANK, category_rank, named_category_rank, top_categories
@@ -267,3 +271,58 @@ def folded_lookup(requests: DataFrame, tables: WikiTables, max_rank: int = TOP_R
         F.coalesce(F.col("source"), F.lit("not_found")).alias("source"),
         "page_id", "page_namespace", "page_title", "last_modification_date",
     )
+
+
+_WINNER_TABLES = (DISTINCT_INPUTS_SQL, WIKI_INFO_CTE, WIKI_PAGE_LINKS_CTE, CATEGORY_RANK_CTE, CODED_WINNERS_CTE)
+
+MOST_OUTDATED_LOOKUP_SQL = with_ctes(*_WINNER_TABLES, ANSWERS_CTE) + """
+SELECT r.request_id, r.category, coalesce(a.source, 'not_found') AS source,
+       wi.page_id, wi.page_namespace, wi.page_title, wi.last_modification_date
+FROM category_requests r LEFT JOIN ans a ON a.category = r.category
+LEFT JOIN wi ON wi.page_id = a.page_id AND wi.category = r.category
+"""
+
+MOST_OUTDATED_PRECOMPUTED_SQL = with_ctes(*_WINNER_TABLES) + f"""
+SELECT wi.* FROM winners w JOIN cr ON cr.category = w.page_category AND cr.category_rank <= {TOP_RANK}
+JOIN wi ON wi.page_id = w.most_outdated_page AND wi.category = w.page_category
+"""
+
+MOST_OUTDATED_ON_DEMAND_SQL = with_ctes(*_WINNER_TABLES) + """
+SELECT wi.* FROM winners w JOIN wi ON wi.page_id = w.most_outdated_page AND wi.category = w.page_category
+WHERE w.page_category = 'Café_culture'
+"""
+
+CODED_VS_DOCUMENTED_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_PAGE_LINKS_CTE, CODED_WINNERS_CTE, PAGE_GAPS_CTE) + """
+SELECT w.page_category AS category, w.most_outdated_page AS coded_page, d.page_id AS documented_page,
+       coalesce(w.most_outdated_page = d.page_id, false) AS same
+FROM winners w LEFT JOIN documented d ON d.category = w.page_category
+"""
+
+PAGE_STALENESS_SQL = f"""
+WITH pl AS (SELECT DISTINCT pl_from, pl_namespace, pl_title FROM wiki_pagelinks),
+r AS (
+  SELECT pl.pl_from, {ts_sql('p.page_touched')} AS ps, {ts_sql('t.page_touched')} AS lt
+  FROM pl JOIN wiki_page p ON p.page_id = pl.pl_from
+  JOIN wiki_page t ON t.page_namespace = pl.pl_namespace AND t.page_title = pl.pl_title
+)
+SELECT pl_from AS page_id, count(*) AS resolved_links, count(*) FILTER (WHERE lt > ps) AS newer_links,
+       max(date_diff('second', lt, ps)) AS max_page_minus_link, max(date_diff('second', ps, lt)) AS max_link_minus_page
+FROM r GROUP BY pl_from
+"""
+
+OUTDATED_PAGES_PER_CATEGORY_SQL = with_ctes(DISTINCT_INPUTS_SQL, PAGE_GAPS_CTE) + f"""
+, members AS (
+  SELECT DISTINCT c.cl_from, {text_sql('c.cl_to')} AS category
+  FROM wiki_categorylinks c JOIN wiki_page p ON p.page_id = c.cl_from
+)
+SELECT m.category, count(*) AS members, count(g.page_id) AS linking_members,
+       count(*) FILTER (WHERE g.gap > 0) AS outdated_members,
+       CAST(count(*) FILTER (WHERE g.gap > 0) AS DOUBLE) / count(*) AS share
+FROM members m LEFT JOIN gaps g ON g.page_id = m.cl_from GROUP BY m.category
+"""
+
+UNIQUE_KEY_VIOLATIONS_SQL = with_ctes(RAW_INPUTS_SQL, WIKI_PAGE_LINKS_CTE) + """
+SELECT page_category, page_id, link_page_id, count(*) AS rows FROM wpl
+WHERE page_category IS NOT NULL AND link_page_id IS NOT NULL
+GROUP BY page_category, page_id, link_page_id HAVING count(*) > 1
+"""

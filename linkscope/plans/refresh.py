@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators import changes, curate, outdated, ranking
+from linkscope.operators import changes, curate, oracle_sql, outdated, ranking
 from linkscope.operators.checks import LINK_KEY, key_violations, require_unique_link_key
 from linkscope.session import scratch_dir
 from linkscope.sources import dumps
@@ -129,3 +129,14 @@ def build_link_table(tables: WikiTables, store: TableStore, stop_on_violation: b
         paths = {"wiki_page_links": path, "wiki_page_links_key_violations": violations}
     store.publish(generation, paths)
     return store.read("wiki_page_links")
+
+
+# The top-ten table after the change feed is merged into the page table.
+REFRESH_AFTER_CHANGES_SQL = oracle_sql.with_ctes(
+    changes.MERGED_PAGES_CTE,
+    oracle_sql.DISTINCT_INPUTS_SQL,
+    oracle_sql.wiki_info_cte("mp"),
+    oracle_sql.wiki_page_links_cte("mp"),
+    oracle_sql.CATEGORY_RANK_CTE,
+    oracle_sql.CODED_WINNERS_CTE,
+) + f"SELECT w.* FROM winners w JOIN cr ON cr.category = w.page_category WHERE cr.category_rank <= {ranking.TOP_RANK}"

@@ -4,6 +4,7 @@ import pytest
 
 from linkscope import jobs
 from linkscope.operators import changes, curate, links, outdated, profile, ranking
+from linkscope.plans import refresh
 from tests.helpers import rows_of, sql_rows
 
 CASES = {
@@ -44,6 +45,18 @@ CASES = {
     "record_unpivot": (jobs.record_unpivot, profile.RECORD_UNPIVOT_SQL),
     "namespace_summary": (jobs.namespace_summary, profile.NAMESPACE_SUMMARY_SQL),
     "category_growth_by_month": (jobs.category_growth_by_month, profile.CATEGORY_GROWTH_BY_MONTH_SQL),
+    "most_outdated_lookup": (jobs.most_outdated_lookup, outdated.MOST_OUTDATED_LOOKUP_SQL),
+    "stream_lookup_answers": (jobs.stream_lookup_answers, outdated.MOST_OUTDATED_LOOKUP_SQL),
+    "most_outdated_precomputed": (jobs.most_outdated_precomputed, outdated.MOST_OUTDATED_PRECOMPUTED_SQL),
+    "most_outdated_on_demand": (jobs.most_outdated_on_demand, outdated.MOST_OUTDATED_ON_DEMAND_SQL),
+    "coded_vs_documented_winners": (jobs.coded_vs_documented_winners, outdated.CODED_VS_DOCUMENTED_SQL),
+    "page_staleness": (jobs.page_staleness, outdated.PAGE_STALENESS_SQL),
+    "outdated_pages_per_category": (jobs.outdated_pages_per_category, outdated.OUTDATED_PAGES_PER_CATEGORY_SQL),
+    "unique_key_violations": (jobs.unique_key_violations, outdated.UNIQUE_KEY_VIOLATIONS_SQL),
+    "stream_dedup_changes": (jobs.stream_dedup_changes, changes.DISTINCT_CHANGES_SQL),
+    "stream_edit_counts": (jobs.stream_edit_counts, changes.HOURLY_EDIT_COUNTS_SQL),
+    "stream_page_changes_upsert": (jobs.stream_page_changes_upsert, changes.APPLY_PAGE_CHANGES_SQL),
+    "refresh_after_changes": (jobs.refresh_after_changes, refresh.REFRESH_AFTER_CHANGES_SQL),
 }
 
 
