@@ -1,6 +1,6 @@
-"""DuckDB spellings of the curated tables' column rules, for the reference SQL kept beside each operator.
+"""DuckDB spellings of the curated tables' column rules, for the check SQL kept beside each operator.
 
-Each reference query reads the raw tables under their own names (wiki_page, wiki_categorylinks, wiki_pagelinks,
+Each of these DuckDB queries reads the raw tables under their own names (wiki_page, wiki_categorylinks, wiki_pagelinks,
 page_changes, category_requests) and states what its operator returns.
 """
 

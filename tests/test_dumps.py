@@ -9,6 +9,7 @@ from linkscope.plans import refresh
 from linkscope.sources import dumps
 from linkscope.sources.store import TableStore
 
+# A small made-up dump for the test, with quotes, escapes and separators inside values.
 F4 = r"""-- Table structure for table `t`
 DROP TABLE IF EXISTS `t`;
 /*!40101 SET character_set_client = utf8 */;
@@ -65,6 +66,7 @@ def _dump(table: str, rows: list[tuple[int, bytes | None]], per_line: int) -> by
 
 
 def test_random_bytes_round_trip(spark):
+    # Made-up values for the test: random bytes, most of them not valid UTF-8.
     rng = random.Random(7)
     values = [bytes(rng.randrange(256) for _ in range(rng.randrange(0, 40))) for _ in range(400)]
     values += [b"\xff\xfe", b"NULL", b"''", b"\\", b"a'),('b", b"x" * 300_000, None]

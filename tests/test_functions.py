@@ -7,6 +7,7 @@ from linkscope.functions import compact_timestamp, decode_binary_columns, fold_t
 from linkscope.functions.text import fold_value
 from linkscope.operators.links import spelling_key
 
+# Made up for the test: valid UTF-8, deliberately broken sequences and long values.
 ODD_BYTES = [b"Caf\xc3\xa9", b"\xff\xfe", b"", b"a" * 300, b"\xe2\x82", b"ok\xc3", "é".encode() * 200]
 
 
