@@ -437,3 +437,26 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_outdated_lookup_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
     return outdated.folded_lookup(requests, _tables(spark, data_dir))
+
+
+# Join and window primitives of the curated tables, each as a job of its own.
+
+
+def join_page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curate.page_categories(_tables(spark, data_dir))
+
+
+def join_page_outlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curate.page_outlinks(_tables(spark, data_dir))
+
+
+def join_link_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curate.link_categories(_tables(spark, data_dir))
+
+
+def semi_join_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outdated.top_category_links(_tables(spark, data_dir))
+
+
+def first_value_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outdated.links_with_category_winner(_tables(spark, data_dir))

@@ -158,3 +158,43 @@ LEFT JOIN wiki_page t ON t.page_namespace = pl.pl_namespace AND t.page_title = p
 """
 
 PAGE_TITLE_TEXT_SQL = f"SELECT page_id, {text_sql('page_title')} AS page_title FROM wiki_page"
+
+
+def page_categories(tables: WikiTables) -> DataFrame:
+    """Pages left-joined to their memberships: every page, with NULL `cl_to` when it has none."""
+    cl = tables.categorylinks.select("cl_from", "cl_to")
+    return tables.page.join(cl, tables.page.page_id == cl.cl_from, "left").select(
+        "page_id", "page_namespace", "page_title", "cl_to"
+    )
+
+
+PAGE_CATEGORIES_SQL = """
+WITH cl AS (SELECT DISTINCT * FROM wiki_categorylinks)
+SELECT p.page_id, p.page_namespace, p.page_title, cl.cl_to FROM wiki_page p LEFT JOIN cl ON p.page_id = cl.cl_from
+"""
+
+
+def page_outlinks(tables: WikiTables) -> DataFrame:
+    """Pages left-joined to their outgoing links: every page, with NULL targets when it links nowhere."""
+    pl = tables.pagelinks.select("pl_from", *TARGET_KEY)
+    return tables.page.join(pl, tables.page.page_id == pl.pl_from, "left").select("page_id", *TARGET_KEY)
+
+
+PAGE_OUTLINKS_SQL = """
+WITH pl AS (SELECT DISTINCT * FROM wiki_pagelinks)
+SELECT p.page_id, pl.pl_namespace, pl.pl_title FROM wiki_page p LEFT JOIN pl ON p.page_id = pl.pl_from
+"""
+
+
+def link_categories(tables: WikiTables) -> DataFrame:
+    """Links of existing pages left-joined to the memberships of their source page."""
+    links = links_of_pages(tables).drop("page_s")
+    cl = tables.categorylinks.select("cl_from", "cl_to")
+    return links.join(cl, links.pl_from == cl.cl_from, "left").select("pl_from", *TARGET_KEY, "cl_to")
+
+
+LINK_CATEGORIES_SQL = """
+WITH pl AS (SELECT DISTINCT * FROM wiki_pagelinks), cl AS (SELECT DISTINCT * FROM wiki_categorylinks)
+SELECT pl.pl_from, pl.pl_namespace, pl.pl_title, cl.cl_to
+FROM pl JOIN wiki_page p ON p.page_id = pl.pl_from LEFT JOIN cl ON pl.pl_from = cl.cl_from
+"""

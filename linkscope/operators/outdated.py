@@ -326,3 +326,34 @@ SELECT page_category, page_id, link_page_id, count(*) AS rows FROM wpl
 WHERE page_category IS NOT NULL AND link_page_id IS NOT NULL
 GROUP BY page_category, page_id, link_page_id HAVING count(*) > 1
 """
+
+
+def top_category_links(tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
+    """Rows of the link table whose category is a top category; a NULL category never matches."""
+    from linkscope.operators.curate import wiki_page_links
+
+    top = top_categories(category_rank(wiki_info(tables)), max_rank).select(F.col("category").alias("page_category"))
+    return wiki_page_links(tables).join(top, "page_category", "left_semi")
+
+
+TOP_CATEGORY_LINKS_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_INFO_CTE, WIKI_PAGE_LINKS_CTE, CATEGORY_RANK_CTE) + f"""
+SELECT * FROM wpl WHERE page_category IN (SELECT category FROM cr WHERE category_rank <= {TOP_RANK})
+"""
+
+
+def links_with_category_winner(tables: WikiTables) -> DataFrame:
+    """Every link-table row with a named category, carrying its category's winner as `most_outdated_page`.
+
+    The winners are computed by aggregate and joined back by category, rather than by a window over each category,
+    so the largest category is never sorted in one task.
+    """
+    from linkscope.operators.curate import wiki_page_links
+
+    rows = wiki_page_links(tables).where(F.col("page_category").isNotNull())
+    winners = coded_winners(tables).select("page_category", "most_outdated_page")
+    return rows.join(winners, "page_category")
+
+
+LINKS_WITH_CATEGORY_WINNER_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_PAGE_LINKS_CTE, CODED_WINNERS_CTE) + """
+SELECT wpl.*, w.most_outdated_page FROM wpl JOIN winners w ON w.page_category = wpl.page_category
+"""

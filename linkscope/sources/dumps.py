@@ -10,7 +10,7 @@ use possessive quantifiers: plain greedy ones recurse per character and overflow
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -306,3 +306,31 @@ SPARK_TYPES = {
     "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "binary": T.BinaryType(),
     "string": T.StringType(), "timestamp": T.TimestampType(), "date": T.DateType(),
 }
+
+
+def read_dump_files(spark, paths: str | list[str], name_from_path=None) -> DataFrame:
+    """Staged dump files (plain or gzip) as lines: (file_name, line_no, line bytes), ready for `statements`.
+
+    Lines split on LF; the bytes of each line are kept exactly. A gzip file is one task, so stage very large dumps
+    uncompressed or in shards. Line numbers come without a per-file task: rows of one file split keep their order,
+    so a line's number is the lines of earlier splits of its file plus its position in its own split.
+    `name_from_path` maps the file path column to the name reported (default: the path).
+    """
+    text = spark.read.option("lineSep", "\n").text(paths)
+    rows = text.select(
+        F.input_file_name().alias("path"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    blocks = rows.groupBy("path", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines"))
+    ordered = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "path", "block", "first_seq", F.coalesce(F.sum("lines").over(ordered), F.lit(0)).alias("before")
+    )
+    numbered = rows.join(offsets, ["path", "block"]).select(
+        (name_from_path(F.col("path")) if name_from_path else F.col("path")).alias("file_name"),
+        (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
+        "line",
+    )
+    return numbered

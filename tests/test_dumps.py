@@ -109,3 +109,31 @@ def test_staged_dumps_load(spark, sf001, tmp_folder):
     page = store.read("page")
     assert page.columns[:3] == ["page_id", "page_namespace", "page_title"]
     assert page.select("page_id").distinct().count() == page.count()
+
+
+def test_dump_files_read_back_with_line_numbers(spark, tmp_folder):
+    import gzip
+    import os
+
+    from pyspark.sql import functions as F
+
+    # Made-up dump text for the test: many short lines, so a small split size cuts the plain file into pieces.
+    data = _dump("s", [(i, b"v%05d;x" % i) for i in range(1, 3001)], 1)
+    os.makedirs(f"{tmp_folder}/files")
+    with open(f"{tmp_folder}/files/plain.sql", "wb") as f:
+        f.write(data)
+    with gzip.open(f"{tmp_folder}/files/packed.sql.gz", "wb") as f:
+        f.write(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = dumps.read_dump_files(spark, f"{tmp_folder}/files/*", name_from_path=lambda p: F.regexp_extract(p, r"([^/]+)$", 1))
+        expected = data.split(b"\n")
+        if expected[-1] == b"":
+            expected = expected[:-1]
+        for name in ("plain.sql", "packed.sql.gz"):
+            got = [bytes(r.line) for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+            numbers = [r.line_no for r in lines.where(F.col("file_name") == name).select("line_no").collect()]
+            assert got == expected and sorted(numbers) == list(range(1, len(expected) + 1)), name
+        assert dumps.typed_table(lines.where(F.col("file_name") == "plain.sql"), "s").count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
