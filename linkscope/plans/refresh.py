@@ -84,9 +84,10 @@ def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
     """
     stmts = staged_statements(dump_lines)
     catalog = dumps.column_catalog(dump_lines, stmts)
-    names = dumps.dumped_tables(catalog)
+    collected = dumps.catalog_rows(catalog)
+    names = dumps.dumped_tables(collected)
     generation = new_generation()
-    layouts = {name: dumps.table_schema(catalog, name) for name in names}
+    layouts = {name: dumps.table_schema(collected, name) for name in names}
     paths = {
         name: store.write(name, dumps.typed_table(dump_lines, name, catalog, stmts, layouts[name]), generation)
         for name in names

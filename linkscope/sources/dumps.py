@@ -241,13 +241,15 @@ class DumpSchemaError(ValueError):
     pass
 
 
-def table_schema(catalog: DataFrame, table_name: str) -> list[tuple[str, str]]:
+def catalog_rows(catalog: DataFrame) -> list:
+    """The column catalog on the driver: one small row per declared column."""
+    return catalog.select("file_name", "table_name", "ordinal", "column_name", "spark_type").collect()
+
+
+def table_schema(catalog: DataFrame | list, table_name: str) -> list[tuple[str, str]]:
     """The (column, spark type) list a table declares; all its files must agree. Collects only the catalog."""
-    rows = (
-        catalog.where(F.col("table_name") == table_name)
-        .select("file_name", "ordinal", "column_name", "spark_type")
-        .collect()
-    )
+    collected = catalog if isinstance(catalog, list) else catalog_rows(catalog)
+    rows = [r for r in collected if r["table_name"] == table_name]
     per_file: dict[str, list[tuple[str, str]]] = {}
     for r in sorted(rows, key=lambda r: (r["file_name"], r["ordinal"])):
         per_file.setdefault(r["file_name"], []).append((r["column_name"], r["spark_type"]))
@@ -298,8 +300,9 @@ def typed_table(
     )
 
 
-def dumped_tables(catalog: DataFrame) -> list[str]:
-    return sorted(r["table_name"] for r in catalog.select("table_name").distinct().collect())
+def dumped_tables(catalog: DataFrame | list) -> list[str]:
+    collected = catalog if isinstance(catalog, list) else catalog_rows(catalog)
+    return sorted({r["table_name"] for r in collected})
 
 
 SPARK_TYPES = {
