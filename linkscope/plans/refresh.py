@@ -49,7 +49,7 @@ def full_refresh(tables: WikiTables, store: TableStore, max_rank: int = ranking.
     top = top_ten_from_links(links, ranked, max_rank)
     paths["wiki_most_outdated_top_ten"] = store.write("wiki_most_outdated_top_ten", top, generation)
     store.publish(generation, paths)
-    return {name: store.read(name) for name in paths}
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def refresh_after_changes(
@@ -129,7 +129,7 @@ def build_link_table(tables: WikiTables, store: TableStore, stop_on_violation: b
         )
         paths = {"wiki_page_links": path, "wiki_page_links_key_violations": violations}
     store.publish(generation, paths)
-    return store.read("wiki_page_links")
+    return written
 
 
 # The top-ten table after the change feed is merged into the page table.

@@ -59,18 +59,22 @@ class TableStore:
         marker = self.spark.createDataFrame(rows, _MARKER_SCHEMA).coalesce(1)
         marker.write.mode("append").json(self._markers)
 
-    def save(self, tables: dict[str, DataFrame], cluster_by: dict[str, list[str]] | None = None) -> str:
-        """Write all `tables` as one generation, then publish them at once. Returns the generation id."""
+    def save(self, tables: dict[str, DataFrame], cluster_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+        """Write all `tables` as one generation, then publish them at once. Returns the written paths."""
         generation = new_generation()
         cluster_by = cluster_by or {}
         paths = {name: self.write(name, df, generation, cluster_by.get(name)) for name, df in tables.items()}
         self.publish(generation, paths)
-        return generation
+        return paths
 
     def overwrite(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
-        """Replace table `name` with `df` and return the new content read back."""
-        self.save({name: df}, {name: cluster_by} if cluster_by else None)
-        return self.read(name)
+        """Replace table `name` with `df` and return the content this call wrote, read back.
+
+        Reading the written generation rather than the newest one keeps the result right even when another
+        writer publishes the same table meanwhile.
+        """
+        paths = self.save({name: df}, {name: cluster_by} if cluster_by else None)
+        return self.spark.read.parquet(paths[name])
 
     def current_path(self, name: str) -> str | None:
         try:

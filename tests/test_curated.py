@@ -153,3 +153,17 @@ def test_rank_by_count_matches_window(spark):
     for c, v in values.items():
         assert got[c] == 1 + sum(1 for x in values.values() if x > v)
     assert top_categories(rank_by_count(counts), 1).count() == sum(1 for v in values.values() if v == 4)
+
+
+def test_hot_split_join_equals_plain_join(spark, sf001):
+    from linkscope.operators.curate import TARGET_KEY, links_of_pages, page_times, resolve_targets
+    from linkscope.operators.skew import heavy_keys
+
+    tables = WikiTables.load(spark, sf001)
+    pages = page_times(tables.page)
+    links = links_of_pages(tables, pages)
+    hot = heavy_keys(links.select(*TARGET_KEY), TARGET_KEY, max_keys=50)
+    assert 0 < hot.count() <= 50
+    split = resolve_targets(links, pages, hot)
+    none_hot = resolve_targets(links, pages, hot.limit(0))
+    assert rows_of(split) == rows_of(none_hot)
