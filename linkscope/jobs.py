@@ -420,10 +420,9 @@ def stream_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "stream_page_changes_upsert")
-    store = TableStore(spark, f"{run}/tables")
     base = raw.read_table(spark, data_dir, raw.PAGE)
-    change_streams.run_page_upsert(_stream(spark, data_dir, raw.PAGE_CHANGES), base, store, f"{run}/checkpoint")
-    return store.read("page") if store.current_path("page") else base.select(*changes.PAGE_COLUMNS)
+    change_streams.run_page_upsert(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/log", f"{run}/checkpoint")
+    return change_streams.compact_pages(spark, base, f"{run}/log", TableStore(spark, f"{run}/tables"))
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:

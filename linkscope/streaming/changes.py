@@ -81,22 +81,30 @@ def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(spark.read.parquet(output), ["window_start", "change_kind"])
 
 
-def run_page_upsert(stream: DataFrame, base: DataFrame, store: TableStore, checkpoint: str, table: str = "page") -> None:
-    """Keep `table` in `store` equal to `base` merged with every change seen so far.
+def run_page_upsert(stream: DataFrame, log: str, checkpoint: str) -> None:
+    """Upsert the change feed into the page table, merge-on-read.
 
-    The stream's state is each page's last change by event time; each micro-batch receives the pages whose last
-    change moved, and upserts them: other pages keep their rows, changed ones are rebuilt from the base row and
-    their last change, deleted ones are removed. A replayed batch rebuilds the same rows.
+    The stream's state is each page's last change by event time (max over event time and change id, so copies and
+    late arrivals need no special care). Each micro-batch appends the pages whose last change moved to the table's
+    delta log at `log`, tagged with its epoch: a batch costs its own size, not the table's. `upserted_pages` reads
+    the table as base rows merged with each page's newest log row; `compact_pages` publishes that merge.
     """
     last = stream.groupBy("page_id").agg(F.max(last_change_struct()).alias("last"))
-    base = base.select(*PAGE_COLUMNS)
+    writer = last.writeStream.outputMode("update").foreachBatch(_epoch_sink(log))
+    _run(writer.option("checkpointLocation", checkpoint))
+
+
+def upserted_pages(spark: SparkSession, base: DataFrame, log: str) -> DataFrame:
+    """The page table after every change logged so far: base rows merged with each page's last change."""
+    try:
+        updates = spark.read.parquet(log)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return base.select(*PAGE_COLUMNS)
+        raise
+    return apply_last_changes(base, latest_per_key(updates, ["page_id"]))
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        current = store.read(table) if store.current_path(table) else base
-        changed = batch.select("page_id", "last")
-        rebuilt = apply_last_changes(base.join(changed.select("page_id"), "page_id", "left_semi"), changed)
-        kept = current.join(changed.select("page_id"), "page_id", "left_anti")
-        store.overwrite(table, kept.unionByName(rebuilt))
 
-    writer = last.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _run(writer)
+def compact_pages(spark: SparkSession, base: DataFrame, log: str, store: TableStore, table: str = "page") -> DataFrame:
+    """Publish the merged page table as a new generation of `table` and return it."""
+    return store.overwrite(table, upserted_pages(spark, base, log))

@@ -41,7 +41,11 @@ def test_page_upsert_survives_restart(spark, sf001, tmp_folder):
     schema = _split_feed(spark, sf001, tmp_folder, parts=4)
     base = spark.read.parquet(f"{sf001}/wiki_page.parquet")
     store = TableStore(spark, f"{tmp_folder}/tables")
+    log = f"{tmp_folder}/log"
+    assert rows_of(streams.upserted_pages(spark, base, log)) == rows_of(base.select(*changes.PAGE_COLUMNS))
     for upto in ("000,001", "000,001,002,003"):
-        streams.run_page_upsert(_stream(spark, tmp_folder, schema, upto), base, store, f"{tmp_folder}/ck")
+        streams.run_page_upsert(_stream(spark, tmp_folder, schema, upto), log, f"{tmp_folder}/ck")
     batch = changes.apply_changes(base, spark.read.parquet(f"{sf001}/page_changes.parquet"))
-    assert rows_of(store.read("page")) == rows_of(batch)
+    assert rows_of(streams.upserted_pages(spark, base, log)) == rows_of(batch)
+    assert rows_of(streams.compact_pages(spark, base, log, store)) == rows_of(batch)
+    assert spark.read.parquet(log).select("epoch").distinct().count() >= 2
