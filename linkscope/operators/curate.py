@@ -40,11 +40,24 @@ def memberships(categorylinks: DataFrame) -> DataFrame:
     return categorylinks.select("cl_from", utf8_text("cl_to").alias("category"))
 
 
-def links_of_pages(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:
-    """Links whose source page exists, with the source page's modification seconds as `page_s`."""
+def hot_sources(tables: WikiTables) -> DataFrame:
+    """Source pages owning a large share of the link rows (a one-column scan of the stored rows)."""
+    return heavy_keys(tables.link_rows.select("pl_from"), ["pl_from"])
+
+
+def links_of_pages(tables: WikiTables, pages: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Links whose source page exists, with the source page's modification seconds as `page_s`.
+
+    `extra` names more page columns to carry, renamed with a `src_` prefix. A source page with a large share of
+    all links is joined by broadcast, so its links do not gather in one task.
+    """
     pages = pages if pages is not None else page_times(tables.page)
-    sources = pages.select(F.col("page_id").alias("pl_from"), F.col("modified_s").alias("page_s"))
-    return tables.pagelinks.select("pl_from", *TARGET_KEY).join(sources, "pl_from")
+    sources = pages.select(
+        F.col("page_id").alias("pl_from"), F.col("modified_s").alias("page_s"),
+        *[F.col(c).alias(f"src_{c}") for c in extra],
+    )
+    links = tables.pagelinks.select("pl_from", *TARGET_KEY)
+    return split_hot_join(links, sources, ["pl_from"], "inner", hot_sources(tables))
 
 
 def resolve_targets(links: DataFrame, pages: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -79,16 +92,25 @@ def resolved_links(tables: WikiTables, pages: DataFrame | None = None) -> DataFr
 
 
 def wiki_info(tables: WikiTables) -> DataFrame:
-    """One row per page and membership, or one NULL-category row for a page without any."""
+    """One row per page and membership, or one NULL-category row for a page without any.
+
+    Written as memberships joined to their pages plus the pages without memberships, rather than a left join from
+    pages: the many side stays on the left, where a page with very many memberships can be split across tasks, and
+    the anti join only sees distinct member ids.
+    """
     pages = page_times(tables.page)
     cats = memberships(tables.categorylinks)
-    return pages.join(cats, pages.page_id == cats.cl_from, "left").select(
+    columns = [
         "page_id",
         "page_namespace",
         utf8_text("page_title").alias("page_title"),
         "category",
         F.col("modified").alias("last_modification_date"),
-    )
+    ]
+    member_rows = cats.join(pages, cats.cl_from == pages.page_id).select(*columns)
+    members = cats.select(F.col("cl_from").alias("page_id")).distinct()
+    alone = pages.join(members, "page_id", "left_anti").withColumn("category", F.lit(None).cast("string"))
+    return member_rows.unionByName(alone.select(*columns))
 
 
 WIKI_INFO_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_INFO_CTE) + "SELECT * FROM wi"
@@ -99,10 +121,24 @@ def wiki_page_links(tables: WikiTables) -> DataFrame:
 
     Categories join on the link's source, so a page without links keeps no category. A page with L links and C
     memberships gives L * max(C, 1) rows, or one row if L = 0. `page_outdated_duration` is page minus link seconds.
+    Pages with links come from the link side (hot sources broadcast) and pages without links from an anti join on
+    distinct sources, so no join has the many side on the right of an outer join.
     """
     pages = page_times(tables.page)
-    links = resolved_links(tables, pages).drop("page_s")
-    with_links = pages.join(links, pages.page_id == links.pl_from, "left")
+    extra = ("page_namespace", "page_title", "modified")
+    links = resolve_targets(links_of_pages(tables, pages, extra), pages, hot_targets(tables))
+    linked = links.select(
+        F.col("pl_from").alias("page_id"), *[F.col(f"src_{c}").alias(c) for c in extra],
+        F.col("page_s").alias("modified_s"), "pl_from", "link_page_id", "link_page_namespace", "link_page_title",
+        "link_modified", "link_s",
+    )
+    sources = tables.pagelinks.select(F.col("pl_from").alias("page_id")).distinct()
+    unlinked = pages.join(sources, "page_id", "left_anti").select(
+        "page_id", "page_namespace", "page_title", "modified", "modified_s",
+        *[F.lit(None).cast(t).alias(c) for c, t in linked.dtypes if c in (
+            "pl_from", "link_page_id", "link_page_namespace", "link_page_title", "link_modified", "link_s")],
+    )
+    with_links = linked.unionByName(unlinked)
     cats = memberships(tables.categorylinks)
     rows = with_links.join(cats, with_links.pl_from == cats.cl_from, "left")
     return rows.select(

@@ -102,9 +102,8 @@ ORDER BY c.linking_pages DESC, c.page_id LIMIT {TOP_N}
 
 
 def uncategorized_pages(tables: WikiTables) -> DataFrame:
-    return tables.page.join(
-        tables.categorylinks.select(F.col("cl_from").alias("page_id")), "page_id", "left_anti"
-    ).select("page_id", "page_namespace", "page_title")
+    members = tables.categorylinks.select(F.col("cl_from").alias("page_id")).distinct()
+    return tables.page.join(members, "page_id", "left_anti").select("page_id", "page_namespace", "page_title")
 
 
 UNCATEGORIZED_PAGES_SQL = """
@@ -118,9 +117,8 @@ def _articles(page: DataFrame) -> DataFrame:
 
 
 def dead_end_pages(tables: WikiTables) -> DataFrame:
-    return _articles(tables.page).join(
-        tables.pagelinks.select(F.col("pl_from").alias("page_id")), "page_id", "left_anti"
-    ).select("page_id", "page_title")
+    sources = tables.pagelinks.select(F.col("pl_from").alias("page_id")).distinct()
+    return _articles(tables.page).join(sources, "page_id", "left_anti").select("page_id", "page_title")
 
 
 DEAD_END_PAGES_SQL = """
