@@ -7,7 +7,6 @@ versioned table store and return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkscope.operators import approx, changes, checks, curate, graph, links, outdated, profile, ranking
 from linkscope.plans import refresh, sql

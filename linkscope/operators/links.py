@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import TARGET_KEY, memberships, page_times, resolved_links
+from linkscope.operators.curate import TARGET_KEY, memberships, resolved_links
 from linkscope.sources.raw import WikiTables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

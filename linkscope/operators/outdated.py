@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import links_of_pages, memberships, page_times, resolve_targets, resolved_links
+from linkscope.operators.curate import memberships, page_times, resolved_links
 from linkscope.operators.oracle_sql import (
     ANSWERS_CTE,
     CATEGORY_RANK_CTE,

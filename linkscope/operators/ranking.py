@@ -17,7 +17,6 @@ from linkscope.operators.oracle_sql import (
     CATEGORY_RANK_CTE,
     DISTINCT_INPUTS_SQL,
     WIKI_INFO_CTE,
-    text_sql,
     with_ctes,
 )
 from linkscope.sources.raw import WikiTables

@@ -1,8 +1,6 @@
 import datetime
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from linkscope.functions import compact_timestamp, decode_binary_columns, fold_text, touched_problem, utf8_text
 from linkscope.functions.text import fold_value
 from linkscope.operators.links import spelling_key
