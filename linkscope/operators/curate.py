@@ -42,7 +42,7 @@ def memberships(categorylinks: DataFrame) -> DataFrame:
 
 def hot_sources(tables: WikiTables) -> DataFrame:
     """Source pages owning a large share of the link rows (a one-column scan of the stored rows)."""
-    return heavy_keys(tables.link_rows.select("pl_from"), ["pl_from"])
+    return heavy_keys(tables.link_rows.select("pl_from"), ["pl_from"], total=tables.link_row_count)
 
 
 def links_of_pages(tables: WikiTables, pages: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -82,7 +82,7 @@ def resolve_targets(links: DataFrame, pages: DataFrame, hot: DataFrame | None =
 
 def hot_targets(tables: WikiTables) -> DataFrame:
     """Link targets drawing a large share of the link rows, counted on the stored rows (a two-column scan)."""
-    return heavy_keys(tables.link_rows.select(*TARGET_KEY), TARGET_KEY)
+    return heavy_keys(tables.link_rows.select(*TARGET_KEY), TARGET_KEY, total=tables.link_row_count)
 
 
 def resolved_links(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from linkscope.session import shuffle_partitions
 
 
-def heavy_keys(df: DataFrame, keys: list[str], max_keys: int | None = None) -> DataFrame:
+def heavy_keys(df: DataFrame, keys: list[str], max_keys: int | None = None, total: int | None = None) -> DataFrame:
     """Keys holding at least 1/`max_keys` of `df`'s rows; by counting, at most `max_keys` of them.
 
     The default cap is four per shuffle partition, so any key larger than a quarter of an average partition is hot.
+    `total` may pass the row count of `df` when it is already known.
     """
     max_keys = max_keys or 4 * shuffle_partitions(df.sparkSession)
-    total = df.count()
+    total = df.count() if total is None else total
     threshold = max(1, math.ceil(total / max_keys))
     return df.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,11 @@ class WikiTables:
             pagelinks = pagelinks.dropDuplicates()
         return cls(page, categorylinks, pagelinks, stored)
 
+    @functools.cached_property
+    def link_row_count(self) -> int:
+        """Number of stored link rows, counted once per snapshot."""
+        return self.link_rows.count()
+
     @property
     def link_rows(self) -> DataFrame:
         """The link rows as stored, repeats included: a cheap scan for statistics such as hot targets."""
