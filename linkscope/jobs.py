@@ -37,11 +37,13 @@ def build_wiki_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_wiki_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All categories, the uncategorized group included, ranked by page count; stored as wiki_category_rank."""
     ranked = ranking.wiki_category_rank(_tables(spark, data_dir))
     return _store(spark, "wiki_category_rank").overwrite("wiki_category_rank", ranked)
 
 
 def build_most_outdated_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner of each top category (rank <= 11), as the pipeline codes it; stored as wiki_most_outdated_top_ten."""
     top = outdated.most_outdated_top_ten(_tables(spark, data_dir))
     return _store(spark, "wiki_most_outdated_top_ten").overwrite("wiki_most_outdated_top_ten", top)
 
@@ -52,22 +54,27 @@ def most_outdated_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_outdated_top_ten_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners of exactly the ten largest named categories, uncategorized pages left out of the ranking."""
     return outdated.most_outdated_top_ten_literal(_tables(spark, data_dir))
 
 
 def most_outdated_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner of every named category of the link table, so any lookup can be a stored answer."""
     return outdated.coded_winners(_tables(spark, data_dir)).select("page_category", "most_outdated_page")
 
 
 def most_outdated_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the member page whose linked page changed latest after it (the documented metric)."""
     return outdated.documented_winners(_tables(spark, data_dir))
 
 
 def most_outdated_top_ten_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented winner of each top category."""
     return outdated.top_ten_documented(_tables(spark, data_dir))
 
 
 def most_outdated_precomputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top category's stored winner as its curated page row."""
     return outdated.precomputed(_tables(spark, data_dir))
 
 
@@ -75,6 +82,7 @@ ON_DEMAND_CATEGORY = "Café_culture"
 
 
 def most_outdated_on_demand(spark: SparkSession, data_dir: str, category: str = ON_DEMAND_CATEGORY) -> DataFrame:
+    """One category's winner computed from the link table, as its curated page row."""
     return outdated.on_demand(_tables(spark, data_dir), category)
 
 
@@ -85,34 +93,42 @@ def most_outdated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_vs_documented_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the winner as coded next to the documented one, and whether they agree."""
     return outdated.coded_vs_documented(_tables(spark, data_dir))
 
 
 def page_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linking page: resolved links, links newer than the page, and the largest gaps either way."""
     return outdated.page_staleness(_tables(spark, data_dir))
 
 
 def outdated_pages_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: member pages, those linking to existing pages, and the outdated share."""
     return outdated.outdated_pages_per_category(_tables(spark, data_dir))
 
 
 def category_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page memberships per category, uncategorized pages as one NULL group."""
     return ranking.category_page_counts(curate.wiki_info(_tables(spark, data_dir)))
 
 
 def top_categories(spark: SparkSession, data_dir: str, max_rank: int = ranking.TOP_RANK) -> DataFrame:
+    """Categories with rank <= 11 (ties kept, the NULL group ranked but not listed)."""
     return ranking.top_categories(ranking.wiki_category_rank(_tables(spark, data_dir)), max_rank)
 
 
 def category_rank_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category ranks with case and accents ignored, each group named by its smallest spelling."""
     return ranking.folded_category_rank(curate.wiki_info(_tables(spark, data_dir)))
 
 
 def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct link of an existing page with its target page id, NULL for a red link."""
     return curate.resolve_link_targets(_tables(spark, data_dir))
 
 
 def timestamp_diff_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed seconds between each linking page and its resolved target (page minus target)."""
     return curate.link_durations(_tables(spark, data_dir))
 
 
@@ -120,50 +136,62 @@ def timestamp_diff_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct links of existing pages whose target page does not exist."""
     return links.broken_links(_tables(spark, data_dir))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 missing pages most linked to, by distinct existing linking pages."""
     return links.wanted_pages(_tables(spark, data_dir))
 
 
 def unresolved_link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken links that resolve after normalizing the title spelling, with the page meant."""
     return links.unresolved_link_variants(_tables(spark, data_dir))
 
 
 def inlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked page, the distinct existing pages linking to it."""
     return links.inlink_counts(_tables(spark, data_dir))
 
 
 def top_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 pages with the most distinct existing pages linking to them."""
     return links.top_linked_pages(_tables(spark, data_dir))
 
 
 def uncategorized_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages without any category membership."""
     return links.uncategorized_pages(_tables(spark, data_dir))
 
 
 def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles (namespace 0, not redirects) that link nowhere."""
     return links.dead_end_pages(_tables(spark, data_dir))
 
 
 def orphaned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that no other existing page links to."""
     return links.orphaned_pages(_tables(spark, data_dir))
 
 
 def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link to themselves."""
     return links.self_links(_tables(spark, data_dir))
 
 
 def links_to_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per redirect page, the distinct existing pages linking to it instead of the article."""
     return links.links_to_redirects(_tables(spark, data_dir))
 
 
 def category_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: members, their distinct outgoing links, resolved and broken."""
     return links.category_link_stats(_tables(spark, data_dir))
 
 
 def linkless_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories whose member pages have no links, which a lookup cannot answer."""
     return links.linkless_categories(_tables(spark, data_dir))
 
 
@@ -176,14 +204,17 @@ def orphan_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's ancestors through the subcategory graph, with the shortest distance."""
     return graph.category_ancestors(graph.category_edges(_tables(spark, data_dir)))
 
 
 def category_deep_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: direct member pages and distinct pages in it or any category below it."""
     return graph.category_deep_sizes(_tables(spark, data_dir))
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every page over resolved links (damping 0.85, self-links left out)."""
     return graph.page_rank(_tables(spark, data_dir))
 
 
@@ -191,6 +222,7 @@ DISTANCE_TARGET = 1
 
 
 def link_distance_to_page(spark: SparkSession, data_dir: str, target: int = DISTANCE_TARGET) -> DataFrame:
+    """Fewest link hops from every page that can reach the target page (page 1 by default)."""
     return graph.link_distance(_tables(spark, data_dir), target)
 
 
@@ -198,10 +230,12 @@ def link_distance_to_page(spark: SparkSession, data_dir: str, target: int = DIST
 
 
 def binary_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page titles as text the way the curated tables store them."""
     return profile.title_text(raw.read_table(spark, data_dir, raw.PAGE))
 
 
 def compact_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's last-touched value parsed as a zoneless timestamp, NULL when invalid."""
     return profile.touched_times(raw.read_table(spark, data_dir, raw.PAGE))
 
 
@@ -212,6 +246,7 @@ def touched_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page table with every byte column decoded to text for display."""
     return profile.decoded_pages(raw.read_table(spark, data_dir, raw.PAGE))
 
 
@@ -219,6 +254,7 @@ PREVIEW_ROWS = 10
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pages with the smallest ids, all columns unchanged."""
     return profile.preview(raw.read_table(spark, data_dir, raw.PAGE), "page_id", PREVIEW_ROWS)
 
 
@@ -226,6 +262,7 @@ FILTER_CATEGORY = "Articles_with_map_points"
 
 
 def filter_category(spark: SparkSession, data_dir: str, category: str = FILTER_CATEGORY) -> DataFrame:
+    """The page-by-category rows of one category, matched exactly."""
     return profile.filter_category(_tables(spark, data_dir), category)
 
 
@@ -233,14 +270,17 @@ UNPIVOT_PAGE = 1
 
 
 def record_unpivot(spark: SparkSession, data_dir: str, page_id: int = UNPIVOT_PAGE) -> DataFrame:
+    """A page's curated rows as (category, field, value) pairs."""
     return profile.record_unpivot(_tables(spark, data_dir), page_id)
 
 
 def namespace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per namespace: pages, redirects, new pages, sizes and invalid timestamps."""
     return profile.namespace_summary(raw.read_table(spark, data_dir, raw.PAGE))
 
 
 def category_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New memberships per category and UTC calendar month."""
     return profile.category_growth_by_month(_tables(spark, data_dir))
 
 
@@ -251,6 +291,7 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested text: how often it was asked and whether a lookup can answer it."""
     requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
     return links.request_popularity(_tables(spark, data_dir), requests)
 
@@ -259,14 +300,17 @@ def request_category_popularity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct member pages per category (HyperLogLog++, about 1% error)."""
     return approx.approx_category_members(raw.read_table(spark, data_dir, raw.CATEGORYLINKS))
 
 
 def approx_heavy_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link targets receiving at least 1% of all link rows, with their counts."""
     return approx.heavy_link_targets(raw.read_table(spark, data_dir, raw.PAGELINKS))
 
 
 def approx_outdated_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the coded durations within each top category."""
     return approx.outdated_quantiles(_tables(spark, data_dir))
 
 
@@ -284,14 +328,17 @@ def apply_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of event time: changes, late arrivals and the worst delay."""
     return changes.late_change_report(_changes(spark, data_dir))
 
 
 def page_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page of the change feed: changes by kind and the last event time."""
     return changes.page_edit_activity(_changes(spark, data_dir))
 
 
 def refresh_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the page table, rebuild and publish all tables; returns the top ten."""
     store = _store(spark, "refresh_after_changes")
     return refresh.refresh_after_changes(_tables(spark, data_dir), _changes(spark, data_dir), store)[
         "wiki_most_outdated_top_ten"
@@ -308,16 +355,19 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated link table stored range-partitioned and sorted by (page_category, page_id)."""
     rows = curate.wiki_page_links(_tables(spark, data_dir))
     return _store(spark, "clustered_write").overwrite("wiki_page_links", rows, cluster_by=["page_category", "page_id"])
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category ranking written as JSON Lines with nulls kept; returns the written lines."""
     ranked = ranking.wiki_category_rank(_tables(spark, data_dir))
     return export.write_json_lines(spark, ranked, scratch_dir(spark, "json_export"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the four curated and aggregate tables and publish them together; returns the top ten."""
     store = _store(spark, "full_refresh")
     return refresh.full_refresh(_tables(spark, data_dir), store)["wiki_most_outdated_top_ten"]
 
@@ -356,14 +406,17 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DROP, CREATE and INSERT statements of the staged dump files, with their table names."""
     return dumps.statement_table(_dump_lines(spark, data_dir))
 
 
 def dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns each dump declares in its CREATE TABLE, with source and Spark types."""
     return dumps.column_catalog(_dump_lines(spark, data_dir))
 
 
 def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tuple of every INSERT as a row of untyped field bytes."""
     return dumps.rows_table(_dump_lines(spark, data_dir))
 
 
@@ -378,18 +431,22 @@ def _dumped(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
 
 
 def dump_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumped page table loaded as a typed raw table."""
     return _dumped(spark, data_dir, "page")
 
 
 def dump_categorylinks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumped categorylinks table loaded as a typed raw table."""
     return _dumped(spark, data_dir, "categorylinks")
 
 
 def dump_pagelinks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumped pagelinks table loaded as a typed raw table."""
     return _dumped(spark, data_dir, "pagelinks")
 
 
 def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every dumped table as a typed raw table, published together; returns rows and columns per table."""
     return refresh.ingest_dumps(_dump_lines(spark, data_dir), _store(spark, "ingested_dumps"))
 
 
@@ -406,18 +463,21 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed and pass each change on exactly once."""
     run = scratch_dir(spark, "stream_dedup_changes")
     change_streams.run_dedup(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
 def stream_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed and count changes per event hour and kind, late arrivals left out."""
     run = scratch_dir(spark, "stream_edit_counts")
     change_streams.run_hourly_counts(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint")
     return change_streams.read_hourly_counts(spark, f"{run}/out")
 
 
 def stream_page_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into the page table (merge-on-read) and return the merged table."""
     run = scratch_dir(spark, "stream_page_changes_upsert")
     base = raw.read_table(spark, data_dir, raw.PAGE)
     change_streams.run_page_upsert(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/log", f"{run}/checkpoint")
@@ -425,6 +485,7 @@ def stream_page_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the category requests and answer each against the stored answers."""
     run = scratch_dir(spark, "stream_lookup_answers")
     answers = TableStore(spark, f"{run}/tables").overwrite("answers", outdated.answers(_tables(spark, data_dir)))
     requests = _stream(spark, data_dir, raw.CATEGORY_REQUESTS)
@@ -433,6 +494,7 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_outdated_lookup_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer category requests ignoring case and accents."""
     requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
     return outdated.folded_lookup(requests, _tables(spark, data_dir))
 
@@ -441,20 +503,25 @@ def most_outdated_lookup_folded(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def join_page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with each of its memberships, NULL when it has none."""
     return curate.page_categories(_tables(spark, data_dir))
 
 
 def join_page_outlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with each of its outgoing links, NULL when it links nowhere."""
     return curate.page_outlinks(_tables(spark, data_dir))
 
 
 def join_link_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of an existing page with each membership of its source page."""
     return curate.link_categories(_tables(spark, data_dir))
 
 
 def semi_join_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the link table that belong to a top category."""
     return outdated.top_category_links(_tables(spark, data_dir))
 
 
 def first_value_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link-table row of a named category with that category's winner."""
     return outdated.links_with_category_winner(_tables(spark, data_dir))
