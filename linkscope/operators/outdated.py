@@ -211,7 +211,9 @@ def precomputed(tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
 
 
 def coded_vs_documented(tables: WikiTables) -> DataFrame:
-    coded = coded_winners(tables).select(F.col("page_category").alias("category"), F.col("most_outdated_page").alias("coded_page"))
+    coded = coded_winners(tables).select(
+        F.col("page_category").alias("category"), F.col("most_outdated_page").alias("coded_page")
+    )
     documented = documented_winners(tables).select("category", F.col("page_id").alias("documented_page"))
     both = coded.join(documented, "category", "left")
     return both.select(

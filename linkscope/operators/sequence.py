@@ -35,7 +35,9 @@ def exclusive_running(
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, "_bucket", *[aggs[how](f"_s_{name}").over(before).alias(f"_c_{name}") for name, (_, how) in values.items()]
+        *keys,
+        "_bucket",
+        *[aggs[how](f"_s_{name}").over(before).alias(f"_c_{name}") for name, (_, how) in values.items()],
     )
     out = local.join(carry, [*keys, "_bucket"])
     for name, (_, how) in values.items():

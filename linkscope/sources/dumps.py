@@ -142,7 +142,10 @@ def spark_type_of(source_type: Column) -> Column:
         .when(base.isin("int", "integer"), F.when(unsigned, F.lit("bigint")).otherwise(F.lit("int")))
         .when(base == "bigint", F.when(unsigned, F.lit("decimal(20,0)")).otherwise(F.lit("bigint")))
         .when(base.isin("double", "float", "real"), F.lit("double"))
-        .when(base.isin("decimal", "numeric"), F.concat(F.lit("decimal("), F.regexp_replace(decimal_args, r"\s", ""), F.lit(")")))
+        .when(
+            base.isin("decimal", "numeric"),
+            F.concat(F.lit("decimal("), F.regexp_replace(decimal_args, r"\s", ""), F.lit(")")),
+        )
         .when(base.isin("enum", "set"), F.lit("string"))
         .when(base.isin("timestamp", "datetime"), F.lit("timestamp"))
         .when(base == "date", F.lit("date"))
