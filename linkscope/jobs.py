@@ -472,7 +472,9 @@ def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed and count changes per event hour and kind, late arrivals left out."""
     run = scratch_dir(spark, "stream_edit_counts")
-    change_streams.run_hourly_counts(_stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint")
+    change_streams.run_hourly_counts(
+        _stream(spark, data_dir, raw.PAGE_CHANGES), f"{run}/out", f"{run}/checkpoint", closed=f"{run}/closed"
+    )
     return change_streams.read_hourly_counts(spark, f"{run}/out")
 
 

@@ -67,18 +67,66 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in values])
 
 
-def run_hourly_counts(stream: DataFrame, output: str, checkpoint: str, late_after_micros: int = HOUR_MICROS) -> None:
-    """Count changes per event hour and kind; the state holds one row per (hour, kind) and is written per epoch."""
+def _closing_sink(output: str, closed: str, late_after_micros: int):
+    """Append each epoch's updated counts to `output`, then the hours that this epoch closed to `closed`.
+
+    Originals arrive in order and a counted change has event time >= its arrival - the lateness limit, so once the
+    latest counted arrival minus that limit passes an hour's end, no later change can land in that hour: its count
+    is final. Each closed hour is appended once, tagged with the epoch that closed it; a replayed epoch rewrites the
+    same rows, which readers collapse.
+    """
+    limit = F.expr(f"INTERVAL {late_after_micros} MICROSECONDS")
+    keys = ["window_start", "change_kind"]
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(output)
+        log = spark.read.parquet(output).where(F.col("epoch") <= epoch)
+        horizon = log.agg(
+            F.max(F.when(F.col("epoch") < epoch, F.col("last_arrival"))).alias("before"),
+            F.max("last_arrival").alias("now"),
+        )
+        bounds = horizon.first()
+        if bounds["now"] is None:
+            return
+        now_edge = F.lit(bounds["now"]) - limit
+        done = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= now_edge
+        if bounds["before"] is not None:
+            done = done & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(bounds["before"]) - limit)
+        finals = latest_per_key(log, keys).where(done)
+        finals.select(*keys, "changes", F.lit(epoch).cast("long").alias("closed_epoch")).write.mode(
+            "append"
+        ).parquet(closed)
+
+    return write
+
+
+def run_hourly_counts(
+    stream: DataFrame, output: str, checkpoint: str, late_after_micros: int = HOUR_MICROS, closed: str | None = None
+) -> None:
+    """Count changes per event hour and kind.
+
+    The state holds one row per (hour, kind). Every epoch's updated counts are appended to `output`; with `closed`,
+    each hour is also appended there once its count can no longer change.
+    """
     counted = deduplicated(stream).where(delay_micros() <= late_after_micros)
     counts = counted.groupBy(micros_floor("event_time", HOUR_MICROS).alias("window_start"), "change_kind").agg(
-        F.count(F.lit(1)).alias("changes")
+        F.count(F.lit(1)).alias("changes"), F.max("arrival_time").alias("last_arrival")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_sink(output))
+    sink = _closing_sink(output, closed, late_after_micros) if closed else _epoch_sink(output)
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     _run(writer.option("checkpointLocation", checkpoint))
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(output), ["window_start", "change_kind"])
+    """Final counts per (window_start, change_kind) after everything streamed so far."""
+    return latest_per_key(spark.read.parquet(output), ["window_start", "change_kind"]).drop("last_arrival")
+
+
+def read_closed_hours(spark: SparkSession, closed: str) -> DataFrame:
+    """Hours whose counts are final, one row per (window_start, change_kind)."""
+    rows = spark.read.parquet(closed)
+    return rows.groupBy("window_start", "change_kind").agg(F.min("changes").alias("changes"))
 
 
 def run_page_upsert(stream: DataFrame, log: str, checkpoint: str) -> None:

@@ -29,12 +29,22 @@ def test_dedup_and_counts_survive_restart(spark, sf001, tmp_folder):
     first, everything = "000,001,002", "000,001,002,003,004,005"
     for upto in (first, everything):
         streams.run_dedup(_stream(spark, tmp_folder, schema, upto), f"{tmp_folder}/dedup", f"{tmp_folder}/ck1")
-        streams.run_hourly_counts(_stream(spark, tmp_folder, schema, upto), f"{tmp_folder}/counts", f"{tmp_folder}/ck2")
+        streams.run_hourly_counts(
+            _stream(spark, tmp_folder, schema, upto), f"{tmp_folder}/counts", f"{tmp_folder}/ck2",
+            closed=f"{tmp_folder}/closed",
+        )
     batch = spark.read.parquet(f"{sf001}/page_changes.parquet")
     assert rows_of(spark.read.parquet(f"{tmp_folder}/dedup")) == rows_of(changes.distinct_changes(batch))
-    assert rows_of(streams.read_hourly_counts(spark, f"{tmp_folder}/counts")) == rows_of(
-        changes.hourly_edit_counts(batch)
+    final = changes.hourly_edit_counts(batch)
+    assert rows_of(streams.read_hourly_counts(spark, f"{tmp_folder}/counts")) == rows_of(final)
+    closed = streams.read_closed_hours(spark, f"{tmp_folder}/closed")
+    assert closed.count() > 0
+    assert rows_of(closed.join(final, ["window_start", "change_kind"], "left_anti")) == []
+    assert rows_of(closed) == rows_of(final.join(closed.select("window_start", "change_kind"), ["window_start", "change_kind"]))
+    per_hour = spark.read.parquet(f"{tmp_folder}/closed").groupBy("window_start", "change_kind").agg(
+        F.countDistinct("changes").alias("values")
     )
+    assert per_hour.where("values > 1").count() == 0
 
 
 def test_page_upsert_survives_restart(spark, sf001, tmp_folder):
