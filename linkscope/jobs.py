@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators import approx, changes, checks, curate, graph, links, outdated, profile, ranking
+from linkscope.plans import lookup as served
 from linkscope.plans import refresh, sql
 from linkscope.session import scratch_dir, warehouse_dir
 from linkscope.sources import dumps, export, raw
@@ -527,3 +528,11 @@ def semi_join_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_value_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link-table row of a named category with that category's winner."""
     return outdated.links_with_category_winner(_tables(spark, data_dir))
+
+
+def most_outdated_lookup_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the tables, then answer every category request from the published tables."""
+    store = TableStore(spark, scratch_dir(spark, "served_tables"))
+    refresh.full_refresh(_tables(spark, data_dir), store)
+    requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
+    return served.answer_from_store(store, requests)

@@ -46,6 +46,7 @@ CASES = {
     "namespace_summary": (jobs.namespace_summary, profile.NAMESPACE_SUMMARY_SQL),
     "category_growth_by_month": (jobs.category_growth_by_month, profile.CATEGORY_GROWTH_BY_MONTH_SQL),
     "most_outdated_lookup": (jobs.most_outdated_lookup, outdated.MOST_OUTDATED_LOOKUP_SQL),
+    "most_outdated_lookup_stored": (jobs.most_outdated_lookup_stored, outdated.MOST_OUTDATED_LOOKUP_SQL),
     "stream_lookup_answers": (jobs.stream_lookup_answers, outdated.MOST_OUTDATED_LOOKUP_SQL),
     "most_outdated_precomputed": (jobs.most_outdated_precomputed, outdated.MOST_OUTDATED_PRECOMPUTED_SQL),
     "most_outdated_on_demand": (jobs.most_outdated_on_demand, outdated.MOST_OUTDATED_ON_DEMAND_SQL),

@@ -62,3 +62,23 @@ def test_sql_surface_is_read_only(spark):
 def test_sql_decodes_binary(spark):
     sql.register_views({"p": spark.createDataFrame([(bytearray(b"April"),)], "page_title binary")})
     assert sql.run_query(spark, "SELECT * FROM p").first().page_title == "April"
+
+
+def test_served_lookup_both_paths(spark, tmp_folder, monkeypatch):
+    from linkscope.plans import lookup as served
+
+    tables = f1_tables(spark)
+    store = TableStore(spark, tmp_folder)
+    refresh.full_refresh(tables, store, max_rank=1)
+    # Made-up requests for the test, including quote-injection text.
+    requests = spark.createDataFrame(
+        [(1, "Months"), (2, "Food"), (3, "Linkless"), (4, "x' OR '1'='1"), (5, None)], "request_id long, category string"
+    )
+    expected = {1: ("stored", 3), 2: ("computed", 3), 3: ("not_found", None), 4: ("not_found", None),
+                5: ("not_found", None)}
+    answers = served.answer_from_store(store, requests)
+    assert {r.request_id: (r.source, r.page_id) for r in answers.collect()} == expected
+    links = served._links_of(store.read("wiki_page_links"), spark.createDataFrame([("Food",), ("Broken",)], "page_category string"))
+    assert "PushedFilters: [IsNotNull(page_category), In(page_category" in links._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(served, "IN_LIST_LIMIT", 0)
+    assert {r.request_id: (r.source, r.page_id) for r in served.answer_from_store(store, requests).collect()} == expected
