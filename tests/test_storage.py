@@ -64,7 +64,7 @@ def test_sql_decodes_binary(spark):
     assert sql.run_query(spark, "SELECT * FROM p").first().page_title == "April"
 
 
-def test_served_lookup_both_paths(spark, tmp_folder, monkeypatch):
+def test_served_lookup_both_paths(spark, tmp_folder, monkeypatch, capsys):
     from linkscope.plans import lookup as served
 
     tables = f1_tables(spark)
@@ -79,6 +79,9 @@ def test_served_lookup_both_paths(spark, tmp_folder, monkeypatch):
     answers = served.answer_from_store(store, requests)
     assert {r.request_id: (r.source, r.page_id) for r in answers.collect()} == expected
     links = served._links_of(store.read("wiki_page_links"), spark.createDataFrame([("Food",), ("Broken",)], "page_category string"))
-    assert "PushedFilters: [IsNotNull(page_category), In(page_category" in links._jdf.queryExecution().executedPlan().toString()
+    capsys.readouterr()
+    links.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(page_category, [Broken,Food])]" in plan, plan
     monkeypatch.setattr(served, "IN_LIST_LIMIT", 0)
     assert {r.request_id: (r.source, r.page_id) for r in served.answer_from_store(store, requests).collect()} == expected
