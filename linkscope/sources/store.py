@@ -1,7 +1,7 @@
 """A versioned table store on shared storage, built only from Spark's own readers and writers.
 
-Every write lands in a fresh generation folder that nobody reads yet. Publishing appends one small JSON marker file
-that names the folders of all tables written together; readers take, per table, the newest published marker. So a
+Every write lands in a fresh generation folder that nobody reads yet. Publishing writes one small JSON marker, in a
+folder of its own, that names the folders of all tables written together; readers take, per table, the newest published marker. So a
 reader sees the old or the new set of tables, never a mix; a failed or stopped run leaves the previous tables
 readable and can simply run again; and nothing is deleted, so no reader loses files under its feet.
 """
@@ -31,7 +31,11 @@ def new_generation() -> str:
 
 
 class TableStore:
-    """Tables under `root`: data in `root/data/<generation>/<name>`, markers in `root/published`."""
+    """Tables under `root`: data in `root/data/<generation>/<name>`, markers in `root/published/<generation>`.
+
+    No two writes share an output folder, so concurrent jobs publishing into the same store never meet in one
+    folder's temporary files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,7 +61,7 @@ class TableStore:
         """Make the written tables visible together: one marker file names all of them."""
         rows = [(generation, name, path) for name, path in sorted(paths.items())]
         marker = self.spark.createDataFrame(rows, _MARKER_SCHEMA).coalesce(1)
-        marker.write.mode("append").json(self._markers)
+        marker.write.mode("errorifexists").json(f"{self._markers}/{generation}")
 
     def save(self, tables: dict[str, DataFrame], cluster_by: dict[str, list[str]] | None = None) -> dict[str, str]:
         """Write all `tables` as one generation, then publish them at once. Returns the written paths."""
@@ -78,7 +82,7 @@ class TableStore:
 
     def current_path(self, name: str) -> str | None:
         try:
-            markers = self.spark.read.schema(_MARKER_SCHEMA).json(self._markers)
+            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._markers}/*")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
                 return None
@@ -100,7 +104,7 @@ class TableStore:
 
     def names(self) -> list[str]:
         try:
-            markers = self.spark.read.schema(_MARKER_SCHEMA).json(self._markers)
+            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._markers}/*")
         except Exception:
             return []
         return sorted(r["table_name"] for r in markers.select("table_name").distinct().collect())
