@@ -85,3 +85,13 @@ def test_served_lookup_both_paths(spark, tmp_folder, monkeypatch, capsys):
     assert "PushedFilters: [In(page_category, [Broken,Food])]" in plan, plan
     monkeypatch.setattr(served, "IN_LIST_LIMIT", 0)
     assert {r.request_id: (r.source, r.page_id) for r in served.answer_from_store(store, requests).collect()} == expected
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys, tmp_folder):
+    from linkscope.__main__ import job_names, main
+
+    assert {"full_refresh", "most_outdated_lookup", "ingest_dumps"} <= set(job_names())
+    assert main(["--list"]) == 0
+    assert "full_refresh" in capsys.readouterr().out.split()
+    assert main(["top_categories", sf0001, "--out", f"{tmp_folder}/top"]) == 0
+    assert spark.read.parquet(f"{tmp_folder}/top").count() >= 10
