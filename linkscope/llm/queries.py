@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm import lexicon_fingerprint, packing, piece_tokens, shard_table
-from linkscope.llm.common import tokenizer_file
+from linkscope.llm import language, lexicon_fingerprint, near_copies, packing, piece_tokens, shard_table
+from linkscope.llm.common import crc_remainder, tokenizer_file
 from linkscope.sources.raw import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
@@ -23,6 +23,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies of every document: the smallest id in it."""
+    return near_copies.near_copy_groups(read_table(spark, data_dir, "documents")).select("doc_id", "group_id")
+
+
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness to each other and to the next one."""
     found = lexicon_fingerprint.fingerprint_documents(read_table(spark, data_dir, "documents"))
@@ -50,3 +55,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document among 256, by its id."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
     return shard_table.place_on_shards(documents, "doc_id", SHARDS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out quarter."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = crc_remainder("doc_id", 4) == 2
+    model = language.fit_languages(documents.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    return language.identify_languages(documents.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
