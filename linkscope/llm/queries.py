@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm import language, lexicon_fingerprint, near_copies, packing, piece_tokens, shard_table
+from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, piece_tokens, pivot_search, shard_table, toxicity
 from linkscope.llm.common import crc_remainder, tokenizer_file
 from linkscope.sources.raw import read_table
 
@@ -65,3 +65,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(documents.drop("lang"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance weight of every document towards texts of good quality, and whether it was drawn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.importance_sample(documents, read_table(spark, data_dir, "labels")).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones outside a held-out fifth."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = crc_remainder("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return pivot_search.top_products(read_table(spark, data_dir, "embeddings"))
