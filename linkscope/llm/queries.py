@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, piece_tokens, pivot_search, shard_table, toxicity
+from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, personal_data, piece_tokens, pivot_search, shard_table, toxicity
 from linkscope.llm.common import crc_remainder, tokenizer_file
 from linkscope.sources.raw import read_table
 
@@ -89,3 +89,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     return pivot_search.top_products(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what fixed rules find, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    shown = lambda spans: F.array_join(
+        F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ","
+    )
+    of_kind = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint")
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(shown("base"), 256).alias("base_sha256"), shown("spans").alias("spans"))

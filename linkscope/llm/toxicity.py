@@ -146,25 +146,45 @@ def term_features(word: str) -> set[str]:
 
 
 class ToxicTerms:
-    """How likely a document is toxic given each term; terms add up as independent causes."""
+    """A logistic model over the terms that occur in a text, each counted once."""
 
-    def __init__(self, restorer: Restorer, chances: dict[str, float], base: float):
-        self.restorer, self.chances, self.base = restorer, chances, base
-        self.known: dict[str, float] = {}
+    def __init__(self, restorer: Restorer, weights: dict[str, float], base: float):
+        self.restorer, self.weights, self.base = restorer, weights, base
+        self.known: dict[str, tuple[str, ...]] = {}
 
-    def _innocence(self, word: str) -> float:
-        return math.log(1 - max((self.chances.get(x, 0.0) for x in term_features(word)), default=0.0))
-
-    def score(self, text: str) -> float:
-        words, known, total = self.restorer.words(text), self.known, math.log(1 - self.base)
+    def terms(self, text: str) -> set[str]:
+        """The model's terms that occur in the text, as written or disguised."""
+        found, known = set(), self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in words:
-            value = known.get(word)
-            if value is None:
-                value = known[word] = self._innocence(word)
-            total += value
-        return 1 - math.exp(total)
+        for word in self.restorer.words(text):
+            terms = known.get(word)
+            if terms is None:
+                terms = known[word] = tuple(x for x in term_features(word) if x in self.weights)
+            found.update(terms)
+        return found
+
+    def score(self, text: str) -> float:
+        return float(logistic(self.base + sum(map(self.weights.__getitem__, self.terms(text)))))
+
+
+def logistic(x: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
+
+
+def logistic_weights(found: list[list[int]], toxic: np.ndarray, rows: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
+    """Weights of terms, and the base, that fit labelled documents with the given terms; `rows` weighs the documents."""
+    document = np.repeat(np.arange(len(found)), list(map(len, found)))
+    term = np.array([x for y in found for x in y], int)
+    weights, share = np.zeros(terms), float(np.average(toxic, weights=rows))
+    base = math.log((share + 1e-6) / (1 - share + 1e-6))
+    seen = 1 + np.bincount(term, rows[document], minlength=terms) / 4  # bounds the curvature along each weight
+    length = max(map(len, found), default=1) or 1
+    for _ in range(2000):
+        slope = rows * (toxic - logistic(base + np.bincount(document, weights[term], minlength=len(found))))
+        weights += (np.bincount(term, slope[document], minlength=terms) - 0.1 * weights) / seen / length
+        base += slope.sum() / rows.sum()
+    return weights, base
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = LABELLED_DOCUMENTS) -> ToxicTerms:
@@ -179,46 +199,51 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = LABEL
     sample = bounded_sample(known, "toxic", "doc_id", per_label, seed=2).select("doc_id", "toxic", "sample_weight")
     labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("_words", word_column(F.col("text")))
     marks = [f"_mark{k}" for k in range(3)]
-    for k, mark in enumerate(marks):
-        labelled = labelled.withColumn(mark, F.array_min(F.transform("_words", lambda word, k=k: F.xxhash64(word, F.lit(k)))))
+    least_hash = lambda seed: F.array_min(F.transform("_words", lambda word: F.xxhash64(word, F.lit(seed))))
+    labelled = labelled.withColumns({mark: least_hash(k) for k, mark in enumerate(marks)})
     labelled = labelled.drop("_words")
     for mark in marks:
         labelled = labelled.dropDuplicates(["toxic", mark])
     labelled = staged(labelled.drop(*marks), "toxicity-sample")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, rows_with, weighted = Counter(), Counter(), Counter()
+        toxic, every = Counter(), Counter()
         for rows in slices(batches):
-            for text, label, weight in zip(rows["text"], rows["toxic"], rows["sample_weight"], strict=True):
+            for text, label in zip(rows["text"], rows["toxic"], strict=True):
                 terms = {x for word in restorer.words(text) for x in term_features(word)}
+                every.update(terms)
                 toxic.update(terms if label else ())
-                rows_with.update(terms)
-                for term in terms:
-                    weighted[term] += weight
-        yield pd.DataFrame({"term": list(weighted), "toxic": [toxic[x] for x in weighted], "rows": [rows_with[x] for x in weighted], "all": list(weighted.values())})
-
-    sizes = {row[0]: (row[1], row[2]) for row in labelled.groupBy("toxic").agg(F.count(F.lit(1)), F.sum("sample_weight")).collect()}
-    toxic, clean = sizes.get(1, (0, 0.0)), sizes.get(0, (0, 0.0))
-    if not toxic[0]:
-        return ToxicTerms(restorer, {}, 0.0)
-    base, weight, share = toxic[1] / (toxic[1] + clean[1]), toxic[1] / toxic[0], toxic[0] / (toxic[0] + clean[0])
+        yield pd.DataFrame({"term": list(every), "toxic": [toxic[x] for x in every], "rows": list(every.values())})
+
+    sizes = {row[0]: row[1] for row in labelled.groupBy("toxic").count().collect()}
+    if not sizes.get(1):
+        return ToxicTerms(restorer, {}, -10.0)
+    share = sizes[1] / sum(sizes.values())
     terms = staged(
-        labelled.mapInPandas(run, "term string, toxic bigint, rows bigint, all double")
-        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("toxic", "rows", "all")]),
+        labelled.mapInPandas(run, "term string, toxic bigint, rows bigint")
+        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("toxic", "rows")]),
         "toxicity-terms",
     )
     # Of thousands of terms some occur in toxic texts only, by chance. Keep those so lopsided that, by the bound on a
     # binomial tail, fewer than one among all terms would be so if none of them mattered.
     part = F.col("toxic") / F.col("rows")
     surprise = part * F.log(part / share) + F.when(part < 1, (1 - part) * F.log((1 - part) / max(1 - share, 1e-9))).otherwise(0.0)
-    chance = (F.col("toxic") * weight + base) / (F.col("all") + 1)
     kept = (
         terms.where("toxic > 0").where((part > share) & (F.col("rows") * surprise > math.log(max(2, terms.count()))))
-        .select("term", "toxic", F.least(chance, F.lit(0.999)).alias("chance"))
-        .where("chance >= 0.5")
         .orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
     )
-    return ToxicTerms(restorer, {row["term"]: row["chance"] for row in kept.collect()}, min(base, 0.3))
+    places = {row["term"]: k for k, row in enumerate(kept.select("term").collect())}
+    model = ToxicTerms(restorer, dict.fromkeys(places, 0.0), 0.0)
+
+    def occurring(texts: pd.Series) -> pd.Series:
+        return pd.Series([[places[term] for term in model.terms(text)] for text in texts], dtype=object)
+
+    sample = labelled.select("toxic", "sample_weight", F.pandas_udf(occurring, "array<int>")("text").alias("found")).toPandas()
+    weights, model.base = logistic_weights(
+        [list(x) for x in sample["found"]], sample["toxic"].to_numpy(float), sample["sample_weight"].to_numpy(float), len(places)
+    )
+    model.weights = dict(zip(places, weights.tolist(), strict=True))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicTerms) -> DataFrame:
