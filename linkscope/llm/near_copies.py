@@ -4,9 +4,10 @@ A sketch picks the few k-word runs of a text with the smallest hashes (a repeate
 number) and keeps them in text order, so texts share a sketch when they share words in the same order. Texts with equal
 sketches are compared word by word with an edit distance confined to a band around the diagonal.
 
-In a set of texts with equal sketches each is aligned with one pivot, not with every other; those unlike the pivot form
-a new, smaller set with its own pivot, until none is left. A large group of near-copies thus costs one alignment for
-each text. Two like texts stay apart only if, in every sketch they share, one of them is like a pivot and the other is not.
+In a set of texts with equal sketches each is aligned with one pivot, not with every other; those that are like none of
+their pivots form new, smaller sets with pivots of their own, until none is left. A large group of near-copies thus costs
+a few alignments for each text. Two like texts can stay apart only if both found other texts they are like, and no chain
+of those joins them.
 """
 
 from __future__ import annotations
@@ -169,7 +170,7 @@ def verified_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     )
     a = sequences.select(F.col("text_key").alias("high"), F.col("words").alias("a"))
     b = sequences.select(F.col("text_key").alias("low"), F.col("words").alias("b"))
-    links = None
+    links, first = None, True
     while True:
         pairs = sets.where(F.col("high") > F.col("low")).select("high", "low").distinct()
         compared = staged(pairs.join(a, "high").join(b, "low").select("high", "low", "a", "b").mapInPandas(run, "high string, low string, alike boolean"), "compared")
@@ -178,7 +179,18 @@ def verified_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
         unlike = compared.where("not alike").select("high", "low")
         if unlike.isEmpty():
             return links
-        left = sets.join(unlike, ["high", "low"], "left_semi").drop("low")
+        attached = links.select("high").unionByName(links.select(F.col("low").alias("high"))).distinct()
+        left = sets.join(unlike, ["high", "low"], "left_semi").drop("low").join(attached, "high", "left_anti")
+        # Texts that only quote the same passage share a sketch now and then, near-copies share about a dozen of theirs.
+        # So a new set stands for two old ones that a text lies in: at first any two, at most SKETCHES ** 2 / 2 for each
+        # text, then those next to each other, one fewer each time, which brings the search to its end.
+        own = F.array_sort(F.collect_list(F.xxhash64("nth", "sketch")))
+        if first:
+            both = F.flatten(F.transform("own", lambda x: F.transform(F.filter("own", lambda y: y > x), lambda y: F.xxhash64(x, y))))
+        else:
+            both = F.expr("zip_with(slice(own, 1, size(own) - 1), slice(own, 2, size(own) - 1), (x, y) -> xxhash64(x, y))")
+        left = left.groupBy("high").agg(own.alias("own")).select(F.lit(0).alias("nth"), F.explode(both).alias("sketch"), "high")
+        first = False
         sets = staged(left.join(pivots(left), ["nth", "sketch"]), "sketch-sets")
 
 
