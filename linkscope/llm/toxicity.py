@@ -199,7 +199,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = LABEL
     sample = bounded_sample(known, "toxic", "doc_id", per_label, seed=2).select("doc_id", "toxic", "sample_weight")
     labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("_words", word_column(F.col("text")))
     marks = [f"_mark{k}" for k in range(3)]
-    least_hash = lambda seed: F.array_min(F.transform("_words", lambda word: F.xxhash64(word, F.lit(seed))))
+    after = lambda k, n: F.get(F.col("_words"), k + n)
+    run_hash = lambda seed: lambda word, k: F.xxhash64(word, after(k, 1), after(k, 2), F.lit(seed))
+    least_hash = lambda seed: F.coalesce(F.array_min(F.transform("_words", run_hash(seed))), F.lit(0))
     labelled = labelled.withColumns({mark: least_hash(k) for k, mark in enumerate(marks)})
     labelled = labelled.drop("_words")
     for mark in marks:
