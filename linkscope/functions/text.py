@@ -22,12 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utf8_text(c: Column | str, max_chars: int = TEXT_CHARS) -> Column:
-    """Bytes as UTF-8 text, NULL when they are not valid UTF-8, cut to `max_chars` characters.
+def utf8_text(c: Column | str, max_chars: int | None = TEXT_CHARS) -> Column:
+    """Bytes as UTF-8 text, NULL when they are not valid UTF-8, cut to `max_chars` characters (None: whole).
 
     Accepts binary or string columns; strings pass through unchanged apart from the cut.
     """
-    return F.substring(F.try_validate_utf8(_col(c).cast("string")), 1, max_chars)
+    text = F.try_validate_utf8(_col(c).cast("string"))
+    return text if max_chars is None else F.substring(text, 1, max_chars)
 
 
 def decode_binary_columns(df: DataFrame) -> DataFrame:

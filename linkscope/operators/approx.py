@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over very large tables.
 
-All three combine map-side: HyperLogLog++ sketches, quantile summaries and partial counts are merged per key, so a
+All three combine map-side: HyperLogLog sketches, quantile summaries and partial counts are merged per key, so a
 key holding a third of all rows costs one small state per task.
 """
 
@@ -17,14 +17,14 @@ from linkscope.operators.curate import wiki_info
 from linkscope.operators.ranking import TOP_RANK, category_rank, top_categories
 from linkscope.sources.raw import WikiTables
 
-MEMBERS_RSD = 0.01  # HyperLogLog++ relative standard deviation: 1%, so 5% is five deviations away
+SKETCH_BITS = 14  # a standard error of 0.65%; small groups are kept as they are, so their counts are all but exact
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
 
 
-def approx_category_members(categorylinks: DataFrame, rsd: float = MEMBERS_RSD) -> DataFrame:
-    return categorylinks.groupBy(utf8_text("cl_to", 1 << 20).alias("category")).agg(
-        F.approx_count_distinct("cl_from", rsd).alias("est_members")
+def approx_category_members(categorylinks: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    return categorylinks.groupBy(utf8_text("cl_to", None).alias("category")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("cl_from", sketch_bits)).alias("est_members")
     )
 
 

@@ -296,10 +296,10 @@ def unresolved_link_variants(tables: WikiTables) -> DataFrame:
     share a key in one namespace, the smallest page id is the one meant. Keys are computed once per distinct title.
     """
     broken = broken_links(tables)
-    titles = broken.select(utf8_text("pl_title", 1 << 20).alias("title")).distinct()
+    titles = broken.select(utf8_text("pl_title", None).alias("title")).distinct()
     broken_keys = titles.select("title", _spelling_key("title").alias("key"))
     pages = tables.page.select(
-        "page_id", "page_namespace", "page_title", utf8_text("page_title", 1 << 20).alias("title")
+        "page_id", "page_namespace", "page_title", utf8_text("page_title", None).alias("title")
     )
     page_keys = pages.select("title").distinct().select("title", _spelling_key("title").alias("key"))
     meant = (
@@ -307,7 +307,7 @@ def unresolved_link_variants(tables: WikiTables) -> DataFrame:
         .groupBy(F.col("page_namespace").alias("pl_namespace"), "key")
         .agg(F.min(F.struct("page_id", "page_title")).alias("meant"))
     )
-    rows = broken.withColumn("title", utf8_text("pl_title", 1 << 20)).join(broken_keys, "title").join(
+    rows = broken.withColumn("title", utf8_text("pl_title", None)).join(broken_keys, "title").join(
         meant, ["pl_namespace", "key"]
     )
     return rows.select(

@@ -32,8 +32,8 @@ TABLE_NAME_PATTERN = (
 VALUES_PATTERN = r"(?is)^\s*+INSERT\s++(?:IGNORE\s++)?INTO\s++`[^`]++`\s*+VALUES\s*+(.*)$"
 COLUMN_LINE_PATTERN = r"^\s*+`[^`]++`"
 COLUMN_NAME_PATTERN = r"^\s*+`([^`]++)`"
-COLUMN_REST_PATTERN = r"^\s*+`[^`]++`\s*+(.*)$"
-SOURCE_TYPE_PATTERN = r"^(.*?)(?:\s+(?:NOT|NULL|DEFAULT|AUTO_INCREMENT)\b.*)?,?\s*$"
+COLUMN_REST_PATTERN = r"(?s)^\s*+`[^`]++`\s*+(.*)$"
+SOURCE_TYPE_PATTERN = r"(?s)^(.*?)(?:\s+(?:NOT|NULL|DEFAULT|AUTO_INCREMENT)\b.*)?,?\s*$"
 
 # MySQL escapes inside quoted strings and what they stand for.
 ESCAPES = {

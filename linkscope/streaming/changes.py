@@ -26,7 +26,6 @@ from linkscope.operators.changes import (
 )
 from linkscope.sources.store import TableStore
 
-DEDUP_WATERMARK = "1 hour"
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -37,7 +36,8 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_ba
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("arrival_time", DEDUP_WATERMARK).dropDuplicates(["change_id", "arrival_time"])
+    """Each change once, however late its copies come and in whatever order files are read; the ids stay in the state."""
+    return stream.dropDuplicates(["change_id"])
 
 
 def _run(writer, output: str | None = None) -> None:
