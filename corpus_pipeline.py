@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.common import tokenizer_file
+from linkscope.llm.common import read_table, tokenizer_file
 from linkscope.llm.importance import importance_sample
 from linkscope.llm.language import UNDETERMINED, fit_languages, identify_languages
 from linkscope.llm.near_copies import without_near_copies
 from linkscope.llm.packing import pack_documents
 from linkscope.llm.personal_data import mask_personal_data
 from linkscope.session import scratch_dir
-from linkscope.sources.raw import read_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

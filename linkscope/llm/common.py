@@ -5,18 +5,26 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.session import scratch_dir
+from linkscope.sources import raw
 
 #: Documents a task handles at a time, so that its memory does not follow the size of Spark's Arrow batches.
 SLICE_ROWS = 1000
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A staged table. Python workers on this machine will find this package even if it is not installed."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    return raw.read_table(spark, data_dir, name)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a new table in the shared checkpoint folder and read it back.
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, personal_data, piece_tokens, pivot_search, shard_table, toxicity
-from linkscope.llm.common import crc_remainder, tokenizer_file
-from linkscope.sources.raw import read_table
+from linkscope.llm.common import crc_remainder, read_table, tokenizer_file
 
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 
