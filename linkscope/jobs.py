@@ -90,7 +90,12 @@ def most_outdated_on_demand(spark: SparkSession, data_dir: str, category: str =
 def most_outdated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every staged category request: stored, computed or not found."""
     requests = raw.read_table(spark, data_dir, raw.CATEGORY_REQUESTS)
-    return outdated.lookup(requests, outdated.answers(_tables(spark, data_dir)))
+    return outdated.lookup(requests, outdated.answers(_tables(spark, data_dir), categories=requests))
+
+
+def pages_outdating_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the pages that its last modification made outdated: where an edit calls for most follow-up work."""
+    return outdated.pages_outdating_others(_tables(spark, data_dir))
 
 
 def coded_vs_documented_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +456,12 @@ def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.ingest_dumps(_dump_lines(spark, data_dir), _store(spark, "ingested_dumps"))
 
 
+def dumps_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dumps, build every table from them and publish all together; returns the top ten."""
+    store = _store(spark, "dumps_to_answers")
+    return refresh.dumps_to_answers(_dump_lines(spark, data_dir), store)["wiki_most_outdated_top_ten"]
+
+
 # Streams. Each run uses fresh output and checkpoint folders under the shared checkpoint folder.
 
 

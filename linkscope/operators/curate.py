@@ -138,9 +138,9 @@ def wiki_page_links(tables: WikiTables) -> DataFrame:
         *[F.lit(None).cast(t).alias(c) for c, t in linked.dtypes if c in (
             "pl_from", "link_page_id", "link_page_namespace", "link_page_title", "link_modified", "link_s")],
     )
-    with_links = linked.unionByName(unlinked)
     cats = memberships(tables.categorylinks)
-    rows = with_links.join(cats, with_links.pl_from == cats.cl_from, "left")
+    with_category = linked.join(cats, linked.pl_from == cats.cl_from, "left").drop("cl_from")
+    rows = with_category.unionByName(unlinked.withColumn("category", F.lit(None).cast("string")))
     return rows.select(
         F.col("category").alias("page_category"),
         "page_id",

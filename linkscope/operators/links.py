@@ -1,8 +1,8 @@
 """Link-graph reports: red links, in-links, orphans, dead ends, self links, redirects and per-category link stats.
 
-All resolution uses `resolve_targets` (namespace plus exact title bytes, hot targets broadcast). Counts of distinct
-linking pages per target run as two-level aggregates, first by (target, source), so a target drawing a third of all
-links is spread over many tasks before its final count.
+Links match pages by namespace and exact title bytes. Repeated link rows are dropped once, up front. Where only counts per
+target matter, links are counted by target before pages are joined, so a target that draws a third of all links is one
+row by then.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import TARGET_KEY, memberships, resolved_links
+from linkscope.operators.curate import TARGET_KEY, hot_sources, hot_targets, memberships
+from linkscope.operators.skew import split_hot_join
 from linkscope.sources.raw import WikiTables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,11 +33,30 @@ res AS (SELECT src.*, t.page_id AS link_page_id FROM src
 """
 
 
+def existing_links(tables: WikiTables) -> DataFrame:
+    """Distinct (pl_from, pl_namespace, pl_title) links whose source page exists."""
+    links = tables.link_rows.select("pl_from", *TARGET_KEY).distinct()
+    sources = tables.page.select(F.col("page_id").alias("pl_from"))
+    return split_hot_join(links, sources, ["pl_from"], "inner", hot_sources(tables))
+
+
 def distinct_links(tables: WikiTables) -> DataFrame:
-    """Distinct (pl_from, pl_namespace, pl_title) links of existing pages, with their target id or NULL."""
-    return resolved_links(tables).select("pl_from", *TARGET_KEY, "link_page_id").dropDuplicates(
-        ["pl_from", *TARGET_KEY]
+    """Distinct links of existing pages with their target id or NULL; of pages with equal titles, the smallest id."""
+    targets = tables.page.groupBy(F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")).agg(
+        F.min("page_id").alias("link_page_id")
     )
+    links = split_hot_join(existing_links(tables), targets, TARGET_KEY, "left", hot_targets(tables))
+    return links.select("pl_from", *TARGET_KEY, "link_page_id")
+
+
+def linked_titles(tables: WikiTables) -> DataFrame:
+    """Per link target as written, `linking_pages`: how many existing pages link to it."""
+    return existing_links(tables).groupBy(*TARGET_KEY).agg(F.count(F.lit(1)).alias("linking_pages"))
+
+
+def by_title(page: DataFrame) -> DataFrame:
+    """Pages with their namespace and title under the names that links have for them, too."""
+    return page.withColumns({"pl_namespace": F.col("page_namespace"), "pl_title": F.col("page_title")})
 
 
 def broken_links(tables: WikiTables) -> DataFrame:
@@ -54,8 +74,8 @@ def _ranked_top(df: DataFrame, order: list, n: int, rank_col: str) -> DataFrame:
 
 def wanted_pages(tables: WikiTables, n: int = TOP_N) -> DataFrame:
     """The `n` missing pages most linked to, by distinct existing linking pages; ties by namespace and title."""
-    broken = broken_links(tables)
-    counts = broken.groupBy(*TARGET_KEY).agg(F.countDistinct("pl_from").alias("linking_pages"))
+    titles = by_title(tables.page).select(*TARGET_KEY)
+    counts = linked_titles(tables).join(titles, TARGET_KEY, "left_anti")
     order = [F.col("linking_pages").desc(), F.col("pl_namespace"), F.col("pl_title")]
     return _ranked_top(counts, order, n, "wanted_rank")
 
@@ -71,12 +91,8 @@ ORDER BY linking_pages DESC, pl_namespace, pl_title LIMIT {TOP_N}
 
 def inlink_counts(tables: WikiTables) -> DataFrame:
     """Per linked page, the distinct existing pages linking to it (a self-link counts)."""
-    links = distinct_links(tables).where(F.col("link_page_id").isNotNull())
-    per_target = links.groupBy("link_page_id").agg(F.countDistinct("pl_from").alias("linking_pages"))
-    pages = tables.page.select(F.col("page_id").alias("link_page_id"), "page_namespace")
-    return per_target.join(pages, "link_page_id").select(
-        F.col("link_page_id").alias("page_id"), "page_namespace", "linking_pages"
-    )
+    pages = by_title(tables.page).join(linked_titles(tables), TARGET_KEY)
+    return pages.select("page_id", "page_namespace", "linking_pages")
 
 
 INLINK_COUNTS_SQL = _LINKS_OF_PAGES_SQL + """
@@ -86,7 +102,7 @@ FROM res r JOIN wiki_page p ON p.page_id = r.link_page_id GROUP BY r.link_page_i
 
 
 def top_linked_pages(tables: WikiTables, n: int = TOP_N) -> DataFrame:
-    counts = inlink_counts(tables).join(tables.page.select("page_id", "page_title"), "page_id")
+    counts = by_title(tables.page).join(linked_titles(tables), TARGET_KEY).select("page_id", "page_title", "linking_pages")
     order = [F.col("linking_pages").desc(), F.col("page_id")]
     return _ranked_top(counts, order, n, "link_rank").select("page_id", "page_title", "linking_pages", "link_rank")
 
@@ -129,12 +145,10 @@ WHERE page_namespace = 0 AND page_is_redirect = 0
 
 
 def orphaned_pages(tables: WikiTables) -> DataFrame:
-    linked = (
-        distinct_links(tables)
-        .where(F.col("link_page_id").isNotNull() & (F.col("link_page_id") != F.col("pl_from")))
-        .select(F.col("link_page_id").alias("page_id"))
-    )
-    return _articles(tables.page).join(linked, "page_id", "left_anti").select("page_id", "page_title")
+    sources = existing_links(tables).groupBy(*TARGET_KEY).agg(F.min("pl_from").alias("first"), F.max("pl_from").alias("last"))
+    pages = by_title(_articles(tables.page)).join(sources, TARGET_KEY, "left")
+    only_itself = (F.col("first") == F.col("page_id")) & (F.col("last") == F.col("page_id"))
+    return pages.where(F.col("first").isNull() | only_itself).select("page_id", "page_title")
 
 
 ORPHANED_PAGES_SQL = _LINKS_OF_PAGES_SQL + """
@@ -160,14 +174,8 @@ SELECT DISTINCT p.page_id, p.page_namespace FROM wiki_page p JOIN wiki_pagelinks
 
 
 def links_to_redirects(tables: WikiTables) -> DataFrame:
-    links = distinct_links(tables).where(F.col("link_page_id").isNotNull())
-    redirects = tables.page.where(F.col("page_is_redirect") == 1).select(
-        F.col("page_id").alias("link_page_id"), "page_title"
-    )
-    hits = links.join(redirects, "link_page_id")
-    return hits.groupBy(F.col("link_page_id").alias("page_id"), "page_title").agg(
-        F.countDistinct("pl_from").alias("linking_pages")
-    )
+    redirects = by_title(tables.page.where(F.col("page_is_redirect") == 1))
+    return redirects.join(linked_titles(tables), TARGET_KEY).select("page_id", "page_title", "linking_pages")
 
 
 LINKS_TO_REDIRECTS_SQL = _LINKS_OF_PAGES_SQL + """
@@ -278,42 +286,46 @@ FROM wiki_pagelinks l LEFT JOIN wiki_page p ON p.page_id = l.pl_from
 """
 
 
-def spelling_key(title: str) -> str:
-    """A title's spelling-insensitive key: blanks as underscores, outer underscores dropped, NFC, case-folded."""
+def stored_spelling(title: str) -> str:
+    """A title as the wiki stores it: underscores for blanks, none at the ends, composed letters, a capital first."""
     text = unicodedata.normalize("NFC", title.replace(" ", "_").strip("_"))
-    return text.casefold()
+    return text[:1].upper() + text[1:]
 
 
 @F.pandas_udf(T.StringType())
-def _spelling_key(values: pd.Series) -> pd.Series:
-    return values.map(spelling_key, na_action="ignore")
+def _stored_spelling(values: pd.Series) -> pd.Series:
+    return values.map(stored_spelling, na_action="ignore")
 
 
 def unresolved_link_variants(tables: WikiTables) -> DataFrame:
-    """Broken links that resolve once the title's spelling is normalized, with the page they meant.
+    """Broken links that resolve once their title is spelled as the wiki stores titles, with the page they meant.
 
-    The key ignores case, blanks versus underscores, outer underscores and Unicode composition. When several pages
-    share a key in one namespace, the smallest page id is the one meant. Keys are computed once per distinct title.
+    Titles that are not valid UTF-8 never match. Each distinct title is spelled once, in its namespace.
     """
     broken = broken_links(tables)
-    titles = broken.select(utf8_text("pl_title", None).alias("title")).distinct()
-    broken_keys = titles.select("title", _spelling_key("title").alias("key"))
+    titles = broken.select(*TARGET_KEY).distinct()
+    spelled = titles.withColumn("spelled", _stored_spelling(utf8_text("pl_title", None)).cast("binary"))
     pages = tables.page.select(
-        "page_id", "page_namespace", "page_title", utf8_text("page_title", None).alias("title")
-    )
-    page_keys = pages.select("title").distinct().select("title", _spelling_key("title").alias("key"))
-    meant = (
-        pages.join(page_keys, "title")
-        .groupBy(F.col("page_namespace").alias("pl_namespace"), "key")
-        .agg(F.min(F.struct("page_id", "page_title")).alias("meant"))
-    )
-    rows = broken.withColumn("title", utf8_text("pl_title", None)).join(broken_keys, "title").join(
-        meant, ["pl_namespace", "key"]
+        F.col("page_namespace").alias("pl_namespace"), F.col("page_title").cast("binary").alias("spelled"), "page_id"
     )
-    return rows.select(
-        "pl_from", "pl_namespace", "pl_title",
-        F.col("meant.page_id").alias("meant_page_id"), F.col("meant.page_title").alias("meant_title"),
+    meant = spelled.join(pages, ["pl_namespace", "spelled"]).groupBy(*TARGET_KEY).agg(
+        F.min("page_id").alias("suggested_page_id")
     )
+    rows = split_hot_join(broken, meant, TARGET_KEY, "inner", hot_targets(tables))
+    return rows.select("pl_from", *TARGET_KEY, "suggested_page_id")
+
+
+UNRESOLVED_LINK_VARIANTS_SQL = _LINKS_OF_PAGES_SQL + """
+, broken AS (
+  SELECT pl_from, pl_namespace, pl_title,
+         nfc_normalize(trim(replace(try(decode(pl_title)), ' ', '_'), '_')) AS title
+  FROM res WHERE link_page_id IS NULL
+)
+SELECT b.pl_from, b.pl_namespace, b.pl_title, min(p.page_id) AS suggested_page_id
+FROM broken b JOIN wiki_page p
+  ON p.page_namespace = b.pl_namespace AND p.page_title = encode(upper(substring(title, 1, 1)) || substring(title, 2))
+GROUP BY b.pl_from, b.pl_namespace, b.pl_title
+"""
 
 
 def request_popularity(tables: WikiTables, requests: DataFrame) -> DataFrame:

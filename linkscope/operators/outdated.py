@@ -14,6 +14,8 @@ combines map-side, so even a category holding a third of all rows sends one row
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,19 +70,30 @@ def page_gaps(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:
     return links.groupBy(F.col("pl_from").alias("page_id")).agg(F.max(F.col("link_s") - F.col("page_s")).alias("gap"))
 
 
-def _category_rows(per_page: DataFrame, tables: WikiTables, only: DataFrame | None) -> DataFrame:
+def _named_memberships(tables: WikiTables, only: DataFrame | None) -> DataFrame:
     cats = memberships(tables.categorylinks).where(F.col("category").isNotNull())
-    if only is not None:
-        cats = cats.join(only.select("category"), "category", "left_semi")
+    return cats if only is None else cats.join(only.select("category"), "category", "left_semi")
+
+
+def _category_rows(per_page: DataFrame, tables: WikiTables, only: DataFrame | None) -> DataFrame:
+    cats = _named_memberships(tables, only)
     return per_page.join(cats, per_page.page_id == cats.cl_from).drop("cl_from")
 
 
+def links_of_members(tables: WikiTables, categories: DataFrame | None) -> WikiTables:
+    """`tables` with only the links of pages in `categories`, so no other link is resolved; all links without any."""
+    if categories is None:
+        return tables
+    members = _named_memberships(tables, categories).select(F.col("cl_from").alias("pl_from")).distinct()
+    return replace(tables, pagelinks=tables.pagelinks.join(members, "pl_from", "left_semi"))
+
+
 def coded_winners(tables: WikiTables, categories: DataFrame | None = None) -> DataFrame:
     """Winner as coded for every named category of the link table, or only for `categories` (a `category` column).
 
     Returns (page_category, most_outdated_page, page_outdated_duration).
     """
-    rows = _category_rows(page_durations(tables), tables, categories)
+    rows = _category_rows(page_durations(links_of_members(tables, categories)), tables, categories)
     best = best_per_group(rows, ["category"], "duration")
     return best.select(
         F.col("category").alias("page_category"),
@@ -94,7 +107,7 @@ def documented_winners(tables: WikiTables, categories: DataFrame | None = None)
 
     Returns (category, page_id, outdated_seconds); categories without an outdated member are absent.
     """
-    gaps = page_gaps(tables).where(F.col("gap") > 0)
+    gaps = page_gaps(links_of_members(tables, categories)).where(F.col("gap") > 0)
     rows = _category_rows(gaps, tables, categories)
     best = best_per_group(rows, ["category"], "gap")
     return best.select("category", "page_id", F.col("gap").alias("outdated_seconds"))
@@ -164,15 +177,16 @@ def winner_rows(winners: DataFrame, tables: WikiTables) -> DataFrame:
     )
 
 
-def answers(tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
-    """Stored answers for every category that has a winner: source 'stored' for top categories, else 'computed'.
+def answers(tables: WikiTables, max_rank: int = TOP_RANK, categories: DataFrame | None = None) -> DataFrame:
+    """Answers for every category that has a winner, or only for `categories`: source 'stored' for top categories, else
+    'computed'.
 
     The lookup's two steps, the precomputed top table and the on-demand computation from the link table, give the
     same winner for a top category, so one pass over all categories answers both.
     """
     ranked = category_rank(wiki_info(tables))
     top = top_categories(ranked, max_rank).select(F.col("category").alias("page_category"), F.lit(True).alias("top"))
-    winners = coded_winners(tables).join(top, "page_category", "left")
+    winners = coded_winners(tables, categories).join(top, "page_category", "left")
     pages = page_rows(tables)
     rows = winners.join(pages, winners.most_outdated_page == pages.page_id)
     return rows.select(
@@ -251,6 +265,25 @@ def outdated_pages_per_category(tables: WikiTables) -> DataFrame:
     return out.withColumn("share", F.col("outdated_members") / F.col("members"))
 
 
+def pages_outdating_others(tables: WikiTables) -> DataFrame:
+    """Per page, how many pages link to it and were last modified before it, and by how many seconds at most."""
+    links = replace(tables, pagelinks=tables.link_rows.select("pl_from", "pl_namespace", "pl_title").distinct())
+    later = resolved_links(links).where(F.col("link_s") > F.col("page_s"))
+    return later.groupBy(F.col("link_page_id").alias("page_id")).agg(
+        F.count(F.lit(1)).alias("outdated_pages"), F.max(F.col("link_s") - F.col("page_s")).alias("max_outdated_seconds")
+    )
+
+
+PAGES_OUTDATING_OTHERS_SQL = f"""
+WITH times AS (SELECT *, {ts_sql('page_touched')} AS modified FROM wiki_page)
+SELECT t.page_id, count(DISTINCT p.page_id) AS outdated_pages,
+       max(date_diff('second', p.modified, t.modified)) AS max_outdated_seconds
+FROM wiki_pagelinks l JOIN times p ON p.page_id = l.pl_from
+JOIN times t ON t.page_namespace = l.pl_namespace AND t.page_title = l.pl_title AND t.modified > p.modified
+GROUP BY t.page_id
+"""
+
+
 def folded_lookup(requests: DataFrame, tables: WikiTables, max_rank: int = TOP_RANK) -> DataFrame:
     """Answer requests ignoring case and accents: a request matches the smallest category (by UTF-8 bytes) among
     those with a winner whose folded text equals the request's; the answer is that category's exact-match answer.

@@ -35,6 +35,16 @@ def top_ten_from_links(links: DataFrame, ranked: DataFrame, max_rank: int = rank
 def full_refresh(tables: WikiTables, store: TableStore, max_rank: int = ranking.TOP_RANK) -> dict[str, DataFrame]:
     """Rebuild and publish the four tables together; returns them read back from the published files."""
     generation = new_generation()
+    return _published(store, generation, write_refreshed(tables, store, generation, max_rank))
+
+
+def _published(store: TableStore, generation: str, paths: dict[str, str]) -> dict[str, DataFrame]:
+    store.publish(generation, paths)
+    return {name: store.spark.read.parquet(path) for name, path in paths.items()}
+
+
+def write_refreshed(tables: WikiTables, store: TableStore, generation: str, max_rank: int = ranking.TOP_RANK) -> dict[str, str]:
+    """Write the four tables into a generation without publishing them; stops if the link table's key repeats."""
     paths: dict[str, str] = {}
     paths["wiki_info"] = store.write("wiki_info", curate.wiki_info(tables), generation, CURATED_LAYOUT["wiki_info"])
     paths["wiki_page_links"] = store.write(
@@ -48,20 +58,18 @@ def full_refresh(tables: WikiTables, store: TableStore, max_rank: int = ranking.
     ranked = spark.read.parquet(paths["wiki_category_rank"])
     top = top_ten_from_links(links, ranked, max_rank)
     paths["wiki_most_outdated_top_ten"] = store.write("wiki_most_outdated_top_ten", top, generation)
-    store.publish(generation, paths)
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    return paths
 
 
 def refresh_after_changes(
     tables: WikiTables, page_changes: DataFrame, store: TableStore, max_rank: int = ranking.TOP_RANK
 ) -> dict[str, DataFrame]:
-    """Merge the change feed into the page table, then rebuild everything on the merged pages."""
+    """Merge the change feed into the page table, rebuild everything on the merged pages, and publish all five at once."""
     merged = changes.apply_changes(tables.page, page_changes)
     generation = new_generation()
     page_path = store.write("page", merged, generation)
-    store.publish(generation, {"page": page_path})
     refreshed = tables.with_page(tables.page.sparkSession.read.parquet(page_path))
-    return full_refresh(refreshed, store, max_rank)
+    return _published(store, generation, {"page": page_path} | write_refreshed(refreshed, store, generation, max_rank))
 
 
 def staged_statements(dump_lines: DataFrame) -> DataFrame:
@@ -75,6 +83,32 @@ def staged_statements(dump_lines: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_dumped(dump_lines: DataFrame, store: TableStore, generation: str) -> tuple[dict[str, str], dict[str, list]]:
+    """Write every dumped table into a generation without publishing it; returns the paths and column layouts."""
+    stmts = staged_statements(dump_lines)
+    catalog = dumps.column_catalog(dump_lines, stmts)
+    collected = dumps.catalog_rows(catalog)
+    layouts = {name: dumps.table_schema(collected, name) for name in dumps.dumped_tables(collected)}
+    paths = {
+        name: store.write(name, dumps.typed_table(dump_lines, name, catalog, stmts, layout), generation)
+        for name, layout in layouts.items()
+    }
+    return paths, layouts
+
+
+def dumps_to_answers(dump_lines: DataFrame, store: TableStore, max_rank: int = ranking.TOP_RANK) -> dict[str, DataFrame]:
+    """From dump files to the top categories' most outdated pages in one run.
+
+    The raw tables are written first and the curated ones built from the written files. All of them are published
+    together once the last is written; a bad tuple or a repeated link key stops the run before that.
+    """
+    generation = new_generation()
+    paths, _ = write_dumped(dump_lines, store, generation)
+    read = store.spark.read.parquet
+    tables = WikiTables.of(*[read(paths[name]) for name in ("page", "categorylinks", "pagelinks")])
+    return _published(store, generation, paths | write_refreshed(tables, store, generation, max_rank))
+
+
 def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
     """Load every dumped table into the store as typed raw tables, all published together.
 
@@ -82,23 +116,15 @@ def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
     anything is published; a rerun publishes a new generation instead of appending to the old one.
     Returns (table_name, rows, columns) computed from the published tables.
     """
-    stmts = staged_statements(dump_lines)
-    catalog = dumps.column_catalog(dump_lines, stmts)
-    collected = dumps.catalog_rows(catalog)
-    names = dumps.dumped_tables(collected)
     generation = new_generation()
-    layouts = {name: dumps.table_schema(collected, name) for name in names}
-    paths = {
-        name: store.write(name, dumps.typed_table(dump_lines, name, catalog, stmts, layouts[name]), generation)
-        for name in names
-    }
+    paths, layouts = write_dumped(dump_lines, store, generation)
     store.publish(generation, paths)
     spark = dump_lines.sparkSession
     counts = [
         spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", F.lit(len(layouts[name])).alias("columns")
         )
-        for name in names
+        for name in paths
     ]
     result = counts[0]
     for c in counts[1:]:

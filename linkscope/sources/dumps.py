@@ -20,10 +20,10 @@ LATIN1 = "ISO-8859-1"
 KEPT_KINDS = ("DROP", "CREATE", "INSERT")
 
 # Patterns over ISO-8859-1 text. A tuple is a parenthesised run of unquoted text and quoted strings; a field is a
-# quoted string or a run without commas and quotes; a token of a quoted string is an escape, a doubled quote or a
+# quoted string or a run without commas and quotes, with blanks around it; a token of a quoted string is an escape, a doubled quote or a
 # plain run.
 TUPLE_PATTERN = r"(?s)\(((?:[^'()]++|'(?:[^'\\]++|\\.|'')*+')*+)\)"
-FIELD_PATTERN = r"(?s)('(?:[^'\\]++|\\.|'')*+'|[^,']++)"
+FIELD_PATTERN = r"(?s)\s*+('(?:[^'\\]++|\\.|'')*+'|[^,']++)\s*+(?:,|$)"
 TOKEN_PATTERN = r"(?s)(\\.|''|[^\\']++|\\)"
 TABLE_NAME_PATTERN = (
     r"(?is)^\s*+(?:DROP\s++TABLE(?:\s++IF\s++EXISTS)?|CREATE\s++TABLE(?:\s++IF\s++NOT\s++EXISTS)?"
@@ -202,8 +202,15 @@ def tuples(
     inserts = stmts.where(F.col("kind") == "INSERT")
     values = F.regexp_extract("text", VALUES_PATTERN, 1)
     with_tuples = inserts.select(
-        "file_name", "table_name", "start_line", F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1).alias("tuples")
+        "file_name", "table_name", "start_line", values.alias("values"),
+        F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1).alias("tuples"),
     )
+    # Tuples joined by single commas leave nothing over; only other layouts need a look at what lies between them.
+    covered = F.aggregate("tuples", F.lit(0), lambda total, t: total + F.length(t) + 3)
+    between = F.regexp_replace("values", TUPLE_PATTERN, "")
+    whole = (F.length("values") == covered) | between.rlike(r"^[\s,]*+;?\s*+$")
+    unread = F.raise_error(F.concat(F.lit("text between the tuples of "), "table_name", F.lit(" in "), "file_name"))
+    with_tuples = with_tuples.where(F.when(whole, F.lit(True)).otherwise(unread.cast("boolean"))).drop("values")
     if with_row_numbers:
         with_tuples = exclusive_running(
             with_tuples, ["file_name"], "start_line", {"tuples_before": (F.size("tuples"), "sum")}

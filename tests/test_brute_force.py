@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from linkscope import jobs
 from linkscope.functions.text import fold_value
-from linkscope.operators.links import spelling_key
+from linkscope.operators.links import inlink_counts, unresolved_link_variants
+from tests.helpers import b, f1_tables
 
 
 def _text(b):
@@ -60,25 +61,20 @@ def test_folded_lookup_agrees_with_exact_answers(spark, sf001):
             assert r.page_id == exact[r.request_id].page_id
 
 
-def test_unresolved_variants_match_python(spark, sf001):
-    pages = spark.read.parquet(f"{sf001}/wiki_page.parquet").select("page_id", "page_namespace", "page_title").collect()
-    by_key = {}
-    for p in sorted(pages, key=lambda p: p.page_id):
-        title = _text(p.page_title) if len(bytes(p.page_title)) <= 255 else bytes(p.page_title).decode("utf-8", "ignore")
-        if title is not None:
-            by_key.setdefault((p.page_namespace, spelling_key(title)), p.page_id)
-    broken = jobs.broken_links(spark, sf001).collect()
-    expected = set()
-    for link in broken:
-        title = _text(link.pl_title)
-        if title is None:
-            continue
-        meant = by_key.get((link.pl_namespace, spelling_key(title)))
-        if meant is not None:
-            expected.add((link.pl_from, link.pl_namespace, bytes(link.pl_title), meant))
-    got = {(r.pl_from, r.pl_namespace, bytes(r.pl_title), r.meant_page_id)
-           for r in jobs.unresolved_link_variants(spark, sf001).collect()}
-    assert got == expected and got
+def test_unresolved_variants(spark):
+    decomposed = "Cafe\u0301"
+    # Made-up misspelled links; a title all in capitals, one of another namespace and odd bytes mean no page.
+    meant = {(1, b("april")): 1, (1, b("_May_")): 2, (5, b(decomposed)): 3, (5, b(" Red")): 6}
+    links = [(source, 0, title) for source, title in meant] + [(1, 0, b("LONELY")), (1, 1, b("red")), (1, 0, b"\xff")]
+    found = unresolved_link_variants(f1_tables(spark, extra_links=links)).collect()
+    assert {(r.pl_from, bytes(r.pl_title)): r.suggested_page_id for r in found} == meant and len(found) == len(meant)
+
+
+def test_links_are_shuffled_few_times_to_count_them(spark, sf001):
+    from linkscope.sources.raw import WikiTables
+
+    plan = inlink_counts(WikiTables.load(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 7
 
 
 def test_category_closure_matches_python(spark, sf001):

@@ -97,6 +97,15 @@ def test_wrong_field_count_fails_and_is_reported(spark):
         dumps.typed_table(d, "t").collect()
 
 
+def test_blanks_between_fields_and_unread_text(spark):
+    spaced = _dump("t", [(1, b"a, b"), (2, None)], 5).replace(b"(1,'a, b'),(2,NULL)", b"( 1 , 'a, b' ), (2, NULL )")
+    got = dumps.typed_table(lines_frame(spark, {"t.sql": spaced}), "t").collect()
+    assert {r.id: r.v and bytes(r.v) for r in got} == {1: b"a, b", 2: None}
+    broken = spaced.replace(b"), (2", b") oops (2")
+    with pytest.raises(Exception, match="between the tuples"):
+        dumps.typed_table(lines_frame(spark, {"t.sql": broken}), "t").collect()
+
+
 def test_staged_dumps_load(spark, sf001, tmp_folder):
     lines = spark.read.parquet(f"{sf001}/dump_text.parquet")
     assert dumps.bad_tuples(lines).count() == 0
@@ -111,6 +120,19 @@ def test_staged_dumps_load(spark, sf001, tmp_folder):
     assert page.select("page_id").distinct().count() == page.count()
 
 
+def test_dumps_lead_to_the_same_answers_as_their_tables(spark, sf001, tmp_folder):
+    from linkscope.operators.outdated import most_outdated_top_ten
+    from linkscope.sources.raw import WikiTables
+    from tests.helpers import rows_of
+
+    store = TableStore(spark, tmp_folder)
+    built = refresh.dumps_to_answers(spark.read.parquet(f"{sf001}/dump_text.parquet"), store)
+    assert len(store.names()) == len(built) == 7
+    tables = WikiTables.of(*[store.read(name) for name in ("page", "categorylinks", "pagelinks")])
+    found = rows_of(built["wiki_most_outdated_top_ten"])
+    assert found and found == rows_of(most_outdated_top_ten(tables))
+
+
 def test_dump_files_read_back_with_line_numbers(spark, tmp_folder):
     import gzip
     import os

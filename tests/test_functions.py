@@ -3,7 +3,7 @@ import unicodedata
 
 from linkscope.functions import compact_timestamp, decode_binary_columns, fold_text, touched_problem, utf8_text
 from linkscope.functions.text import fold_value
-from linkscope.operators.links import spelling_key
+from linkscope.operators.links import stored_spelling
 
 # Made up for the test: valid UTF-8, deliberately broken sequences and long values.
 ODD_BYTES = [b"Caf\xc3\xa9", b"\xff\xfe", b"", b"a" * 300, b"\xe2\x82", b"ok\xc3", "é".encode() * 200]
@@ -47,7 +47,8 @@ def test_fold(spark):
     assert fold_value("Ö_x") == "o_x"
 
 
-def test_spelling_key():
-    assert spelling_key("orrinvale") == spelling_key("Orrinvale") == spelling_key("Orrinvale_")
-    assert spelling_key("New York") == spelling_key("New_York")
-    assert spelling_key(unicodedata.normalize("NFD", "Café")) == spelling_key("Café")
+def test_stored_spelling():
+    assert stored_spelling("orrinvale") == stored_spelling("_Orrinvale ") == "Orrinvale"
+    assert stored_spelling("new York") == "New_York"
+    assert stored_spelling(unicodedata.normalize("NFD", "Café")) == "Café"
+    assert stored_spelling("") == stored_spelling(" ") == ""

@@ -23,6 +23,7 @@ CASES = {
     "timestamp_diff_seconds": (jobs.timestamp_diff_seconds, curate.RESOLVED_LINK_DURATIONS_SQL),
     "broken_links": (jobs.broken_links, links.BROKEN_LINKS_SQL),
     "wanted_pages": (jobs.wanted_pages, links.WANTED_PAGES_SQL),
+    "unresolved_link_variants": (jobs.unresolved_link_variants, links.UNRESOLVED_LINK_VARIANTS_SQL),
     "orphan_rows_report": (jobs.orphan_rows_report, links.ORPHAN_ROWS_REPORT_SQL),
     "uncategorized_pages": (jobs.uncategorized_pages, links.UNCATEGORIZED_PAGES_SQL),
     "dead_end_pages": (jobs.dead_end_pages, links.DEAD_END_PAGES_SQL),
@@ -53,6 +54,7 @@ CASES = {
     "coded_vs_documented_winners": (jobs.coded_vs_documented_winners, outdated.CODED_VS_DOCUMENTED_SQL),
     "page_staleness": (jobs.page_staleness, outdated.PAGE_STALENESS_SQL),
     "outdated_pages_per_category": (jobs.outdated_pages_per_category, outdated.OUTDATED_PAGES_PER_CATEGORY_SQL),
+    "pages_outdating_others": (jobs.pages_outdating_others, outdated.PAGES_OUTDATING_OTHERS_SQL),
     "unique_key_violations": (jobs.unique_key_violations, outdated.UNIQUE_KEY_VIOLATIONS_SQL),
     "stream_dedup_changes": (jobs.stream_dedup_changes, changes.DISTINCT_CHANGES_SQL),
     "stream_edit_counts": (jobs.stream_edit_counts, changes.HOURLY_EDIT_COUNTS_SQL),
