@@ -8,7 +8,8 @@ its words. No single segmentation has to be right.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ SPACE_MARK = "▁"
 #: A word is scored in stretches of this many characters, and pieces of up to LONGEST_PIECE characters are used.
 STRETCH, LONGEST_PIECE = 24, 10
 REMEMBERED_WORDS = 400_000
+#: A worker takes about this much text, and scores this many new words, in one go.
+CHARACTERS_AT_A_TIME, WORDS_AT_A_TIME = 2_000_000, 20_000
 #: Labelled documents that each language's model is counted on, at most (a hashed sample, so about that many).
 DOCUMENTS_PER_LANGUAGE = 4_000
 BASE = np.uint64(1_000_003)
@@ -41,21 +44,24 @@ class SegmentationModel:
         """`counts` has a row for each piece and a column for each language."""
         self.languages = languages
         known = [k for k, piece in enumerate(pieces) if 0 < len(piece) <= LONGEST_PIECE]
-        keys = np.array([self._key(pieces[k]) for k in known], np.uint64)
-        order = np.argsort(keys)
         smoothed = counts[known].astype(float) + 0.05
-        self.keys = keys[order]
-        self.chances = np.vstack([(smoothed / smoothed.sum(axis=0))[order], np.zeros(len(languages))])
-        self.unknown = 0.1 * self.chances[:-1].min(axis=0)  # of a character that is no piece
+        rows = {self._key(pieces[k]): row for row, k in enumerate(known)}
+        # Beginnings of pieces are keys too, of chance 0: what begins no piece need not be read on.
+        keys = sorted(rows.keys() | {self._key(pieces[k][:n]) for k in known for n in range(1, len(pieces[k]))})
+        self.keys = np.array(keys, np.uint64)
+        self.chances = np.vstack([smoothed / smoothed.sum(axis=0), np.zeros(len(languages))])[[rows.get(key, -1) for key in keys]]
+        self.is_piece = np.array([key in rows for key in keys], bool)
+        self.unknown = 0.1 * self.chances[self.is_piece].min(axis=0, initial=1.0)  # of a character that is no piece
         self.words: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
     @staticmethod
     def _key(piece: str) -> int:
-        key = None
+        """The same number as `hashed` gives for the characters of the piece."""
+        key = 7
         for character in piece:
-            key = hashed(np.array([ord(character)]), key)
-        return int(key[0])
+            key = (key * int(BASE) + ord(character) + 1) % (1 << 64)
+        return key
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
@@ -78,38 +84,58 @@ class SegmentationModel:
                     break
                 key = hashed(characters[rows, end], key if key is None else key[inside])
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                chance = self.chances[np.where(self.keys[at] == key, at, -1)]
+                begins = self.keys[at] == key
                 if end == start:
-                    chance = np.maximum(chance, self.unknown)
-                forward[end + 1, rows] += forward[start, rows] * chance
+                    chance = np.where((begins & self.is_piece[at])[:, None], self.chances[at], self.unknown)
+                    forward[end + 1, rows] += forward[start, rows] * chance
+                rows, key, at = rows[begins], key[begins], at[begins]
+                if end > start:
+                    piece = self.is_piece[at]
+                    forward[end + 1, rows[piece]] += forward[start, rows[piece]] * self.chances[at[piece]]
         scores = np.zeros((len(words), len(self.languages)))
         np.add.at(scores, owner, np.log(forward[length, np.arange(len(stretches))]))
         return scores
 
-    def text_scores(self, text: str) -> np.ndarray:
-        """Log probability of a text in each language; case is ignored."""
-        words = text.lower().split()
-        try:
-            return self.scores[[self.words[word] for word in words]].sum(axis=0)
-        except KeyError:
-            return self.learned(words)[[self.words[word] for word in words]].sum(axis=0)
+    def text_scores(self, texts: list[str]) -> np.ndarray:
+        """Log probability of each text in each language; case is ignored."""
+        split = [text.lower().split() for text in texts]
+        self._remember(split)
+        return np.array([self.scores[[self.words[word] for word in words]].sum(axis=0) for words in split])
 
-    def learned(self, words: list[str]) -> np.ndarray:
+    def _remember(self, split: list[list[str]]) -> None:
+        """Score the words that are new, all at once: the forward pass costs about the same for one word as for hundreds."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.scores = {}, self.scores[:0]
-        if new := [word for word in dict.fromkeys(words) if word not in self.words]:
-            first = len(self.words)
-            self.scores = np.vstack([self.scores, self.word_scores(new)])
-            self.words.update(zip(new, range(first, first + len(new)), strict=True))
-        return self.scores
-
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability if all were equally common; `und` and 0 without a letter."""
-        if not self.languages or not LETTER.search(text):
-            return UNDETERMINED, 0.0
-        scores = self.text_scores(text)
-        best = int(scores.argmax())
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.words]
+        found = [self.word_scores(new[start : start + WORDS_AT_A_TIME]) for start in range(0, len(new), WORDS_AT_A_TIME)]
+        self.words.update(zip(new, count(len(self.words)), strict=False))
+        self.scores = np.vstack([self.scores, *found])
+
+    def predict(self, texts: Iterable[str]) -> Iterator[tuple[str, float]]:
+        """For each text the likeliest language and its probability if all were equally common; `und` and 0 without a letter."""
+        for group in groups_of_texts(texts):
+            lettered = [text for text in group if self.languages and LETTER.search(text)]
+            scores = iter(self.text_scores(lettered))
+            for text in group:
+                if not self.languages or not LETTER.search(text):
+                    yield UNDETERMINED, 0.0
+                else:
+                    chances = next(scores)
+                    best = int(chances.argmax())
+                    yield self.languages[best], float(1 / np.exp(chances - chances[best]).sum())
+
+
+def groups_of_texts(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists that end once they hold CHARACTERS_AT_A_TIME."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= CHARACTERS_AT_A_TIME:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
 
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, per_language: int = DOCUMENTS_PER_LANGUAGE) -> SegmentationModel:
@@ -126,8 +152,8 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, per_language: int =
         for rows in slices(batches):
             for lang, text in zip(rows["lang"], rows["text"], strict=True):
                 counts.setdefault(lang, Counter()).update(library.encode(text.lower()))
-        for lang, count in counts.items():
-            yield pd.DataFrame({"lang": lang, "piece": list(count.keys()), "times": list(count.values())})
+        for lang, found in counts.items():
+            yield pd.DataFrame({"lang": lang, "piece": list(found.keys()), "times": list(found.values())})
 
     sample = bounded_sample(labelled.where("text is not null and lang is not null"), "lang", "doc_id", per_language, seed=9)
     found = sample.select("lang", "text").mapInPandas(run, "lang string, piece int, times bigint").groupBy("lang", "piece").agg(F.sum("times")).collect()
@@ -150,7 +176,7 @@ def identify_languages(documents: DataFrame, model: SegmentationModel) -> DataFr
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.value.predict(text) for text in batch], columns=["lang", "score"])
+            yield pd.DataFrame(list(shared.value.predict(batch)), columns=["lang", "score"])
 
     predict = F.pandas_udf(run, "lang string, score double")
     rows = documents.drop("lang_pred", "lang_score").withColumn("_found", predict(text_or_empty()))
