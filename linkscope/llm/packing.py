@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -143,8 +144,8 @@ class WordTokenizer:
         for part in self.WORD_PARTS.findall(unicodedata.normalize("NFC", word).lower()):
             ids = self.parts.get(part)
             if ids is None:
-                shown = "".join([self.letters[b] for b in part.encode()])
-                ids = np.array([t.id for t in self.library.model.tokenize(shown)], np.uint32).tobytes()
+                shown = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
+                ids = array("I", [token.id for token in self.library.model.tokenize(shown)]).tobytes()
                 self.parts[part] = ids
             found.append(ids)
         return b"".join(found)
