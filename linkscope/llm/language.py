@@ -178,6 +178,7 @@ def identify_languages(documents: DataFrame, model: SegmentationModel) -> DataFr
         for batch in texts:
             yield pd.DataFrame(list(shared.value.predict(batch)), columns=["lang", "score"])
 
-    predict = F.pandas_udf(run, "lang string, score double")
+    # Declared so that a later filter on the result does not make Spark predict every text twice.
+    predict = F.pandas_udf(run, "lang string, score double").asNondeterministic()
     rows = documents.drop("lang_pred", "lang_score").withColumn("_found", predict(text_or_empty()))
     return rows.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
