@@ -165,6 +165,19 @@ def test_word_chance_sums_all_segmentations():
     assert model.word_scores(["ab"])[0, 0] == pytest.approx(math.log(every))
 
 
+def test_texts_get_the_same_language_together_and_alone(monkeypatch):
+    pieces = ["▁", "a", "b", "ab", "▁a", "abba"]
+    model = lambda: language.SegmentationModel(["x", "y"], pieces, np.array([[5, 1], [3, 1], [2, 9], [4, 0], [1, 2], [0, 7]]))
+    texts = ["ab ba", "", "12", "abba " * 40, "q" * 60, "b", "ab ba"]
+    alone = [next(model().predict([text])) for text in texts]
+    assert list(model().predict(texts)) == alone
+    monkeypatch.setattr(language, "CHARACTERS_AT_A_TIME", 3)
+    monkeypatch.setattr(language, "WORDS_AT_A_TIME", 1)
+    monkeypatch.setattr(language, "REMEMBERED_WORDS", 1)
+    assert list(model().predict(texts)) == alone
+    assert [found[0] for found in alone[1:3]] == ["und", "und"]
+
+
 def test_disguised_words_are_restored(spark):
     plain = sentences(1, 200, "the idiot of and moron that with stupid have loser from".split())
     restorer = toxicity.Restorer(toxicity.count_characters(documents(spark, plain)))
