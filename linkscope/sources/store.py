@@ -102,6 +102,17 @@ class TableStore:
             raise LookupError(f"no published table {name} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def snapshot(self, *names: str) -> list[DataFrame]:
+        """The named tables as they stood at one moment.
+
+        All paths come from one look at the markers, so a generation published meanwhile is seen for every table or none.
+        """
+        markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._markers}/*").where(F.col("table_name").isin(*names))
+        paths = dict(markers.groupBy("table_name").agg(F.max_by("path", "generation")).collect())
+        if missing := [name for name in names if name not in paths]:
+            raise LookupError(f"no published tables {missing} under {self.root}")
+        return [self.spark.read.parquet(paths[name]) for name in names]
+
     def names(self) -> list[str]:
         try:
             markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._markers}/*")

@@ -19,6 +19,17 @@ def test_overwrite_replaces_and_old_stays_until_published(spark, tmp_folder):
     assert store.overwrite("t", spark.range(5)).count() == 5
 
 
+def test_snapshot_keeps_to_one_generation(spark, tmp_folder):
+    store = TableStore(spark, tmp_folder)
+    store.save({"a": spark.range(1), "b": spark.range(1)})
+    a, b = store.snapshot("a", "b")
+    store.save({"a": spark.range(2), "b": spark.range(2)})
+    assert (a.count(), b.count()) == (1, 1)
+    assert [table.count() for table in store.snapshot("b", "a")] == [2, 2]
+    with pytest.raises(LookupError):
+        store.snapshot("a", "c")
+
+
 def test_full_refresh_publishes_all_and_reruns_identically(spark, tmp_folder):
     tables = f1_tables(spark)
     store = TableStore(spark, tmp_folder)
