@@ -4,14 +4,14 @@ A sketch picks the few k-word runs of a text with the smallest hashes (a repeate
 number) and keeps them in text order, so texts share a sketch when they share words in the same order. Texts with equal
 sketches are compared word by word with an edit distance confined to a band around the diagonal.
 
-In a set of texts with equal sketches each is aligned with one pivot, not with every other; those that are like none of
-their pivots form new, smaller sets with pivots of their own, until none is left. A large group of near-copies thus costs
-a few alignments for each text. Two like texts can stay apart only if both found other texts they are like, and no chain
-of those joins them.
+In a set of texts with equal sketches each is first aligned with a pivot, not with every other, so a large group of
+near-copies costs a few alignments for each text. Then every pair with an equal sketch that is not connected yet is looked
+at, and aligned unless their words alone show that they are unlike. So any two like texts with an equal sketch share a group.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +25,10 @@ WORDS_IN_RUN = 5
 RUNS_IN_SKETCH = 4
 SKETCHES = 32
 SIMILARITY = 0.8
+#: Share of like pairs among those aligned with pivots from which on another turn of pivots is worth it.
+PIVOTS_PAY = 0.1
+#: Texts of a set that are compared with as many others at a time, and cells in which their words are counted for that.
+BLOCK_TEXTS, WORD_CELLS = 256, 256
 
 
 def words(text: Column) -> Column:
@@ -148,50 +152,90 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"doc_id {kind}, text_key string, sketches array<bigint>")
 
 
-def verified_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links between keys of different texts that are alike."""
+def links_among(rows: pd.DataFrame, nth: int) -> Iterator[tuple[str, str]]:
+    """Links that connect all like texts of a set, or of two blocks of it, given the components (`root`) known before.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    With two blocks only pairs across them are looked at. A pair is left out if its texts are connected already, if an
+    earlier sketch is equal too (so another set has the pair), or if their words alone, in any order, differ too much.
+    """
+    rows = rows.sort_values(["links", "text_key"], ascending=[False, True])
+    keys, texts, block = rows["text_key"].tolist(), rows["words"].tolist(), rows["block"].to_numpy()
+    root, sketches = pd.factorize(rows["root"])[0], np.stack(rows["sketches"].tolist())
+    lengths, across = np.array(list(map(len, texts))), block.min() < block.max()
+    bags = np.stack([np.bincount(np.asarray(x) % WORD_CELLS, minlength=WORD_CELLS) for x in texts]).astype(np.int32)
+    for i in range(len(keys) - 1):
+        others = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) | (not across)))
+        added = np.maximum(bags[others] - bags[i], 0).sum(axis=1)
+        edits = np.maximum(added, added - lengths[others] + lengths[i])  # at least so many
+        others = others[edits <= (1 - SIMILARITY) * np.maximum(lengths[others], lengths[i]) + 1e-9]
+        others = others[(sketches[others] == sketches[i]).argmax(axis=1) == nth]
+        for j in others.tolist():
+            if root[i] != root[j] and alike(texts[i], texts[j]):
+                root[root == root[j]] = root[i]
+                yield keys[i], keys[j]
+
+
+def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For each text key (`high`) that is linked with smaller ones, the least key of its component (`low`)."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in slices(batches):
             yield rows[["high", "low"]].assign(alike=[alike(a, b) for a, b in zip(rows["a"], rows["b"], strict=True)])
 
+    def compare_all(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        links = [(max(pair), min(pair)) for pair in links_among(rows, key[0])]
+        return pd.DataFrame(links, columns=["high", "low"], dtype=object)
+
+    one_set = ["nth", "sketch"]
     texts = sketches.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    sets = texts.select(F.posexplode("sketches").alias("nth", "sketch"), F.col("text_key").alias("high"))
-    pivots = lambda sets: sets.groupBy("nth", "sketch").agg(F.min("high").alias("low"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
-    sets = staged(sets.join(pivots(sets), ["nth", "sketch"]), "sketch-sets")
-    involved = sets.select(F.col("high").alias("text_key")).distinct()
+    sets = texts.select(F.posexplode("sketches").alias(*one_set), "text_key", F.col("text_key").alias("root"), F.lit(0).cast("bigint").alias("links"))
+    shared = lambda sets: sets.groupBy(one_set).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select(one_set)
+    sets = staged(sets.join(shared(sets), one_set), "sketch-sets")
     text = text_or_empty()
     sequences = staged(
         documents.select(content_key(text).alias("text_key"), text.alias("text"))
-        .join(involved, "text_key", "left_semi")
+        .join(sets.select("text_key").distinct(), "text_key", "left_semi")
         .dropDuplicates(["text_key"])
         .select("text_key", F.transform(words(F.col("text")), lambda word: F.hash(word)).alias("words")),
         "sequences",
     )
     a = sequences.select(F.col("text_key").alias("high"), F.col("words").alias("a"))
     b = sequences.select(F.col("text_key").alias("low"), F.col("words").alias("b"))
-    links, first = None, True
-    while True:
-        pairs = sets.where(F.col("high") > F.col("low")).select("high", "low").distinct()
-        compared = staged(pairs.join(a, "high").join(b, "low").select("high", "low", "a", "b").mapInPandas(run, "high string, low string, alike boolean"), "compared")
+    links = roots = None
+    for turn in itertools.count():
+        # The text with the most links, as the original of many copies has, connects the most others.
+        pivots = sets.groupBy(one_set).agg(F.min(F.struct((-F.col("links")).alias("links"), "text_key", "root")).alias("pivot"))
+        others = sets.join(pivots, one_set).where(F.col("text_key") != F.col("pivot.text_key"))
+        pairs = others.where(F.col("root") != F.col("pivot.root")).select(
+            F.greatest("text_key", "pivot.text_key").alias("high"), F.least("text_key", "pivot.text_key").alias("low")
+        )
+        pairs = pairs.distinct().join(a, "high").join(b, "low").select("high", "low", "a", "b")
+        compared = staged(pairs.mapInPandas(compare, "high string, low string, alike boolean"), "compared")
         found = compared.where("alike").select("high", "low")
         links = found if links is None else links.unionByName(found)
-        unlike = compared.where("not alike").select("high", "low")
-        if unlike.isEmpty():
-            return links
-        attached = links.select("high").unionByName(links.select(F.col("low").alias("high"))).distinct()
-        left = sets.join(unlike, ["high", "low"], "left_semi").drop("low").join(attached, "high", "left_anti")
-        # Texts that only quote the same passage share a sketch now and then, near-copies share about a dozen of theirs.
-        # So a new set stands for two old ones that a text lies in: at first any two, at most SKETCHES ** 2 / 2 for each
-        # text, then those next to each other, one fewer each time, which brings the search to its end.
-        own = F.array_sort(F.collect_list(F.xxhash64("nth", "sketch")))
-        if first:
-            both = F.flatten(F.transform("own", lambda x: F.transform(F.filter("own", lambda y: y > x), lambda y: F.xxhash64(x, y))))
-        else:
-            both = F.expr("zip_with(slice(own, 1, size(own) - 1), slice(own, 2, size(own) - 1), (x, y) -> xxhash64(x, y))")
-        left = left.groupBy("high").agg(own.alias("own")).select(F.lit(0).alias("nth"), F.explode(both).alias("sketch"), "high")
-        first = False
-        sets = staged(left.join(pivots(left), ["nth", "sketch"]), "sketch-sets")
+        roots = connected(found if roots is None else roots.unionByName(found))
+        # A pivot is settled with all of its set. The others stay, linked or not, unless all of them are connected.
+        ends = links.select(F.explode(F.array("high", "low")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
+        known = sequences.select("text_key").join(roots.select(F.col("high").alias("text_key"), F.col("low").alias("root")), "text_key", "left")
+        known = known.join(ends, "text_key", "left").select("text_key", F.coalesce("root", "text_key").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
+        sets = staged(others.select(*one_set, "text_key").join(known, "text_key"), "sketch-sets")
+        sets = staged(sets.join(shared(sets), one_set), "sketch-sets")
+        if sets.isEmpty():
+            return roots
+        done = compared.agg(F.count_if("alike").alias("alike"), F.count(F.lit(1)).alias("all")).first()
+        if turn and done["alike"] < PIVOTS_PAY * done["all"]:
+            break
+    # No pivot connects many of the rest, so all pairs are looked at, block by block.
+    blocks = sets.groupBy(one_set).agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    members = sets.join(blocks, one_set).withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    one_task = [*one_set, "first", "second"]
+    members = members.select(*one_task, "block", "text_key", "root", "links").join(sequences, "text_key").join(texts, "text_key")
+    # Dealt out anew, or the blocks of a set would stay in the task that counted them.
+    found = members.repartition(*one_task).groupBy(one_task).applyInPandas(compare_all, "high string, low string")
+    found = staged(found, "compared")
+    return connected(roots.unionByName(found))
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -203,7 +247,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     texts; repeated rows share a group; an empty table gives an empty one.
     """
     sketches = staged(sketched(documents), "sketches")
-    root = connected(verified_links(documents, sketches)).select(F.col("high").alias("text_key"), F.col("low").alias("root"))
+    root = linked_texts(documents, sketches).select(F.col("high").alias("text_key"), F.col("low").alias("root"))
     texts = (
         sketches.groupBy("text_key").agg(F.min("doc_id").alias("least_id"))
         .join(root, "text_key", "left")

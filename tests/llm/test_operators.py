@@ -111,6 +111,18 @@ def test_near_copies_share_a_group(spark):
     assert kept.columns == ["doc_id", "text", "lang", "ids", "slot"]
 
 
+def test_copies_like_the_original_only_share_its_group(spark):
+    rng = random.Random(8)
+    some = lambda count: [f"w{rng.randrange(10**6)}" for _ in range(count)]
+    original, texts = some(200), []
+    for k in range(80):
+        at = 2 * k + 10
+        texts.append(" ".join([*original[:at], *some(40), *original[at:]]))
+    texts.append(" ".join(original))
+    found = {row.doc_id: row.group_id for row in near_copies.near_copy_groups(documents(spark, texts)).collect()}
+    assert found == dict.fromkeys(range(81), 0)
+
+
 def test_connected_nodes_share_the_least(spark):
     links = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "c"), ("e", "d"), ("z", "y")], "high string, low string")
     assert {tuple(row) for row in near_copies.connected(links).collect()} == {("b", "a"), ("c", "a"), ("d", "a"), ("e", "a"), ("z", "y")}
