@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.common import staged, text_or_empty
@@ -114,17 +114,16 @@ def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 def believed_strings(edges: DataFrame) -> DataFrame:
     """`pattern` and `kind` of all patterns that are trusted in the end, from (`pattern`, `kind`, `string`, `seed`).
 
-    A string that follows a pattern thousands of times counts once, so copies of a text add no weight.
+    A string that follows a pattern thousands of times counts once, so copies of a text add no weight. Strings that nothing
+    speaks for count against a pattern, and strings believed in one turn are seeds in the next.
     """
     edges = edges.where("pattern <> ''").groupBy("pattern", "kind", "string").agg(F.max("seed").alias("seed"))
     edges = staged(edges.withColumn("belief", F.col("seed").cast("double")), "patterns")
-    everything = Window.partitionBy("pattern")
+    followers = staged(edges.select("pattern", "string").distinct().groupBy("pattern").agg(F.count(F.lit(1)).alias("strings")), "patterns")
     for turn in range(TURNS):
-        kinds = edges.groupBy("pattern", "kind").agg(
-            F.sum("belief").alias("known"), F.count_if("seed").alias("seeds"), F.count_if(F.col("belief") > 0).alias("strings")
-        )
-        kinds = kinds.withColumn("trust", F.col("known") / F.greatest(F.sum("strings").over(everything), F.lit(1)))
-        trusted = kinds.where((F.col("seeds") >= SEEDS) & (F.col("trust") >= ACCEPTED)).select("pattern", "kind", "trust")
+        kinds = edges.where("belief > 0").groupBy("pattern", "kind").agg(F.sum("belief").alias("known"), F.count(F.lit(1)).alias("seeds"))
+        kinds = kinds.where(F.col("seeds") >= SEEDS).join(followers, "pattern").withColumn("trust", F.col("known") / F.col("strings"))
+        trusted = kinds.where(F.col("trust") >= ACCEPTED).select("pattern", "kind", "trust")
         if turn == TURNS - 1:
             return trusted
         doubt = F.exp(F.sum(F.log(1.001 - F.col("trust"))))  # that every pattern in front of the string is wrong

@@ -239,6 +239,23 @@ def test_contexts_reveal_unseen_numbers(spark):
     assert masked[6] == "Please call me at <PHONE> today" and masked[7] == texts[7] and masked[8] is None
 
 
+def test_contexts_are_trusted_by_all_that_follows_them(spark):
+    # Made-up numbers: about one in ten passes the card checksum by chance.
+    numbers = [str(4000123412340000 + 7 * k) for k in range(60)]
+    texts = [f"Your order number {x} was sent" for x in numbers]
+    assert sum(map(personal_data.passes_luhn, numbers)) >= 3
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert all(row.spans == row.base for row in found)
+
+
+def test_found_strings_reveal_new_contexts(spark):
+    texts = [f"Please call me at +1 (555) 010-0{k} today" for k in range(100, 250)]
+    texts += [f"Please call me at 555 010 00{k} today" for k in range(10, 20)]
+    texts += [f"The office line is 555 010 00{k} now" for k in range(10, 21)]
+    found = {row.doc_id: row for row in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert found[170].base == [] and len(found[170].spans) == 1
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(20)]
     before, after = shard_table.fill_table(names, 2003), shard_table.fill_table(names[:-1], 2003)
