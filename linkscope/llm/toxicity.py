@@ -29,7 +29,8 @@ STANDS_FOR = {
 SEPARATORS = " .-_*"
 #: Characters of the model: a word's edge, a to z, and other letters dealt into the rest by code.
 SYMBOLS = 64
-LONGEST_STRETCH = 40
+#: Longer stretches are decoded each time, so that the memory for known ones stays small.
+LONGEST_REMEMBERED = 40
 #: Labelled documents used, at most, for each of the two labels (a hashed sample, so about that many).
 LABELLED_DOCUMENTS = 6_000
 #: Terms kept, at most.
@@ -83,11 +84,15 @@ class Restorer:
         return _restored, (self.chances,)
 
     def _decode(self, stretch: str) -> str:
-        """The likeliest plain word: each sign may stand for some letters, repeats may be one letter, separators none."""
+        """The likeliest plain words: a sign may stand for some letters, repeats for one, a separator for a word's edge or none."""
         symbol = lambda letter: int(symbols(np.array([ord(letter)]))[0])
-        paths, last = {(0, 0): (0.0, "")}, ""
-        for character in stretch.lower()[:LONGEST_STRETCH] + "\n":
+        paths, last = {(0, 0): (0.0, None)}, ""  # the texts of the paths are linked lists, which share their beginnings
+        for character in stretch.lower() + "\n":
             if character in SEPARATORS:
+                for (a, b), (score, text) in list(paths.items()):
+                    split = score + self.chances[a, b, 0]
+                    if b and split > paths.get((b, 0), (-math.inf,))[0]:
+                        paths[b, 0] = split, (text, " ")
                 continue
             letters = "\n" if character == "\n" else STANDS_FOR.get(character, character if character.isalpha() else "")
             after: dict = {}
@@ -97,9 +102,13 @@ class Restorer:
                     steps.append((a, b, "", -1.0))
                 for old, new, letter, gain in steps:
                     if score + gain > after.get((old, new), (-math.inf,))[0]:
-                        after[old, new] = score + gain, text + letter
+                        after[old, new] = score + gain, (text, letter) if letter else text
             paths, last = after, character
-        return max(paths.values())[1].strip()
+        text, letters = max(paths.values(), key=lambda path: path[0])[1], []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
     def disguised(self, text: str) -> list[str]:
         """Stretches that may hide a word: signs next to letters, letters three times over, and single letters in a row."""
@@ -129,7 +138,7 @@ class Restorer:
         """The words of the text as written and as restored, in lower case."""
         words = set(text.lower().split())
         for stretch in self.disguised(text):
-            words.update(self.decode(stretch[k : k + LONGEST_STRETCH]) for k in range(0, len(stretch), LONGEST_STRETCH))
+            words.update((self.decode if len(stretch) <= LONGEST_REMEMBERED else self._decode)(stretch).split())
         return words
 
 

@@ -195,6 +195,11 @@ def test_disguised_words_are_restored(spark):
     restorer = toxicity.Restorer(toxicity.count_characters(documents(spark, plain)))
     for text, word in {"an 1d10t here": "idiot", "you i d i o t": "idiot", "l0s3r": "loser", "st00pid $tupid": "stupid"}.items():
         assert word in restorer.words(text)
+    plain += sentences(2, 200, "such a loser you idiot they said that is what people of this town have".split())
+    restorer = toxicity.Restorer(toxicity.count_characters(documents(spark, plain)))
+    for text, word in {"such a l o s e r": "loser", "y o u i d i o t": "idiot", " ".join("youidiot" * 9): "idiot"}.items():
+        assert word in restorer.words(text)
+    assert {"idiot", "loser"} >= restorer.words(" ".join("idiotloser" * 9)) - set("idotlser")
     assert restorer.disguised("Plain words, 12 of them; and 3.5% more.\n") == []
 
 
