@@ -123,6 +123,18 @@ def test_copies_like_the_original_only_share_its_group(spark):
     assert found == dict.fromkeys(range(81), 0)
 
 
+def test_near_copies_among_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    rng = random.Random(9)
+    some = lambda count: [f"w{rng.randrange(10**6)}" for _ in range(count)]
+    passage, texts = some(120), []
+    for _ in range(60):
+        own = some(60)
+        texts += [" ".join([*passage, *own]), " ".join([*passage, *own[:28], *some(32)])]
+    found = {row.doc_id: row.group_id for row in near_copies.near_copy_groups(documents(spark, texts)).collect()}
+    assert found == {k: k // 2 * 2 for k in range(120)}
+
+
 def test_connected_nodes_share_the_least(spark):
     links = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "c"), ("e", "d"), ("z", "y")], "high string, low string")
     assert {tuple(row) for row in near_copies.connected(links).collect()} == {("b", "a"), ("c", "a"), ("d", "a"), ("e", "a"), ("z", "y")}
