@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, personal_data, piece_tokens, pivot_search, shard_table, toxicity
+from linkscope.llm import (
+    centroid_clusters,
+    importance,
+    language,
+    lexicon_fingerprint,
+    manifest,
+    near_copies,
+    packing,
+    personal_data,
+    piece_tokens,
+    pivot_search,
+    shard_table,
+    toxicity,
+)
 from linkscope.llm.common import crc_remainder, read_table, tokenizer_file
 
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
@@ -100,3 +115,32 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint")
     counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(shown("base"), 256).alias("base_sha256"), shown("spans").alias("spans"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector among 16, its distance from the centroid, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    centroid = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a tree of digests by language, and whether its proof shows up a changed text.
+
+    A third of the documents are checked with their text in lower case, the others as they are.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    leaf = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(crc_remainder("doc_id", 3) == 0, leaf(lowered)).otherwise(F.col("leaf"))
+    leaves = documents.withColumn("leaf", leaf(F.col("text"))).select("doc_id", "lang", "leaf", changed.alias("checked_leaf"))
+    proved = manifest.prove_rows(leaves, "leaf", group="lang", order="doc_id")
+    proof = F.col("proof")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(proof), 256).alias("proof_sha256"),
+        manifest.recomputed_root(F.col("checked_leaf"), proof).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
