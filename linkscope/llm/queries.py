@@ -18,6 +18,7 @@ from linkscope.llm import (
     personal_data,
     piece_tokens,
     pivot_search,
+    repeated_lines,
     shard_table,
     toxicity,
 )
@@ -144,3 +145,10 @@ def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(manifest.siblings(proof), 256).alias("proof_sha256"),
         manifest.recomputed_root(F.col("checked_leaf"), proof).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because ten or more documents share them, and a digest of what stays."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_lines.drop_repeated_lines(documents, repeated_lines.LineCounts.of(documents))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
