@@ -157,6 +157,7 @@ def prove_rows(rows: DataFrame, digest_column: str, group: str, order: str) -> D
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
         F.col(digest_column).alias("digest"),
     )
+    leaves = staged(leaves, "digests")  # or sampling for the sort would compute the digests, too
     group_tiers = tiers(numbered(leaves, [f"row.{order}", "digest"]))
     subroots = group_tiers.pop().select(F.col("tree").alias("group"), F.lit("").alias("tree"), "digest")
     upper_tiers = tiers(numbered(subroots, ["group"]))
