@@ -6,9 +6,13 @@ versioned table store and return the stored table read back.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkscope.operators import approx, changes, checks, curate, graph, links, outdated, profile, ranking
+from linkscope.operators import approx, category_advice, change_effects, changes, checks, curate, graph, links, outdated
+from linkscope.operators import profile, ranking
 from linkscope.plans import lookup as served
 from linkscope.plans import refresh, sql
 from linkscope.session import scratch_dir, warehouse_dir
@@ -209,6 +213,16 @@ def orphan_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.orphan_rows_report(stored)
 
 
+def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two categories with common pages, and how far they overlap: candidates to merge or nest."""
+    return category_advice.category_overlap(_tables(spark, data_dir))
+
+
+def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for each uncategorized article: the most common one among the pages it links to."""
+    return category_advice.suggested_categories(_tables(spark, data_dir))
+
+
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's ancestors through the subcategory graph, with the shortest distance."""
     return graph.category_ancestors(graph.category_edges(_tables(spark, data_dir)))
@@ -351,6 +365,30 @@ def refresh_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
 
 
+def _pages_after_changes(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
+    """The page table after the change feed, written once for the steps that compare it with the one before."""
+    merged = changes.apply_changes(raw.read_table(spark, data_dir, raw.PAGE), _changes(spark, data_dir))
+    return _store(spark, purpose).overwrite("page", merged)
+
+
+def refresh_winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories whose most outdated page differs once the change feed is merged, with the old and the new page.
+
+    Only categories that the changed pages can affect are computed.
+    """
+    tables = _tables(spark, data_dir)
+    after = _pages_after_changes(spark, data_dir, "refresh_winner_changes")
+    affected = change_effects.affected_pages(tables, change_effects.changed_pages(tables.page, after))
+    affected = _store(spark, "refresh_winner_changes").overwrite("affected_pages", affected)
+    return change_effects.winner_changes(tables, after, affected)
+
+
+def links_broken_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that page moves and deletions of the change feed break, with the page meant and its new title."""
+    after = _pages_after_changes(spark, data_dir, "links_broken_by_changes")
+    return change_effects.links_broken_by_changes(_tables(spark, data_dir), after)
+
+
 # Storage and refresh.
 
 
@@ -378,6 +416,32 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(_tables(spark, data_dir), store)["wiki_most_outdated_top_ten"]
 
 
+def retire_old_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the tables twice, the second time after the change feed, and remove the first set.
+
+    Returns the tables that are left, with their number of rows.
+    """
+    store = TableStore(spark, scratch_dir(spark, "retire_old_tables"))
+    refresh.refresh_and_retire(_tables(spark, data_dir), _changes(spark, data_dir), store)
+    counts = [store.read(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in store.names()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def page_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated rows, as stored before the changes, of every page that the change feed names."""
+    store = _store(spark, "page_lookup_by_id")
+    served.store_by_page(_tables(spark, data_dir), store)
+    return served.rows_of_pages(store, _changes(spark, data_dir))
+
+
+def sql_over_published_tables(spark: SparkSession, data_dir: str, statements: list[str] | None = None) -> DataFrame:
+    """Publish all tables, then run users' statements over the stored files; statements that could write are refused."""
+    store = _store(spark, "sql_over_published_tables")
+    refresh.publish_with_raw(_tables(spark, data_dir), store)
+    sql.register_published(store)
+    return sql.run_statements(spark, sql.USER_STATEMENTS if statements is None else statements)
+
+
 SQL_EXAMPLE = """
 SELECT r.category, r.pages, r.category_rank, t.most_outdated_page
 FROM wiki_category_rank r LEFT JOIN wiki_most_outdated_top_ten t ON t.page_category = r.category

@@ -72,6 +72,32 @@ def refresh_after_changes(
     return _published(store, generation, {"page": page_path} | write_refreshed(refreshed, store, generation, max_rank))
 
 
+def refresh_and_retire(
+    tables: WikiTables, page_changes: DataFrame, store: TableStore, max_rank: int = ranking.TOP_RANK
+) -> dict[str, DataFrame]:
+    """Publish the four tables, publish them again with the change feed merged in, and remove the first set.
+
+    The merged page table is only needed in between and goes too. Returns the tables that are left.
+    """
+    first, second = new_generation(), new_generation()
+    store.publish(first, write_refreshed(tables, store, first, max_rank))
+    page_path = store.write("page", changes.apply_changes(tables.page, page_changes), second)
+    refreshed = tables.with_page(store.spark.read.parquet(page_path))
+    result = _published(store, second, write_refreshed(refreshed, store, second, max_rank))
+    store.retire(first, replaced_by=second)
+    store.remove(page_path)
+    return result
+
+
+def publish_with_raw(tables: WikiTables, store: TableStore, max_rank: int = ranking.TOP_RANK) -> dict[str, DataFrame]:
+    """Publish the raw tables and the four built from them as one set, for queries over all of them."""
+    generation = new_generation()
+    named = {"page": tables.page, "categorylinks": tables.categorylinks, "pagelinks": tables.pagelinks}
+    paths = {name: store.write(name, table, generation) for name, table in named.items()}
+    stored = WikiTables.of(*[store.spark.read.parquet(path) for path in paths.values()])
+    return _published(store, generation, paths | write_refreshed(stored, store, generation, max_rank))
+
+
 def staged_statements(dump_lines: DataFrame) -> DataFrame:
     """The dump's statements computed once and written to the shared checkpoint folder.
 
@@ -167,3 +193,20 @@ REFRESH_AFTER_CHANGES_SQL = oracle_sql.with_ctes(
     oracle_sql.CATEGORY_RANK_CTE,
     oracle_sql.CODED_WINNERS_CTE,
 ) + f"SELECT w.* FROM winners w JOIN cr ON cr.category = w.page_category WHERE cr.category_rank <= {ranking.TOP_RANK}"
+
+_AFTER_CHANGES_CTES = oracle_sql.with_ctes(
+    changes.MERGED_PAGES_CTE,
+    oracle_sql.DISTINCT_INPUTS_SQL,
+    oracle_sql.wiki_info_cte("mp"),
+    oracle_sql.wiki_page_links_cte("mp"),
+    oracle_sql.CATEGORY_RANK_CTE,
+)
+
+# Rows of each table that is left after the second refresh.
+TABLES_AFTER_RETIREMENT_SQL = _AFTER_CHANGES_CTES + f"""
+SELECT 'wiki_info' AS table_name, count(*) AS rows FROM wi
+UNION ALL SELECT 'wiki_page_links', count(*) FROM wpl
+UNION ALL SELECT 'wiki_category_rank', count(*) FROM cr
+UNION ALL SELECT 'wiki_most_outdated_top_ten', count(*) FROM cr
+WHERE category_rank <= {ranking.TOP_RANK} AND category IN (SELECT page_category FROM wpl)
+"""

@@ -3,7 +3,7 @@
 Every write lands in a fresh generation folder that nobody reads yet. Publishing writes one small JSON marker, in a
 folder of its own, that names the folders of all tables written together; readers take, per table, the newest published marker. So a
 reader sees the old or the new set of tables, never a mix; a failed or stopped run leaves the previous tables
-readable and can simply run again; and nothing is deleted, so no reader loses files under its feet.
+readable and can simply run again. Nothing is deleted unless asked for, and then only what the same store object wrote.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @property
     def _markers(self) -> str:
@@ -55,6 +56,7 @@ class TableStore:
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
     def publish(self, generation: str, paths: dict[str, str]) -> None:
@@ -62,6 +64,29 @@ class TableStore:
         rows = [(generation, name, path) for name, path in sorted(paths.items())]
         marker = self.spark.createDataFrame(rows, _MARKER_SCHEMA).coalesce(1)
         marker.write.mode("errorifexists").json(f"{self._markers}/{generation}")
+        self._written.add(f"{self._markers}/{generation}")
+
+    def remove(self, path: str) -> None:
+        """Delete a table or marker that this object wrote; anything else is refused."""
+        if path not in self._written:
+            raise ValueError(f"{path} was not written by this store object")
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.remove(path)
+
+    def retire(self, generation: str, replaced_by: str) -> None:
+        """Delete the tables of a generation that this object published, once a newer one holds all of them.
+
+        The marker goes first, so whoever looks up the tables from then on finds the newer set, which is complete.
+        """
+        markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._markers}/*").where(F.col("generation").isin(generation, replaced_by))
+        tables = {(row["generation"], row["table_name"]): row["path"] for row in markers.collect()}
+        old = {name: path for (owner, name), path in tables.items() if owner == generation}
+        if missing := [name for name in old if (replaced_by, name) not in tables or replaced_by <= generation]:
+            raise ValueError(f"generation {replaced_by} does not replace {missing}")
+        self.remove(f"{self._markers}/{generation}")
+        for path in old.values():
+            self.remove(path)
 
     def save(self, tables: dict[str, DataFrame], cluster_by: dict[str, list[str]] | None = None) -> dict[str, str]:
         """Write all `tables` as one generation, then publish them at once. Returns the written paths."""

@@ -3,8 +3,8 @@
 import pytest
 
 from linkscope import jobs
-from linkscope.operators import changes, curate, links, outdated, profile, ranking
-from linkscope.plans import refresh
+from linkscope.operators import category_advice, change_effects, changes, curate, links, outdated, profile, ranking
+from linkscope.plans import lookup, refresh, sql
 from tests.helpers import rows_of, sql_rows
 
 CASES = {
@@ -59,22 +59,29 @@ CASES = {
     "stream_dedup_changes": (jobs.stream_dedup_changes, changes.DISTINCT_CHANGES_SQL),
     "stream_edit_counts": (jobs.stream_edit_counts, changes.HOURLY_EDIT_COUNTS_SQL),
     "stream_page_changes_upsert": (jobs.stream_page_changes_upsert, changes.APPLY_PAGE_CHANGES_SQL),
+    "page_lookup_by_id": (jobs.page_lookup_by_id, lookup.ROWS_OF_CHANGED_PAGES_SQL),
+    "refresh_winner_changes": (jobs.refresh_winner_changes, change_effects.REFRESH_WINNER_CHANGES_SQL),
+    "links_broken_by_changes": (jobs.links_broken_by_changes, change_effects.LINKS_BROKEN_BY_CHANGES_SQL),
+    "sql_over_published_tables": (jobs.sql_over_published_tables, sql.USER_STATEMENTS_SQL),
+    "retire_old_tables": (jobs.retire_old_tables, refresh.TABLES_AFTER_RETIREMENT_SQL),
+    "category_overlap": (jobs.category_overlap, category_advice.CATEGORY_OVERLAP_SQL),
+    "suggest_categories": (jobs.suggest_categories, category_advice.SUGGESTED_CATEGORIES_SQL),
     "refresh_after_changes": (jobs.refresh_after_changes, refresh.REFRESH_AFTER_CHANGES_SQL),
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, duck001, name):
-    job, sql = CASES[name]
-    assert rows_of(job(spark, sf001)) == sql_rows(duck001, sql)
+    job, text = CASES[name]
+    assert rows_of(job(spark, sf001)) == sql_rows(duck001, text)
 
 
 def test_session_time_zone_does_not_matter(spark, sf001, duck001):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         for name in ("compact_timestamp", "timestamp_diff_seconds", "late_change_report", "category_growth_by_month"):
-            job, sql = CASES[name]
-            assert rows_of(job(spark, sf001)) == sql_rows(duck001, sql), name
+            job, text = CASES[name]
+            assert rows_of(job(spark, sf001)) == sql_rows(duck001, text), name
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
