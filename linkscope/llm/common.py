@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -80,9 +79,6 @@ def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
         return z ^ (z >> np.uint64(31))
 
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in `folder`, by default the folder that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

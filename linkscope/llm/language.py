@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.llm.common import LETTER, bounded_sample, slices, text_or_empty
+from linkscope.llm.common import bounded_sample, slices, text_or_empty
 
 UNDETERMINED = "und"
 SPACE_MARK = "▁"
-#: A word is scored in stretches of this many characters, and pieces of up to LONGEST_PIECE characters are used.
-STRETCH, LONGEST_PIECE = 24, 10
+#: Characters after which the running products of chances are scaled, long before they could vanish.
+SCALED_EVERY = 12
 REMEMBERED_WORDS = 400_000
 #: A worker takes about this much text, and scores this many new words, in one go.
 CHARACTERS_AT_A_TIME, WORDS_AT_A_TIME = 2_000_000, 20_000
@@ -43,7 +43,8 @@ class SegmentationModel:
     def __init__(self, languages: list[str], pieces: list[str], counts: np.ndarray):
         """`counts` has a row for each piece and a column for each language."""
         self.languages = languages
-        known = [k for k, piece in enumerate(pieces) if 0 < len(piece) <= LONGEST_PIECE]
+        known = [k for k, piece in enumerate(pieces) if piece]
+        self.longest_piece = max((len(pieces[k]) for k in known), default=1)
         smoothed = counts[known].astype(float) + 0.05
         rows = {self._key(pieces[k]): row for row, k in enumerate(known)}
         # Beginnings of pieces are keys too, of chance 0: what begins no piece need not be read on.
@@ -64,20 +65,22 @@ class SegmentationModel:
         return key
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
-        stretches, owner = [], []
-        for k, word in enumerate(words):
-            marked = SPACE_MARK + word
-            for start in range(0, len(marked), STRETCH):
-                stretches.append(marked[start : start + STRETCH])
-                owner.append(k)
-        length = np.array(list(map(len, stretches)))
-        characters = np.array([x.ljust(STRETCH, "\0") for x in stretches], f"U{STRETCH}").view(np.uint32).reshape(len(stretches), STRETCH)
-        forward = np.zeros((STRETCH + 1, len(stretches), len(self.languages)))
+        """Log probability of each word in each language, over all segmentations of the whole word."""
+        marked = [SPACE_MARK + word for word in words]
+        length = np.array(list(map(len, marked)))
+        longest, ring = int(length.max()), self.longest_piece + 1
+        characters = np.array(marked, f"U{longest}").view(np.uint32).reshape(len(words), longest)
+        # Only the positions that a piece can still reach are kept, and their values are scaled up now and then.
+        forward = np.zeros((ring, len(words), len(self.languages)))
         forward[0] = 1
-        for start in range(int(length.max())):
-            key, rows = None, np.flatnonzero(length > start)
-            for end in range(start, min(start + LONGEST_PIECE, int(length.max()))):
+        scores = np.zeros((len(words), len(self.languages)))
+        for start in range(longest):
+            key, rows, now = None, np.flatnonzero(length > start), forward[start % ring]
+            if start % SCALED_EVERY == SCALED_EVERY - 1:
+                reached = now[rows]
+                scores[rows] += np.log(reached)
+                forward[:, rows] /= reached
+            for end in range(start, min(start + self.longest_piece, longest)):
                 inside = length[rows] > end
                 rows = rows[inside]
                 if not len(rows):
@@ -87,13 +90,14 @@ class SegmentationModel:
                 begins = self.keys[at] == key
                 if end == start:
                     chance = np.where((begins & self.is_piece[at])[:, None], self.chances[at], self.unknown)
-                    forward[end + 1, rows] += forward[start, rows] * chance
+                    forward[(end + 1) % ring, rows] += now[rows] * chance
                 rows, key, at = rows[begins], key[begins], at[begins]
                 if end > start:
                     piece = self.is_piece[at]
-                    forward[end + 1, rows[piece]] += forward[start, rows[piece]] * self.chances[at[piece]]
-        scores = np.zeros((len(words), len(self.languages)))
-        np.add.at(scores, owner, np.log(forward[length, np.arange(len(stretches))]))
+                    forward[(end + 1) % ring, rows[piece]] += now[rows[piece]] * self.chances[at[piece]]
+            now[:] = 0  # the place of a later position from here on
+            ended = np.flatnonzero(length == start + 1)
+            scores[ended] += np.log(forward[(start + 1) % ring, ended])
         return scores
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
@@ -106,18 +110,18 @@ class SegmentationModel:
         """Score the words that are new, all at once: the forward pass costs about the same for one word as for hundreds."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.scores = {}, self.scores[:0]
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.words]
-        found = [self.word_scores(new[start : start + WORDS_AT_A_TIME]) for start in range(0, len(new), WORDS_AT_A_TIME)]
+        new = sorted((word for word in set(chain.from_iterable(split)) if word not in self.words), key=len)
+        found = [self.word_scores(words) for words in groups_of_words(new)]
         self.words.update(zip(new, count(len(self.words)), strict=False))
         self.scores = np.vstack([self.scores, *found])
 
     def predict(self, texts: Iterable[str]) -> Iterator[tuple[str, float]]:
         """For each text the likeliest language and its probability if all were equally common; `und` and 0 without a letter."""
         for group in groups_of_texts(texts):
-            lettered = [text for text in group if self.languages and LETTER.search(text)]
+            lettered = [text for text in group if self.languages and has_letter(text)]
             scores = iter(self.text_scores(lettered))
             for text in group:
-                if not self.languages or not LETTER.search(text):
+                if not self.languages or not has_letter(text):
                     yield UNDETERMINED, 0.0
                 else:
                     chances = next(scores)
@@ -125,6 +129,22 @@ class SegmentationModel:
                     yield self.languages[best], float(1 / np.exp(chances - chances[best]).sum())
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def groups_of_words(words: list[str]) -> Iterator[list[str]]:
+    """Words that are sorted by length in lists whose words, padded to equal length, stay within CHARACTERS_AT_A_TIME."""
+    group: list[str] = []
+    for word in words:
+        if group and (len(group) >= WORDS_AT_A_TIME or len(group) * len(word) >= CHARACTERS_AT_A_TIME):
+            yield group
+            group = []
+        group.append(word)
+    if group:
+        yield group
+
+
 def groups_of_texts(texts: Iterable[str]) -> Iterator[list[str]]:
     """The texts in order, in lists that end once they hold CHARACTERS_AT_A_TIME."""
     group, held = [], 0
@@ -180,5 +200,5 @@ def identify_languages(documents: DataFrame, model: SegmentationModel) -> DataFr
 
     # Declared so that a later filter on the result does not make Spark predict every text twice.
     predict = F.pandas_udf(run, "lang string, score double").asNondeterministic()
-    rows = documents.drop("lang_pred", "lang_score").withColumn("_found", predict(text_or_empty()))
-    return rows.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
+    rows = documents.drop("lang_pred", "lang_score").select(F.struct("*").alias("row"), predict(text_or_empty()).alias("found"))
+    return rows.select("row.*", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))

@@ -12,6 +12,7 @@ at, and aligned unless their words alone show that they are unlike. So any two l
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.common import mix64, slices, staged, text_or_empty
+from linkscope.operators.skew import split_hot_join
 
 WORDS_IN_RUN = 5
-RUNS_IN_SKETCH = 4
-SKETCHES = 32
+RUNS_IN_SKETCH = 2
+#: So many that texts with a fifth of their words edited, anywhere, still share one.
+SKETCHES = 80
 SIMILARITY = 0.8
+#: Hashes that are looked at together, so that those of a long text stay in the processor's cache.
+RANKED_AT_ONCE = 1 << 16
 #: Share of like pairs among those aligned with pivots from which on another turn of pivots is worth it.
 PIVOTS_PAY = 0.1
 #: Texts of a set that are compared with as many others at a time, and cells in which their words are counted for that.
@@ -39,7 +44,20 @@ def words(text: Column) -> Column:
 def content_key(text: Column) -> Column:
     """Equal for texts with the same words in the same order; texts without words must be equal as they are."""
     joined = F.array_join(words(text), " ")
-    return F.md5(F.when(joined == "", F.concat(F.lit("\n"), text)).otherwise(joined))
+    digest = F.md5(F.when(joined == "", F.concat(F.lit("\n"), text)).otherwise(joined))
+    return F.substring(F.base64(F.unhex(digest)), 1, 22)  # shorter than in hexadecimal
+
+
+def least_places(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each seed, the places of the RUNS_IN_SKETCH runs with the smallest hashes."""
+    ranks = (labelled[None, :] ^ seeds) * np.uint64(0x9E3779B97F4A7C15)
+    ranks ^= ranks >> np.uint64(29)
+    ranks = (ranks * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
+    places = np.empty((len(seeds), RUNS_IN_SKETCH), np.int64)
+    for k in range(RUNS_IN_SKETCH):
+        places[:, k] = ranks.argmin(axis=1)
+        ranks[np.arange(len(seeds)), places[:, k]] = np.iinfo(np.int64).max
+    return places
 
 
 def order_sketches(text: np.ndarray) -> list[int]:
@@ -58,11 +76,10 @@ def order_sketches(text: np.ndarray) -> list[int]:
         occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
         labelled = mix64(runs + occurrence * np.uint64(0xD6E8FEB86659FD93))
         seeds = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
-        ranks = (labelled[None, :] ^ seeds) * np.uint64(0x9E3779B97F4A7C15)
-        ranks ^= ranks >> np.uint64(29)
-        ranks *= np.uint64(0xBF58476D1CE4E5B9)
         if len(runs) > RUNS_IN_SKETCH:
-            picked = np.sort(np.argpartition(ranks, RUNS_IN_SKETCH, axis=1)[:, :RUNS_IN_SKETCH], axis=1)
+            at_once = max(1, RANKED_AT_ONCE // len(runs))
+            parts = [least_places(labelled, seeds[k : k + at_once]) for k in range(0, SKETCHES, at_once)]
+            picked = np.sort(np.concatenate(parts), axis=1)
         else:
             picked = np.tile(place, (SKETCHES, 1))
         sketch = seeds[:, 0]
@@ -175,6 +192,11 @@ def links_among(rows: pd.DataFrame, nth: int) -> Iterator[tuple[str, str]]:
                 yield keys[i], keys[j]
 
 
+def length_grade(length: Column) -> Column:
+    """Lengths whose ratio is at least SIMILARITY, as those of like texts, have grades that differ by one at most."""
+    return F.floor(F.log(F.greatest(length, F.lit(1))) / -math.log(SIMILARITY))
+
+
 def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     """For each text key (`high`) that is linked with smaller ones, the least key of its component (`low`)."""
 
@@ -188,9 +210,10 @@ def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
 
     one_set = ["nth", "sketch"]
     texts = sketches.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    sets = texts.select(F.posexplode("sketches").alias(*one_set), "text_key", F.col("text_key").alias("root"), F.lit(0).cast("bigint").alias("links"))
-    shared = lambda sets: sets.groupBy(one_set).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select(one_set)
-    sets = staged(sets.join(shared(sets), one_set), "sketch-sets")
+    sets = texts.select(F.posexplode("sketches").alias(*one_set), "text_key")
+    shared = lambda sets, root: sets.groupBy(one_set).agg(F.min(root).alias("least"), F.max(root).alias("most")).where("least < most").select(one_set)
+    sets = staged(sets.join(shared(sets, "text_key"), one_set), "sketch-sets")
+    sets = sets.withColumns({"root": F.col("text_key"), "links": F.lit(0).cast("bigint")})
     text = text_or_empty()
     sequences = staged(
         documents.select(content_key(text).alias("text_key"), text.alias("text"))
@@ -219,16 +242,27 @@ def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
         known = sequences.select("text_key").join(roots.select(F.col("high").alias("text_key"), F.col("low").alias("root")), "text_key", "left")
         known = known.join(ends, "text_key", "left").select("text_key", F.coalesce("root", "text_key").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
         sets = staged(others.select(*one_set, "text_key").join(known, "text_key"), "sketch-sets")
-        sets = staged(sets.join(shared(sets), one_set), "sketch-sets")
+        sets = staged(sets.join(shared(sets, "root"), one_set), "sketch-sets")
         if sets.isEmpty():
             return roots
         done = compared.agg(F.count_if("alike").alias("alike"), F.count(F.lit(1)).alias("all")).first()
         if turn and done["alike"] < PIVOTS_PAY * done["all"]:
             break
-    # No pivot connects many of the rest, so all pairs are looked at, block by block.
-    blocks = sets.groupBy(one_set).agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
-    members = sets.join(blocks, one_set).withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # No pivot connects many of the rest, so all pairs of about the same length are looked at, block by block.
+    sizes = sets.groupBy(one_set).agg((F.count(F.lit(1)) > BLOCK_TEXTS).alias("large"))
+    graded = sets.join(sizes, one_set).join(sequences.select("text_key", F.size("words").alias("length")), "text_key")
+    graded = graded.withColumn("grade", F.when(F.col("large"), length_grade(F.col("length"))).otherwise(0).cast("bigint"))
+    blocks = graded.groupBy(*one_set, "grade").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    blocks = blocks.groupBy(one_set).agg(F.map_from_entries(F.collect_list(F.struct("grade", "blocks"))).alias("blocks"))
+    number = lambda grade, k: grade * (1 << 32) + k
+    blocks_of = lambda grade: F.transform(
+        F.sequence(F.lit(1).cast("bigint"), F.element_at("blocks", grade)), lambda k: number(grade, k - 1)
+    )
+    near = F.filter(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda step: F.col("grade") + step), lambda x: F.map_contains_key("blocks", x))
+    members = graded.join(blocks, one_set).withColumn(
+        "block", number(F.col("grade"), F.pmod(F.xxhash64("text_key"), F.element_at("blocks", F.col("grade"))))
+    )
+    members = members.withColumn("other", F.explode(F.flatten(F.transform(near, blocks_of))))
     members = members.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     one_task = [*one_set, "first", "second"]
     members = members.select(*one_task, "block", "text_key", "root", "links").join(sequences, "text_key").join(texts, "text_key")
@@ -256,15 +290,16 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     )
     groups = texts.groupBy("group_key").agg(F.min("least_id").alias("group_id"))
     texts = staged(texts.join(groups, "group_key").select("text_key", "group_key", "group_id"), "groups")
-    return sketches.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "text_key", "group_key", "group_id")
+    # A text may be copied into a large share of all rows.
+    return split_hot_join(sketches.select("doc_id", "text_key"), texts, ["text_key"], "inner").select("doc_id", "text_key", "group_key", "group_id")
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of near-copies, with all its columns: that with the smallest `doc_id`."""
     groups = near_copy_groups(documents)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_key").agg(
-        F.min("text_key").alias("_key"), F.first("group_id").alias("_id")
+        F.min("text_key").alias("text_key"), F.first("group_id").alias("group_id")
     )
-    keyed = documents.withColumn("_text_key", content_key(text_or_empty()))
-    chosen = (keyed["_text_key"] == kept["_key"]) & keyed["doc_id"].eqNullSafe(kept["_id"])
-    return keyed.join(kept, chosen).dropDuplicates(["_text_key"]).select(*[keyed[c] for c in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"), content_key(text_or_empty()).alias("text_key"))
+    chosen = rows.join(kept, "text_key").where(F.col("row.doc_id").eqNullSafe(F.col("group_id")))
+    return chosen.dropDuplicates(["text_key"]).select("row.*")

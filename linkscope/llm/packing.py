@@ -128,7 +128,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)", re.IGNORECASE)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -151,7 +152,7 @@ class WordTokenizer:
         return b"".join(found)
 
     def _word(self, word: str) -> bytes:
-        if self.by_part and "İ" not in word and self.PLAIN.fullmatch(word):
+        if self.by_part and "İ" not in word and self.PLAIN.fullmatch(word) and not self.added.search(word):
             return self._by_part(word)
         return np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 

@@ -9,7 +9,9 @@ Strings that end up believed are reported too, though no rule matches them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,13 +28,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What a string must look like to be taken for a kind on the word of its context alone.
 LOOKS = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)*"),
     "ip": re.compile(r"[0-9a-fA-F]{0,4}(?::[0-9a-fA-F]{0,4}){2,7}"),
     "card": re.compile(r"[0-9](?:[ ./-]?[0-9]){11,18}"),
     "phone": re.compile(r"\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}"),
 }
+#: An address from its sign on; the part before the sign is looked for backwards from there.
+ADDRESS_END = re.compile(r" ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)*")
 LIKELY = re.compile(r"[0-9@]|\((?:at)\)|\[at\]|::")
 WORD_BEFORE = re.compile(r"[^\W\d_]+")
+LINE_BREAK = re.compile("\n")
 #: Turns of belief, distinct seeds that a pattern needs, and the belief at which patterns and strings are accepted.
 TURNS, SEEDS, ACCEPTED = 3, 3, 0.8
 
@@ -54,7 +58,8 @@ def standard_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, end))
         at = text.find("@", end)
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -66,23 +71,42 @@ def standard_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def pattern_before(text: str, start: int) -> str:
-    """The lexical pattern in front of a position: the last two words, in lower case, if they are on its line."""
-    line = text[max(text.rfind("\n", 0, start) + 1, start - 60) : start]
-    return " ".join(WORD_BEFORE.findall(line.lower())[-2:])
+def patterns_before(text: str, starts: list[int]) -> list[str]:
+    """The lexical pattern in front of each position: the last two words, in lower case, if they are on its line."""
+    words = [match.span() for match in WORD_BEFORE.finditer(text)] if starts else []
+    begins, breaks = [a for a, _ in words], [match.start() for match in LINE_BREAK.finditer(text)] if starts else []
+    patterns = []
+    for start in starts:
+        at, line = bisect_left(begins, start), bisect_left(breaks, start)
+        line_start = breaks[line - 1] if line else -1
+        patterns.append(" ".join([text[a : min(b, start)] for a, b in words[max(0, at - 2) : at] if a > line_start]).lower())
+    return patterns
+
+
+def written_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of what looks like an address, if with its signs written out. Found by its sign, then backwards."""
+    free = 0
+    for match in ADDRESS_END.finditer(text):
+        start = match.start()
+        while start > free and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        if start < match.start():
+            free = match.end()
+            yield start, free
 
 
 def other_strings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """(start, kind, end) of strings that look like a kind, outside the spans that the rules found."""
     if not LIKELY.search(text):
         return
+    starts = [a for a, _, _ in spans]
+    reached = list(accumulate((b for _, _, b in spans), max))
     for kind, name in enumerate(KINDS):
-        if name == "email" and "@" not in text and "at)" not in text and "at]" not in text:
-            continue
-        for match in LOOKS[name].finditer(text):
-            start, end = match.span()
+        found = written_addresses(text) if name == "email" else (match.span() for match in LOOKS[name].finditer(text))
+        for start, end in found:
             inside = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-            if not inside and all(end <= a or b <= start for a, _, b in spans):
+            before = bisect_left(starts, end)  # spans that start before the end must all have ended before the start
+            if not inside and (not before or reached[before - 1] <= start):
                 yield start, kind, end
 
 
@@ -96,11 +120,12 @@ def scan_texts(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         spans = standard_spans(text)
         edges = [(*span, True) for span in spans] + [(*span, False) for span in other_strings(text, spans)]
+        patterns = patterns_before(text, [a for a, *_ in edges])
         base.append([{"start": a, "kind": kind, "end": b} for a, kind, b in spans])
         strings.append(
             [
-                {"start": a, "kind": kind, "end": b, "pattern": pattern_before(text, a), "string": text[a:b], "seed": seed}
-                for a, kind, b, seed in edges
+                {"start": a, "kind": kind, "end": b, "pattern": pattern, "string": text[a:b], "seed": seed}
+                for (a, kind, b, seed), pattern in zip(edges, patterns, strict=True)
             ]
         )
     return pd.DataFrame({"base": base, "strings": strings})
@@ -184,9 +209,10 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
             masked.append(text if text is None else "".join([*parts, text[at:]]))
         return pd.Series(masked, dtype=object)
 
-    found = with_spans(documents.withColumn("_text", F.col("text")))
-    text = F.when(F.size("_spans") > 0, mask("text", "_spans")).otherwise(F.col("text"))
-    masked = found.withColumn("text", text)
+    found = with_spans(documents.select(F.struct("*").alias("row"), F.col("text").alias("_text")))
+    text = F.when(F.size("_spans") > 0, mask("row.text", "_spans")).otherwise(F.col("row.text"))
+    masked = found.select("row", text.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(dict(documents.dtypes)["n_chars"]))
-    return masked.select(*documents.columns)
+        changed["n_chars"] = F.length("text").cast(dict(documents.dtypes)["n_chars"])
+    return masked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns])

@@ -28,13 +28,14 @@ SHARDS = [f"shard-{k:03d}" for k in range(256)]
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts and digests of every document's piece ids and of the text that they decode to."""
+    """Token counts and digests of every document's piece ids, of the text that they decode to, and of the pieces' ends."""
     encoded = piece_tokens.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join("ends", " "), 256).alias("span_ends_sha256"),
     )
 
 
@@ -67,9 +68,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document among 256, by its id."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
-    return shard_table.place_on_shards(documents, "doc_id", SHARDS)
+    """Every whole document with its shard among 256, by its id."""
+    return shard_table.place_on_shards(read_table(spark, data_dir, "documents"), "doc_id", SHARDS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,6 @@ SYMBOLS = 64
 LONGEST_REMEMBERED = 40
 #: Labelled documents used, at most, for each of the two labels (a hashed sample, so about that many).
 LABELLED_DOCUMENTS = 6_000
-#: Terms kept, at most.
-LEXICON_TERMS = 20_000
 PREFIXES = (4, 5)
 REMEMBERED_WORDS = 400_000
 
@@ -239,11 +237,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = LABEL
     # binomial tail, fewer than one among all terms would be so if none of them mattered.
     part = F.col("toxic") / F.col("rows")
     surprise = part * F.log(part / share) + F.when(part < 1, (1 - part) * F.log((1 - part) / max(1 - share, 1e-9))).otherwise(0.0)
-    kept = (
-        terms.where("toxic > 0").where((part > share) & (F.col("rows") * surprise > math.log(max(2, terms.count()))))
-        .orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
-    )
-    places = {row["term"]: k for k, row in enumerate(kept.select("term").collect())}
+    kept = terms.where("toxic > 0").where((part > share) & (F.col("rows") * surprise > math.log(max(2, terms.count()))))
+    # All terms of the labelled sample that pass, so their number is bounded by the sample.
+    places = {row["term"]: k for k, row in enumerate(kept.select("term").orderBy("term").collect())}
     model = ToxicTerms(restorer, dict.fromkeys(places, 0.0), 0.0)
 
     def occurring(texts: pd.Series) -> pd.Series:
@@ -263,7 +259,7 @@ def score_toxicity(documents: DataFrame, model: ToxicTerms) -> DataFrame:
     A column of that name is replaced and all others kept. A text that is null or has no words gets the lowest score.
     Equal texts get equal scores; an empty table gives an empty one.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by SYMBOLS and LEXICON_TERMS
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by SYMBOLS and the labelled sample
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:

@@ -6,12 +6,14 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, personal_data, piece_tokens
 from linkscope.llm import pivot_search, shard_table, toxicity
 from linkscope.llm.common import tokenizer_file
 
-ODD_TEXTS = [None, "", " ", "a  b ", "▁x ▁", "Ünï 漢字 \U0001f600!!", "it's DON'T 12_3", "\x1cq\x85 ²٣", "<s> </s>", "word " * 3000]
+ODD_TEXTS = [None, "", " ", "a  b ", "▁x ▁", "Ünï 漢字 \U0001f600!!", "it's DON'T 12_3", "\x1cq\x85 ²٣", "<s> </s>", "word " * 3000, "a<|endoftext|>b <|ENDOFTEXT|>"]
 COLUMNS = "doc_id bigint, text string, lang string, ids int, slot string"
 
 
@@ -50,7 +52,7 @@ def test_compiled_character_map_takes_the_longest_prefix():
 
 def test_packing_covers_every_token_once(spark):
     rows = packing.pack_documents(documents(spark, ODD_TEXTS * 5), tokenizer_file("word_bpe_49k.json"), window=64).collect()
-    tokenizer = packing.word_tokenizer(tokenizer_file("word_bpe_49k.json"))
+    fresh = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     pieces, sequences = {}, {}
     for row in rows:
         pieces.setdefault(row.doc_id, []).append(row)
@@ -58,7 +60,7 @@ def test_packing_covers_every_token_once(spark):
     for doc, text in enumerate(ODD_TEXTS * 5):
         own = sorted(pieces[doc], key=lambda x: x.start)
         ids = np.frombuffer(b"".join(bytes(x.ids) for x in own), "<u4").tolist()
-        assert ids == [*tokenizer.library.encode(text or "", add_special_tokens=False).ids, 1]
+        assert ids == [*fresh.encode(text or "", add_special_tokens=False).ids, 1]
         assert [x.start for x in own] == np.cumsum([0, *[x.length for x in own[:-1]]]).tolist()
     for own in sequences.values():
         own.sort(key=lambda x: x.offset)
@@ -135,6 +137,30 @@ def test_near_copies_among_texts_that_share_a_passage(spark, monkeypatch):
     assert found == {k: k // 2 * 2 for k in range(120)}
 
 
+@pytest.mark.parametrize("edited", [0.1, 0.15, 0.2])
+def test_texts_with_scattered_edits_are_found(spark, edited):
+    """All pairs here are alike, by brute force over the edits, and 90 of 100 must be found."""
+    rng = random.Random(11)
+    some = lambda count: [f"w{rng.randrange(10**6)}" for _ in range(count)]
+    texts = []
+    for _ in range(150):
+        original = some(200)
+        copy = list(original)
+        for place in rng.sample(range(200), int(200 * edited)):
+            copy[place] = some(1)[0]
+        assert near_copies.alike(np.array(original), np.array(copy))
+        texts += [" ".join(original), " ".join(copy)]
+    found = {row.doc_id: row.group_id for row in near_copies.near_copy_groups(documents(spark, texts)).collect()}
+    assert all(group in (doc, doc - 1) for doc, group in found.items())
+    assert sum(found[k] == k - 1 for k in range(1, 300, 2)) >= 135
+
+
+def test_texts_of_unlike_length_are_not_compared(spark):
+    lengths = spark.createDataFrame([(n, m) for n in (1, 7, 50, 999) for m in (n, -(-n * 4 // 5), 2 * n)], "n int, m int")
+    grades = lengths.select("n", "m", (near_copies.length_grade(F.col("n")) - near_copies.length_grade(F.col("m"))).alias("apart"))
+    assert all((abs(row.apart) <= 1) == (row.m <= row.n) for row in grades.collect())
+
+
 def test_connected_nodes_share_the_least(spark):
     links = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "c"), ("e", "d"), ("z", "y")], "high string, low string")
     assert {tuple(row) for row in near_copies.connected(links).collect()} == {("b", "a"), ("c", "a"), ("d", "a"), ("e", "a"), ("z", "y")}
