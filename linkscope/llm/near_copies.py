@@ -169,18 +169,19 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"doc_id {kind}, text_key string, sketches array<bigint>")
 
 
-def links_among(rows: pd.DataFrame, nth: int) -> Iterator[tuple[str, str]]:
-    """Links that connect all like texts of a set, or of two blocks of it, given the components (`root`) known before.
+def links_among(rows: pd.DataFrame, sketch: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all like texts of the set with a sketch, or of two blocks of it, given the components (`root`) known before.
 
     With two blocks only pairs across them are looked at. A pair is left out if its texts are connected already, if an
     earlier sketch is equal too (so another set has the pair), or if their words alone, in any order, differ too much.
     """
-    rows = rows.sort_values(["links", "text_key"], ascending=[False, True])
-    keys, texts, block = rows["text_key"].tolist(), rows["words"].tolist(), rows["block"].to_numpy()
+    rows = rows.sort_values(["links", "text_id"], ascending=[False, True])
+    ids, texts, block = rows["text_id"].tolist(), rows["words"].tolist(), rows["block"].to_numpy()
     root, sketches = pd.factorize(rows["root"])[0], np.stack(rows["sketches"].tolist())
+    nth = (sketches[0] == sketch).argmax()
     lengths, across = np.array(list(map(len, texts))), block.min() < block.max()
     bags = np.stack([np.bincount(np.asarray(x) % WORD_CELLS, minlength=WORD_CELLS) for x in texts]).astype(np.int32)
-    for i in range(len(keys) - 1):
+    for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) | (not across)))
         added = np.maximum(bags[others] - bags[i], 0).sum(axis=1)
         edits = np.maximum(added, added - lengths[others] + lengths[i])  # at least so many
@@ -189,7 +190,7 @@ def links_among(rows: pd.DataFrame, nth: int) -> Iterator[tuple[str, str]]:
         for j in others.tolist():
             if root[i] != root[j] and alike(texts[i], texts[j]):
                 root[root == root[j]] = root[i]
-                yield keys[i], keys[j]
+                yield ids[i], ids[j]
 
 
 def length_grade(length: Column) -> Column:
@@ -197,8 +198,11 @@ def length_grade(length: Column) -> Column:
     return F.floor(F.log(F.greatest(length, F.lit(1))) / -math.log(SIMILARITY))
 
 
-def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
-    """For each text key (`high`) that is linked with smaller ones, the least key of its component (`low`)."""
+def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text id (`high`) that is linked with smaller ones, the least id of its component (`low`).
+
+    `texts` has the `text_id`, `text_key` and `sketches` of every distinct text. A set of texts is known by its sketch.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in slices(batches):
@@ -206,42 +210,41 @@ def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
 
     def compare_all(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         links = [(max(pair), min(pair)) for pair in links_among(rows, key[0])]
-        return pd.DataFrame(links, columns=["high", "low"], dtype=object)
+        return pd.DataFrame(links, columns=["high", "low"], dtype=np.int64)
 
-    one_set = ["nth", "sketch"]
-    texts = sketches.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    sets = texts.select(F.posexplode("sketches").alias(*one_set), "text_key")
+    one_set = ["sketch"]
+    sets = texts.select(F.explode("sketches").alias("sketch"), "text_id")
     shared = lambda sets, root: sets.groupBy(one_set).agg(F.min(root).alias("least"), F.max(root).alias("most")).where("least < most").select(one_set)
-    sets = staged(sets.join(shared(sets, "text_key"), one_set), "sketch-sets")
-    sets = sets.withColumns({"root": F.col("text_key"), "links": F.lit(0).cast("bigint")})
+    sets = staged(sets.join(shared(sets, "text_id"), one_set), "sketch-sets")
+    sets = sets.withColumns({"root": F.col("text_id"), "links": F.lit(0).cast("bigint")})
     text = text_or_empty()
     sequences = staged(
         documents.select(content_key(text).alias("text_key"), text.alias("text"))
-        .join(sets.select("text_key").distinct(), "text_key", "left_semi")
-        .dropDuplicates(["text_key"])
-        .select("text_key", F.transform(words(F.col("text")), lambda word: F.hash(word)).alias("words")),
+        .join(texts.select("text_id", "text_key").join(sets.select("text_id").distinct(), "text_id", "left_semi"), "text_key")
+        .dropDuplicates(["text_id"])
+        .select("text_id", F.transform(words(F.col("text")), lambda word: F.hash(word)).alias("words")),
         "sequences",
     )
-    a = sequences.select(F.col("text_key").alias("high"), F.col("words").alias("a"))
-    b = sequences.select(F.col("text_key").alias("low"), F.col("words").alias("b"))
+    a = sequences.select(F.col("text_id").alias("high"), F.col("words").alias("a"))
+    b = sequences.select(F.col("text_id").alias("low"), F.col("words").alias("b"))
     links = roots = None
     for turn in itertools.count():
         # The text with the most links, as the original of many copies has, connects the most others.
-        pivots = sets.groupBy(one_set).agg(F.min(F.struct((-F.col("links")).alias("links"), "text_key", "root")).alias("pivot"))
-        others = sets.join(pivots, one_set).where(F.col("text_key") != F.col("pivot.text_key"))
+        pivots = sets.groupBy(one_set).agg(F.min(F.struct((-F.col("links")).alias("links"), "text_id", "root")).alias("pivot"))
+        others = sets.join(pivots, one_set).where(F.col("text_id") != F.col("pivot.text_id"))
         pairs = others.where(F.col("root") != F.col("pivot.root")).select(
-            F.greatest("text_key", "pivot.text_key").alias("high"), F.least("text_key", "pivot.text_key").alias("low")
+            F.greatest("text_id", "pivot.text_id").alias("high"), F.least("text_id", "pivot.text_id").alias("low")
         )
         pairs = pairs.distinct().join(a, "high").join(b, "low").select("high", "low", "a", "b")
-        compared = staged(pairs.mapInPandas(compare, "high string, low string, alike boolean"), "compared")
+        compared = staged(pairs.mapInPandas(compare, "high bigint, low bigint, alike boolean"), "compared")
         found = compared.where("alike").select("high", "low")
         links = found if links is None else links.unionByName(found)
         roots = connected(found if roots is None else roots.unionByName(found))
         # A pivot is settled with all of its set. The others stay, linked or not, unless all of them are connected.
-        ends = links.select(F.explode(F.array("high", "low")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
-        known = sequences.select("text_key").join(roots.select(F.col("high").alias("text_key"), F.col("low").alias("root")), "text_key", "left")
-        known = known.join(ends, "text_key", "left").select("text_key", F.coalesce("root", "text_key").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
-        sets = staged(others.select(*one_set, "text_key").join(known, "text_key"), "sketch-sets")
+        ends = links.select(F.explode(F.array("high", "low")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
+        known = sequences.select("text_id").join(roots.select(F.col("high").alias("text_id"), F.col("low").alias("root")), "text_id", "left")
+        known = known.join(ends, "text_id", "left").select("text_id", F.coalesce("root", "text_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
+        sets = staged(others.select(*one_set, "text_id").join(known, "text_id"), "sketch-sets")
         sets = staged(sets.join(shared(sets, "root"), one_set), "sketch-sets")
         if sets.isEmpty():
             return roots
@@ -250,7 +253,7 @@ def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
             break
     # No pivot connects many of the rest, so all pairs of about the same length are looked at, block by block.
     sizes = sets.groupBy(one_set).agg((F.count(F.lit(1)) > BLOCK_TEXTS).alias("large"))
-    graded = sets.join(sizes, one_set).join(sequences.select("text_key", F.size("words").alias("length")), "text_key")
+    graded = sets.join(sizes, one_set).join(sequences.select("text_id", F.size("words").alias("length")), "text_id")
     graded = graded.withColumn("grade", F.when(F.col("large"), length_grade(F.col("length"))).otherwise(0).cast("bigint"))
     blocks = graded.groupBy(*one_set, "grade").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
     blocks = blocks.groupBy(one_set).agg(F.map_from_entries(F.collect_list(F.struct("grade", "blocks"))).alias("blocks"))
@@ -260,14 +263,14 @@ def linked_texts(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     )
     near = F.filter(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda step: F.col("grade") + step), lambda x: F.map_contains_key("blocks", x))
     members = graded.join(blocks, one_set).withColumn(
-        "block", number(F.col("grade"), F.pmod(F.xxhash64("text_key"), F.element_at("blocks", F.col("grade"))))
+        "block", number(F.col("grade"), F.pmod(F.xxhash64("text_id"), F.element_at("blocks", F.col("grade"))))
     )
     members = members.withColumn("other", F.explode(F.flatten(F.transform(near, blocks_of))))
     members = members.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     one_task = [*one_set, "first", "second"]
-    members = members.select(*one_task, "block", "text_key", "root", "links").join(sequences, "text_key").join(texts, "text_key")
+    members = members.select(*one_task, "block", "text_id", "root", "links").join(sequences, "text_id").join(texts.select("text_id", "sketches"), "text_id")
     # Dealt out anew, or the blocks of a set would stay in the task that counted them.
-    found = members.repartition(*one_task).groupBy(one_task).applyInPandas(compare_all, "high string, low string")
+    found = members.repartition(*one_task).groupBy(one_task).applyInPandas(compare_all, "high bigint, low bigint")
     found = staged(found, "compared")
     return connected(roots.unionByName(found))
 
@@ -276,18 +279,16 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     """The group of near-copies of every document.
 
     `documents` needs `doc_id` and `text`; other columns are ignored. Returns `doc_id`, `text_key` (equal for texts with
-    the same words), `group_key` and `group_id`, the smallest `doc_id` of the group (null if none has an id). A text like
+    the same words), `group_key` (a number for the group) and `group_id`, the smallest `doc_id` of the group (null if none has an id). A text like
     no other is a group of its own. A null text counts as an empty one; texts without words are copies only of equal
     texts; repeated rows share a group; an empty table gives an empty one.
     """
     sketches = staged(sketched(documents), "sketches")
-    root = linked_texts(documents, sketches).select(F.col("high").alias("text_key"), F.col("low").alias("root"))
-    texts = (
-        sketches.groupBy("text_key").agg(F.min("doc_id").alias("least_id"))
-        .join(root, "text_key", "left")
-        .withColumn("group_key", F.coalesce("root", "text_key"))
-        .drop("root")
-    )
+    texts = sketches.groupBy("text_key").agg(F.first("sketches").alias("sketches"), F.min("doc_id").alias("least_id"))
+    # Sets of texts are many times as large as this table, so they hold short numbers for the keys.
+    texts = staged(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    root = linked_texts(documents, texts).select(F.col("high").alias("text_id"), F.col("low").alias("root"))
+    texts = texts.drop("sketches").join(root, "text_id", "left").withColumn("group_key", F.coalesce("root", "text_id"))
     groups = texts.groupBy("group_key").agg(F.min("least_id").alias("group_id"))
     texts = staged(texts.join(groups, "group_key").select("text_key", "group_key", "group_id"), "groups")
     # A text may be copied into a large share of all rows.
