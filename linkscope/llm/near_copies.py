@@ -169,28 +169,28 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"doc_id {kind}, text_key string, sketches array<bigint>")
 
 
-def links_among(rows: pd.DataFrame, sketch: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all like texts of the set with a sketch, or of two blocks of it, given the components (`root`) known before.
+def bags_of_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each text its `length` and how many of its words fall into each of WORD_CELLS cells, up to 255."""
+    for rows in slices(batches):
+        counts = [np.bincount(np.asarray(x) % WORD_CELLS, minlength=WORD_CELLS) for x in rows["words"]]
+        bags = [np.minimum(count, 255).astype(np.uint8).tobytes() for count in counts]
+        yield pd.DataFrame({"text_id": rows["text_id"], "length": rows["words"].map(len), "bag": bags})
 
-    With two blocks only pairs across them are looked at. A pair is left out if its texts are connected already, if an
-    earlier sketch is equal too (so another set has the pair), or if their words alone, in any order, differ too much.
+
+def likely_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of texts in a set, or across two blocks of it, that may be alike and are not connected (`root`) yet.
+
+    Left out are pairs whose words alone, in any order, differ too much.
     """
-    rows = rows.sort_values(["links", "text_id"], ascending=[False, True])
-    ids, texts, block = rows["text_id"].tolist(), rows["words"].tolist(), rows["block"].to_numpy()
-    root, sketches = pd.factorize(rows["root"])[0], np.stack(rows["sketches"].tolist())
-    nth = (sketches[0] == sketch).argmax()
-    lengths, across = np.array(list(map(len, texts))), block.min() < block.max()
-    bags = np.stack([np.bincount(np.asarray(x) % WORD_CELLS, minlength=WORD_CELLS) for x in texts]).astype(np.int32)
+    ids, root, block, lengths = (rows[c].to_numpy() for c in ("text_id", "root", "block", "length"))
+    bags = np.frombuffer(b"".join(rows["bag"]), np.uint8).reshape(len(rows), WORD_CELLS).astype(np.int16)
+    across = block.min() < block.max()
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) | (not across)))
         added = np.maximum(bags[others] - bags[i], 0).sum(axis=1)
         edits = np.maximum(added, added - lengths[others] + lengths[i])  # at least so many
         others = others[edits <= (1 - SIMILARITY) * np.maximum(lengths[others], lengths[i]) + 1e-9]
-        others = others[(sketches[others] == sketches[i]).argmax(axis=1) == nth]
-        for j in others.tolist():
-            if root[i] != root[j] and alike(texts[i], texts[j]):
-                root[root == root[j]] = root[i]
-                yield ids[i], ids[j]
+        yield np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])
 
 
 def length_grade(length: Column) -> Column:
@@ -208,9 +208,14 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
         for rows in slices(batches):
             yield rows[["high", "low"]].assign(alike=[alike(a, b) for a, b in zip(rows["a"], rows["b"], strict=True)])
 
-    def compare_all(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        links = [(max(pair), min(pair)) for pair in links_among(rows, key[0])]
-        return pd.DataFrame(links, columns=["high", "low"], dtype=np.int64)
+    def pair_up(rows: pd.DataFrame) -> pd.DataFrame:
+        none = np.zeros(0, np.int64)
+        high, low = zip((none, none), *likely_pairs(rows), strict=True)
+        return pd.DataFrame({"high": np.concatenate(high), "low": np.concatenate(low)})
+
+    def compared_pairs(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(a, "high").join(b, "low").select("high", "low", "a", "b")
+        return staged(both.mapInPandas(compare, "high bigint, low bigint, alike boolean"), "compared")
 
     one_set = ["sketch"]
     sets = texts.select(F.explode("sketches").alias("sketch"), "text_id")
@@ -235,8 +240,7 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = others.where(F.col("root") != F.col("pivot.root")).select(
             F.greatest("text_id", "pivot.text_id").alias("high"), F.least("text_id", "pivot.text_id").alias("low")
         )
-        pairs = pairs.distinct().join(a, "high").join(b, "low").select("high", "low", "a", "b")
-        compared = staged(pairs.mapInPandas(compare, "high bigint, low bigint, alike boolean"), "compared")
+        compared = compared_pairs(pairs)
         found = compared.where("alike").select("high", "low")
         links = found if links is None else links.unionByName(found)
         roots = connected(found if roots is None else roots.unionByName(found))
@@ -253,7 +257,10 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
             break
     # No pivot connects many of the rest, so all pairs of about the same length are looked at, block by block.
     sizes = sets.groupBy(one_set).agg((F.count(F.lit(1)) > BLOCK_TEXTS).alias("large"))
-    graded = sets.join(sizes, one_set).join(sequences.select("text_id", F.size("words").alias("length")), "text_id")
+    # A text is in many sets, so only its counts of words go there; the texts follow for the few pairs that pass.
+    left = sequences.join(sets.select("text_id").distinct(), "text_id", "left_semi")
+    bags = staged(left.mapInPandas(bags_of_words, "text_id bigint, length int, bag binary"), "bags-of-words")
+    graded = sets.join(sizes, one_set).join(bags.select("text_id", "length"), "text_id")
     graded = graded.withColumn("grade", F.when(F.col("large"), length_grade(F.col("length"))).otherwise(0).cast("bigint"))
     blocks = graded.groupBy(*one_set, "grade").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
     blocks = blocks.groupBy(one_set).agg(F.map_from_entries(F.collect_list(F.struct("grade", "blocks"))).alias("blocks"))
@@ -268,11 +275,10 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.withColumn("other", F.explode(F.flatten(F.transform(near, blocks_of))))
     members = members.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     one_task = [*one_set, "first", "second"]
-    members = members.select(*one_task, "block", "text_id", "root", "links").join(sequences, "text_id").join(texts.select("text_id", "sketches"), "text_id")
+    members = members.select(*one_task, "block", "text_id", "root").join(bags, "text_id")
     # Dealt out anew, or the blocks of a set would stay in the task that counted them.
-    found = members.repartition(*one_task).groupBy(one_task).applyInPandas(compare_all, "high bigint, low bigint")
-    found = staged(found, "compared")
-    return connected(roots.unionByName(found))
+    pairs = members.repartition(*one_task).groupBy(one_task).applyInPandas(pair_up, "high bigint, low bigint")
+    return connected(roots.unionByName(compared_pairs(pairs).where("alike").select("high", "low")))
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
