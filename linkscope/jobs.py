@@ -493,7 +493,7 @@ def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_bad_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuples with the wrong field count, written apart as a quarantine table and read back."""
     bad = dumps.bad_tuples(_dump_lines(spark, data_dir))
-    return _store(spark, "dump_quarantine").overwrite("bad_tuples", bad)
+    return _store(spark, "dump_quarantine").overwrite("bad_tuples", bad).drop("field_values")
 
 
 def _dumped(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linkscope.operators import changes, curate, oracle_sql, outdated, ranking
 from linkscope.operators.checks import LINK_KEY, key_violations, require_unique_link_key
-from linkscope.session import scratch_dir
 from linkscope.sources import dumps
 from linkscope.sources.raw import WikiTables
 from linkscope.sources.store import TableStore, new_generation
@@ -98,25 +97,14 @@ def publish_with_raw(tables: WikiTables, store: TableStore, max_rank: int = rank
     return _published(store, generation, paths | write_refreshed(stored, store, generation, max_rank))
 
 
-def staged_statements(dump_lines: DataFrame) -> DataFrame:
-    """The dump's statements computed once and written to the shared checkpoint folder.
-
-    Every later step (catalog, each table's tuples) reads them from there instead of re-running the line windows.
-    """
-    spark = dump_lines.sparkSession
-    path = scratch_dir(spark, "dump-statements")
-    dumps.statements(dump_lines).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_dumped(dump_lines: DataFrame, store: TableStore, generation: str) -> tuple[dict[str, str], dict[str, list]]:
     """Write every dumped table into a generation without publishing it; returns the paths and column layouts."""
-    stmts = staged_statements(dump_lines)
-    catalog = dumps.column_catalog(dump_lines, stmts)
+    states = dumps.line_states(dump_lines)
+    catalog = dumps.column_catalog(dump_lines, states)
     collected = dumps.catalog_rows(catalog)
     layouts = {name: dumps.table_schema(collected, name) for name in dumps.dumped_tables(collected)}
     paths = {
-        name: store.write(name, dumps.typed_table(dump_lines, name, catalog, stmts, layout), generation)
+        name: store.write(name, dumps.typed_table(dump_lines, name, catalog, states, layout), generation)
         for name, layout in layouts.items()
     }
     return paths, layouts
@@ -160,8 +148,7 @@ def ingest_dumps(dump_lines: DataFrame, store: TableStore) -> DataFrame:
 
 def load_dumped_table(dump_lines: DataFrame, store: TableStore, table_name: str) -> DataFrame:
     """Load one dumped table as a raw table in the store and return it read back."""
-    stmts = staged_statements(dump_lines)
-    return store.overwrite(table_name, dumps.typed_table(dump_lines, table_name, statements_df=stmts))
+    return store.overwrite(table_name, dumps.typed_table(dump_lines, table_name))
 
 
 def build_link_table(tables: WikiTables, store: TableStore, stop_on_violation: bool = False) -> DataFrame:

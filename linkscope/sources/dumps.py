@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkscope.operators.sequence import exclusive_running
+from linkscope.session import scratch_dir
 
 LATIN1 = "ISO-8859-1"
 KEPT_KINDS = ("DROP", "CREATE", "INSERT")
@@ -57,72 +58,109 @@ def _bytes(c: Column) -> Column:
     return F.encode(c, LATIN1)
 
 
-def statements(dump_lines: DataFrame, all_kinds: bool = False) -> DataFrame:
-    """Statements of every file: (file_name, start_line, statement_no, kind, table_name, text).
+def line_states(dump_lines: DataFrame) -> DataFrame:
+    """Where every line stands in its file's statements, without the line's text.
 
-    `text` is ISO-8859-1 text; `statement_no` counts the file's DROP, CREATE and INSERT statements from 1, and
-    only those are returned unless `all_kinds`.
+    One row per line of a finished statement: (file_name, line_no, start_line, ends, statement_no, kind, table_name,
+    piece_line, piece_lines). A piece is what a task can parse alone: a whole statement, or, in an INSERT over many
+    lines, the lines from one that begins a tuple to the next such line. `statement_no` counts the file's DROP, CREATE
+    and INSERT statements from 1 and is NULL for others.
+
+    Each line is reduced to a few numbers that add up in any grouping (last end, last candidate, quotes so far), so
+    windows and shuffles carry these numbers only. They are written to the shared scratch folder, so the text is read
+    once for them, and Spark knows their size: small ones are sent to the text, for others the text moves once.
     """
-    lines = dump_lines.select("file_name", "line_no", _latin1(F.col("line")).alias("text"))
-    blank = F.trim(F.col("text"), F.lit(" \t\r\n\x0b\x0c")) == ""
-    candidate = ~blank & ~F.col("text").startswith("--")
+    text = F.col("text")
     first_word = F.upper(F.regexp_extract("text", r"^\s*+([A-Za-z]++)", 1))
-    flagged = lines.select(
-        "*",
-        candidate.alias("is_candidate"),
-        F.col("text").endswith(";").alias("is_end"),
-        first_word.isin(*KEPT_KINDS).alias("kept_word"),
+    is_end = text.endswith(";")
+    # A line that ends a statement has no later line whose quotes it could open.
+    quotes = F.when(is_end, 0).otherwise(F.length(F.regexp_replace("text", r"(?s)\\.?+|[^'\\]++", "")))
+    lines = dump_lines.select("file_name", "line_no", _latin1(F.col("line")).alias("text"))
+    flags = lines.select(
+        "file_name", "line_no",
+        ((F.trim(text, F.lit(" \t\r\n\x0b\x0c")) != "") & ~text.startswith("--")).alias("is_candidate"),
+        is_end.alias("ends"),
+        first_word.alias("kind"),
+        F.when(first_word.isin(*KEPT_KINDS), F.regexp_extract("text", TABLE_NAME_PATTERN, 1)).alias("table_name"),
+        text.rlike(r"^\s*+(?:,\s*+)?\(").alias("opens_tuple"),
+        quotes.alias("quotes"),
     )
+    flagged = _staged(flags, "dump-line-flags")
+    line = F.col("line_no")
     running = exclusive_running(
-        flagged,
-        ["file_name"],
-        "line_no",
+        flagged, ["file_name"], "line_no",
         {
-            "prev_end": (F.when(F.col("is_end"), F.col("line_no")), "max"),
-            "prev_candidate": (F.when(F.col("is_candidate"), F.col("line_no")), "max"),
+            "prev_end": (F.when(F.col("ends"), line), "max"),
+            "prev_candidate": (F.when(F.col("is_candidate"), line), "max"),
+            "quotes_before": (F.col("quotes"), "sum"),
         },
     )
-    prev_end = F.coalesce(F.col("prev_end"), F.lit(0))
-    is_open = F.coalesce(F.col("prev_candidate"), F.lit(0)) > prev_end
-    starts = F.col("is_candidate") & ~is_open
-    marked = running.select(
-        "file_name", "line_no", "text", "is_end", "kept_word",
-        prev_end.alias("stmt_key"), starts.alias("starts"), (is_open | starts).alias("inside"),
-    ).where(F.col("inside"))
-
-    single = marked.where(F.col("starts") & F.col("is_end")).select(
-        "file_name", F.col("line_no").alias("start_line"), "text", "kept_word"
+    is_open = F.coalesce("prev_candidate", F.lit(-1)) > F.coalesce("prev_end", F.lit(-1))
+    odd = F.col("quotes_before") % 2
+    marked = running.withColumn("starts", F.col("is_candidate") & ~is_open).where(is_open | F.col("starts"))
+    start = F.struct(line.alias("line"), odd.alias("odd"), "kind", "table_name")
+    kept = F.col("starts") & F.col("kind").isin(*KEPT_KINDS)
+    placed = exclusive_running(
+        marked, ["file_name"], "line_no",
+        {
+            "open_start": (F.when(F.col("starts"), start), "max"),
+            "kept_before": (kept.cast("int"), "sum"),
+            # Quotes count from the statement's start, which is not known yet: keep the last tuple for either case.
+            "tuple_if_even": (F.when(F.col("opens_tuple") & (odd == 0), line), "max"),
+            "tuple_if_odd": (F.when(F.col("opens_tuple") & (odd == 1), line), "max"),
+        },
+    ).withColumn("start", F.when(F.col("starts"), start).otherwise(F.col("open_start")))
+    tuple_before = F.when(F.col("start.odd") == 0, F.col("tuple_if_even")).otherwise(F.col("tuple_if_odd"))
+    opens_piece = F.col("opens_tuple") & (odd == F.col("start.odd"))
+    piece_line = F.when(F.col("start.kind") != "INSERT", F.col("start.line")).otherwise(
+        F.greatest("start.line", F.when(opens_piece, line).otherwise(tuple_before))
     )
-    multi = (
-        marked.where(~(F.col("starts") & F.col("is_end")))
-        .groupBy("file_name", "stmt_key")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-            F.max(F.col("is_end").cast("int")).alias("has_end"),
-            F.min("line_no").alias("start_line"),
-            F.min_by("kept_word", "line_no").alias("kept_word"),
-        )
-        .where(F.col("has_end") == 1)
-        .select(
-            "file_name", "start_line", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
-            "kept_word",
-        )
+    last_ends = flagged.where("ends").groupBy("file_name").agg(F.max("line_no").alias("last_end"))
+    is_kept = F.col("start.kind").isin(*KEPT_KINDS)
+    states = placed.join(last_ends, "file_name").where(F.col("start.line") <= F.col("last_end")).select(
+        "file_name", "line_no", F.col("start.line").alias("start_line"), "ends",
+        F.when(is_kept, F.col("kept_before") + kept.cast("int")).cast("int").alias("statement_no"),
+        F.col("start.kind").alias("kind"),
+        F.nullif(F.decode(_bytes(F.col("start.table_name")), "UTF-8"), F.lit("")).alias("table_name"),
+        piece_line.alias("piece_line"),
     )
-    stmts = single.unionByName(multi)
-    numbered = exclusive_running(
-        stmts, ["file_name"], "start_line", {"kept_before": (F.col("kept_word").cast("int"), "sum")}
+    piece_lines = F.count(F.lit(1)).over(Window.partitionBy("file_name", "piece_line"))
+    return _staged(states.withColumn("piece_lines", piece_lines), "dump-line-states")
+
+
+def _staged(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to the shared scratch folder and read back, so that its size is known to later plans."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _pieces(dump_lines: DataFrame, states: DataFrame, key: str, lines_in_key: Column) -> DataFrame:
+    """Text of the lines in `states`, joined with newlines per `key`. Only keys of several lines are grouped."""
+    labels = ["file_name", key, "statement_no", "kind", "table_name"]
+    with_text = dump_lines.select("file_name", "line_no", _latin1(F.col("line")).alias("text")).join(
+        states.withColumn("is_single", lines_in_key), ["file_name", "line_no"]
     )
-    kind = F.upper(F.regexp_extract("text", r"^\s*+([A-Za-z]++)", 1))
-    table = F.decode(_bytes(F.regexp_extract("text", TABLE_NAME_PATTERN, 1)), "UTF-8")
-    out = numbered.select(
-        "file_name",
-        "start_line",
-        F.when(F.col("kept_word"), (F.col("kept_before") + 1).cast("int")).alias("statement_no"),
-        kind.alias("kind"),
-        F.when(F.col("kept_word"), F.nullif(table, F.lit(""))).alias("table_name"),
-        "text",
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    several = with_text.where(~F.col("is_single")).groupBy(*labels).agg(parts.alias("parts")).select(
+        *labels, F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text")
     )
-    return out if all_kinds else out.where(F.col("kind").isin(*KEPT_KINDS))
+    return with_text.where("is_single").select(*labels, "text").unionByName(several)
+
+
+def statements(dump_lines: DataFrame, states: DataFrame | None = None, kinds: tuple[str, ...] = KEPT_KINDS) -> DataFrame:
+    """Whole statements of the given kinds: (file_name, start_line, statement_no, kind, table_name, text).
+
+    `text` is ISO-8859-1 text. A statement is one row here, however long; `tuples` reads INSERTs piece by piece.
+    """
+    states = states if states is not None else line_states(dump_lines)
+    whole = _pieces(
+        dump_lines, states.where(F.col("kind").isin(*kinds)), "start_line",
+        F.col("ends") & (F.col("start_line") == F.col("line_no")),
+    )
+    # The name may stand on a later line than the statement's first word.
+    name = F.nullif(F.decode(_bytes(F.regexp_extract("text", TABLE_NAME_PATTERN, 1)), "UTF-8"), F.lit(""))
+    return whole.withColumn("table_name", F.coalesce("table_name", name))
 
 
 def statement_table(dump_lines: DataFrame) -> DataFrame:
@@ -153,13 +191,12 @@ def spark_type_of(source_type: Column) -> Column:
     )
 
 
-def column_catalog(dump_lines: DataFrame, statements_df: DataFrame | None = None) -> DataFrame:
+def column_catalog(dump_lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """One row per column line of every CREATE TABLE: (file_name, table_name, ordinal, column_name, source_type,
     nullable, spark_type). Key lines are skipped; ordinal counts from 1.
 
-    `statements_df` may pass statements already computed by `statements`."""
-    stmts = statements_df if statements_df is not None else statements(dump_lines)
-    creates = stmts.where(F.col("kind") == "CREATE")
+    `states` may pass the result of `line_states`."""
+    creates = statements(dump_lines, states, ("CREATE",))
     column_lines = F.filter(F.split("text", "\n"), lambda s: s.rlike(COLUMN_LINE_PATTERN))
     cols = creates.select("file_name", "table_name", F.posexplode(column_lines).alias("pos", "line"))
     rest = F.regexp_extract("line", COLUMN_REST_PATTERN, 1)
@@ -191,60 +228,69 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith("'"), quoted).when(F.upper(bare) == "NULL", F.lit(None)).otherwise(bare)
 
 
-def tuples(
-    dump_lines: DataFrame, with_row_numbers: bool = True, statements_df: DataFrame | None = None
-) -> DataFrame:
+def tuples(dump_lines: DataFrame, states: DataFrame | None = None, with_row_numbers: bool = True) -> DataFrame:
     """Every tuple of every INSERT: (file_name, table_name, [row_no,] fields) with fields as ISO-8859-1 text.
 
-    `row_no` is the tuple's position among all tuples of its file, from 1.
+    An INSERT over many lines is read tuple by tuple, not as one row. `row_no` is the tuple's position among all
+    tuples of its file, from 1. Text that belongs to no tuple stops the job.
     """
-    stmts = statements_df if statements_df is not None else statements(dump_lines)
-    inserts = stmts.where(F.col("kind") == "INSERT")
-    values = F.regexp_extract("text", VALUES_PATTERN, 1)
-    with_tuples = inserts.select(
-        "file_name", "table_name", "start_line", values.alias("values"),
+    states = states if states is not None else line_states(dump_lines)
+    # Only an INSERT's first piece keeps the number; the others start with a tuple.
+    inserts = states.where(F.col("kind") == "INSERT").withColumn(
+        "statement_no", F.when(F.col("piece_line") == F.col("start_line"), F.col("statement_no"))
+    )
+    pieces = _pieces(dump_lines, inserts, "piece_line", F.col("piece_lines") == 1)
+    is_first = F.col("statement_no").isNotNull()
+    values = F.when(is_first, F.regexp_extract("text", VALUES_PATTERN, 1)).otherwise(F.col("text"))
+    has_header = ~is_first | F.col("text").rlike(VALUES_PATTERN)
+    with_tuples = pieces.select(
+        "file_name", "table_name", "piece_line", has_header.alias("has_header"), values.alias("values"),
         F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1).alias("tuples"),
     )
     # Tuples joined by single commas leave nothing over; only other layouts need a look at what lies between them.
     covered = F.aggregate("tuples", F.lit(0), lambda total, t: total + F.length(t) + 3)
     between = F.regexp_replace("values", TUPLE_PATTERN, "")
-    whole = (F.length("values") == covered) | between.rlike(r"^[\s,]*+;?\s*+$")
-    unread = F.raise_error(F.concat(F.lit("text between the tuples of "), "table_name", F.lit(" in "), "file_name"))
-    with_tuples = with_tuples.where(F.when(whole, F.lit(True)).otherwise(unread.cast("boolean"))).drop("values")
-    if with_row_numbers:
-        with_tuples = exclusive_running(
-            with_tuples, ["file_name"], "start_line", {"tuples_before": (F.size("tuples"), "sum")}
-        )
-    else:
-        with_tuples = with_tuples.withColumn("tuples_before", F.lit(0))
-    exploded = with_tuples.select(
-        "file_name", "table_name", "tuples_before", F.posexplode("tuples").alias("pos", "tuple")
+    whole = F.col("has_header") & ((F.length("values") == covered) | between.rlike(r"^[\s,]*+;?\s*+$"))
+    unread = F.raise_error(
+        F.concat(F.lit("text between the tuples of "), F.coalesce("table_name", F.lit("?")), F.lit(" in "), "file_name")
+    )
+    checked = with_tuples.select(
+        "file_name", "table_name", "piece_line", F.when(whole, F.col("tuples")).otherwise(unread).alias("tuples")
     )
-    fields = F.transform(F.regexp_extract_all("tuple", F.lit(FIELD_PATTERN), 1), _unquote)
     cols = ["file_name", "table_name"]
     if with_row_numbers:
-        cols.append((F.col("tuples_before") + F.col("pos") + 1).cast("long").alias("row_no"))
-    return exploded.select(*cols, fields.alias("fields"))
+        counts = checked.select("file_name", "piece_line", F.size("tuples").alias("n_tuples"))
+        before = exclusive_running(counts, ["file_name"], "piece_line", {"tuples_before": (F.col("n_tuples"), "sum")})
+        checked = checked.join(_staged(before.drop("n_tuples"), "dump-tuple-counts"), ["file_name", "piece_line"])
+        cols.append("tuples_before")
+    # The outer form keeps Spark from testing the list for emptiness first, which would parse the text twice.
+    exploded = checked.select(*cols, F.posexplode_outer("tuples").alias("pos", "tuple")).where(F.col("tuple").isNotNull())
+    fields = F.transform(F.regexp_extract_all("tuple", F.lit(FIELD_PATTERN), 1), _unquote)
+    row_no = [(F.col("tuples_before") + F.col("pos") + 1).cast("long").alias("row_no")] if with_row_numbers else []
+    return exploded.select("file_name", "table_name", *row_no, fields.alias("fields"))
 
 
-def rows_table(dump_lines: DataFrame) -> DataFrame:
+def rows_table(dump_lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """Tuples with their fields as exact bytes: (file_name, table_name, row_no, fields array<binary>)."""
-    t = tuples(dump_lines)
+    t = tuples(dump_lines, states)
     return t.select("file_name", "table_name", "row_no", F.transform("fields", _bytes).alias("fields"))
 
 
-def declared_counts(dump_lines: DataFrame) -> DataFrame:
-    return column_catalog(dump_lines).groupBy("file_name", "table_name").agg(
+def bad_tuples(dump_lines: DataFrame) -> DataFrame:
+    """Tuples whose field count differs from the columns their table declares in the same file.
+
+    Returns (file_name, table_name, row_no, fields, expected, field_values): both counts, and the values as exact
+    bytes so that a tuple can be mended and loaded later.
+    """
+    states = line_states(dump_lines)
+    declared = column_catalog(dump_lines, states).groupBy("file_name", "table_name").agg(
         F.count(F.lit(1)).cast("int").alias("expected")
     )
-
-
-def bad_tuples(dump_lines: DataFrame) -> DataFrame:
-    """Tuples whose field count differs from the columns their table declares in the same file."""
-    t = tuples(dump_lines).select("file_name", "table_name", "row_no", F.size("fields").cast("int").alias("fields"))
-    return t.join(declared_counts(dump_lines), ["file_name", "table_name"]).where(
-        F.col("fields") != F.col("expected")
-    ).select("file_name", "table_name", "row_no", "fields", "expected")
+    found = rows_table(dump_lines, states).withColumnRenamed("fields", "field_values")
+    return found.join(declared, ["file_name", "table_name"]).where(F.size("field_values") != F.col("expected")).select(
+        "file_name", "table_name", "row_no", F.size("field_values").cast("int").alias("fields"), "expected",
+        "field_values",
+    )
 
 
 class DumpSchemaError(ValueError):
@@ -287,19 +333,19 @@ def typed_table(
     dump_lines: DataFrame,
     table_name: str,
     catalog: DataFrame | None = None,
-    statements_df: DataFrame | None = None,
+    states: DataFrame | None = None,
     layout: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """All tuples of `table_name`, over all files that declare it, as typed rows in declared column order.
 
     A tuple with the wrong number of fields fails the job when the rows are computed.
     """
-    stmts = statements_df if statements_df is not None else statements(dump_lines)
-    catalog = catalog if catalog is not None else column_catalog(dump_lines, stmts)
+    states = states if states is not None else line_states(dump_lines)
+    catalog = catalog if catalog is not None else column_catalog(dump_lines, states)
     layout = layout or table_schema(catalog, table_name)
     declaring = catalog.where(F.col("table_name") == table_name).select("file_name").distinct()
-    inserts = stmts.where(F.col("table_name") == table_name).join(declaring, "file_name", "left_semi")
-    t = tuples(dump_lines, with_row_numbers=False, statements_df=inserts)
+    inserts = states.where(F.col("table_name") == table_name).join(declaring, "file_name", "left_semi")
+    t = tuples(dump_lines, inserts, with_row_numbers=False)
     n = len(layout)
     check = F.when(F.size("fields") == n, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit(f"tuple of {table_name} with "), F.size("fields").cast("string"),

@@ -92,7 +92,7 @@ def test_wrong_field_count_fails_and_is_reported(spark):
     bad = _dump("t", [(1, b"ok")], 5).replace(b"(1,'ok')", b"(1,'ok'),(2)")
     d = lines_frame(spark, {"bad.sql": bad})
     found = dumps.bad_tuples(d).collect()
-    assert [(r.row_no, r.fields, r.expected) for r in found] == [(2, 1, 2)]
+    assert [(r.row_no, r.fields, r.expected, [bytes(v) for v in r.field_values]) for r in found] == [(2, 1, 2, [b"2"])]
     with pytest.raises(Exception, match="fields"):
         dumps.typed_table(d, "t").collect()
 
@@ -106,6 +106,70 @@ def test_blanks_between_fields_and_unread_text(spark):
         dumps.typed_table(lines_frame(spark, {"t.sql": broken}), "t").collect()
 
 
+# Made-up INSERTs for the test: one tuple to a line, values that look like SQL, a raw newline inside a value, a tuple
+# over two lines, an escaped quote at a line's end, and a last statement that never ends.
+LONG_INSERT = rb"""-- don't count this quote
+CREATE TABLE `m` (
+  `id` int(10) NOT NULL,
+  `v` blob
+);
+INSERT INTO `m`
+VALUES
+(1,'a'),
+(2,'first
+(3,''not a tuple'')
+last'),
+(4,
+'two lines')
+,(5,'it\'s'),
+(6,'ends in \\'),
+(7,NULL);
+insert into `m` VALUES (8,'x;
+(9,''y'')');
+INSERT INTO `m` VALUES (10,'z');
+INSERT INTO `m` VALUES (11,'cut off'),
+(12,'here')"""
+
+
+def test_insert_over_many_lines_is_read_tuple_by_tuple(spark):
+    text = LONG_INSERT.replace(b"x;\n", b"x\n")
+    d = lines_frame(spark, {"m.sql": text})
+    expected = [(1, b"a"), (2, b"first\n(3,'not a tuple')\nlast"), (4, b"two lines"), (5, b"it's"), (6, b"ends in \\"),
+                (7, None), (8, b"x\n(9,'y')"), (10, b"z")]
+    got = dumps.typed_table(d, "m").orderBy("id").collect()
+    assert [(r.id, r.v if r.v is None else bytes(r.v)) for r in got] == expected
+    numbered = dumps.rows_table(d).orderBy("row_no").collect()
+    assert [(r.row_no, int(r.fields[0])) for r in numbered] == list(enumerate([1, 2, 4, 5, 6, 7, 8, 10], start=1))
+    found = dumps.statement_table(d).orderBy("statement_no").collect()
+    assert [r.kind for r in found] == ["CREATE", "INSERT", "INSERT", "INSERT"]
+    assert {r.table_name for r in found} == {"m"}
+    assert b"-- don't count this quote\n" + b"\n".join(bytes(r.statement) for r in found) == text.rsplit(b"\n", 2)[0]
+
+
+def test_long_insert_never_becomes_one_row(spark):
+    # A made-up dump with one tuple to a line.
+    body = b",\n".join(b"(%d,'v')" % i for i in range(5000))
+    d = lines_frame(spark, {"m.sql": b"CREATE TABLE `m` (\n  `id` int(10),\n  `v` blob\n);\nINSERT INTO `m` VALUES\n" + body + b";"})
+    states = dumps.line_states(d).where("kind = 'INSERT'")
+    assert states.agg(F.max("piece_lines")).first()[0] == 1
+    assert dumps.typed_table(d, "m", states=dumps.line_states(d)).distinct().count() == 5000
+
+
+def test_line_text_stays_in_place(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/dump_text.parquet")
+    plan = dumps.tuples(lines, with_row_numbers=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    physical = dumps.tuples(lines, with_row_numbers=False)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical and "SortMergeJoin" not in physical
+
+
+def test_insert_without_readable_values_stops(spark):
+    # A made-up INSERT with a column list, which could name the columns in another order than the table.
+    d = lines_frame(spark, {"m.sql": b"CREATE TABLE `m` (\n  `a` blob,\n  `b` blob\n);\nINSERT INTO `m` (`b`,`a`) VALUES ('1','2');"})
+    with pytest.raises(Exception, match="between the tuples"):
+        dumps.typed_table(d, "m").collect()
+
+
 def test_staged_dumps_load(spark, sf001, tmp_folder):
     lines = spark.read.parquet(f"{sf001}/dump_text.parquet")
     assert dumps.bad_tuples(lines).count() == 0
