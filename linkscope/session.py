@@ -8,12 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at runtime, coalesces small shuffle partitions
-# and splits skewed ones; the session time zone only matters for `timestamp` columns read from the raw tables.
+# and splits skewed ones; the session time zone only matters for `timestamp` columns read from the raw tables. Streams
+# keep their state in RocksDB, on disk, since the ids of all changes seen so far stay in it.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -1,13 +1,11 @@
 """Streaming jobs over the change feed, read in arrival order.
 
-Exactly-once comes from Spark's checkpoints: the file sink logs committed files per micro-batch, and the
-foreachBatch sinks write each epoch idempotently (a replayed epoch reproduces identical rows, which readers
-collapse). Results therefore do not depend on batch sizes or restarts.
-
-Redelivered copies carry the original arrival time. Every original change arrives no earlier than all changes
-before it in the feed, so a watermark on arrival time never drops an original; a copy arriving after the watermark
-has passed its arrival time is dropped as late, which is right since the original was already passed on. The same
-watermark bounds the dedup state.
+Exactly-once comes from Spark's checkpoints: the file sink logs committed files per micro-batch, and a foreachBatch
+sink that replays an epoch writes the same rows again, which readers collapse. Results therefore do not depend on
+batch sizes or restarts.
+
+Every change id seen stays in the state, so a copy is recognised however late it comes and in whatever order files are
+read. That state grows with the feed; `linkscope.session` keeps it in RocksDB, on disk, rather than in memory.
 """
 
 from __future__ import annotations
@@ -67,36 +65,42 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in values])
 
 
+def _write_once(rows: DataFrame, folder: str) -> None:
+    """Write an epoch's rows unless an earlier attempt at the same epoch finished."""
+    spark = rows.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        rows.write.mode("append").parquet(folder)
+
+
 def _closing_sink(output: str, closed: str, late_after_micros: int):
-    """Append each epoch's updated counts to `output`, then the hours that this epoch closed to `closed`.
+    """Append each epoch's updated counts to `output`, then the closed hours that it settles to `closed`.
 
-    Originals arrive in order and a counted change has event time >= its arrival - the lateness limit, so once the
-    latest counted arrival minus that limit passes an hour's end, no later change can land in that hour: its count
-    is final. Each closed hour is appended once, tagged with the epoch that closed it; a replayed epoch rewrites the
-    same rows, which readers collapse.
+    An hour closes once the latest counted arrival, minus the lateness limit, passes its end. Files may be read out of
+    arrival order, so a change can still reach a closed hour: its new count is then appended as a correction, and an
+    hour's newest epoch holds. `<closed>_horizon` keeps one small row per epoch, the latest arrival, so that a batch
+    reads only the logged counts of hours that it closes.
     """
-    limit = F.expr(f"INTERVAL {late_after_micros} MICROSECONDS")
     keys = ["window_start", "change_kind"]
+    limit = F.expr(f"INTERVAL {late_after_micros} MICROSECONDS") + F.expr("INTERVAL 1 HOUR")
+    horizon = f"{closed}_horizon"
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(output)
-        log = spark.read.parquet(output).where(F.col("epoch") <= epoch)
-        horizon = log.agg(
+        _write_once(batch.withColumn("epoch", F.lit(epoch).cast("long")), f"{output}/part={epoch}")
+        updated = spark.read.parquet(f"{output}/part={epoch}")
+        latest = updated.agg(F.max("last_arrival").alias("last_arrival"))
+        _write_once(latest, f"{horizon}/epoch={epoch}")
+        edges = spark.read.schema("last_arrival timestamp, epoch long").parquet(horizon).where(F.col("epoch") <= epoch).agg(
             F.max(F.when(F.col("epoch") < epoch, F.col("last_arrival"))).alias("before"),
             F.max("last_arrival").alias("now"),
-        )
-        bounds = horizon.first()
-        if bounds["now"] is None:
-            return
-        now_edge = F.lit(bounds["now"]) - limit
-        done = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= now_edge
-        if bounds["before"] is not None:
-            done = done & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(bounds["before"]) - limit)
-        finals = latest_per_key(log, keys).where(done)
-        finals.select(*keys, "changes", F.lit(epoch).cast("long").alias("closed_epoch")).write.mode(
-            "append"
-        ).parquet(closed)
+        ).select((F.col("before") - limit).alias("before"), (F.col("now") - limit).alias("now")).first()
+        start, before, now = F.col("window_start"), F.lit(edges["before"]), F.lit(edges["now"])
+        was_closed = F.coalesce(start <= before, F.lit(False))
+        log = spark.read.parquet(output).drop("part").where((F.col("epoch") <= epoch) & (start <= now))
+        newly = latest_per_key(log if edges["before"] is None else log.where(start > before), keys)
+        settled = newly.select(*keys, "changes").unionByName(updated.where(was_closed).select(*keys, "changes"))
+        _write_once(settled, f"{closed}/closed_epoch={epoch}")
 
     return write
 
@@ -107,7 +111,7 @@ def run_hourly_counts(
     """Count changes per event hour and kind.
 
     The state holds one row per (hour, kind). Every epoch's updated counts are appended to `output`; with `closed`,
-    each hour is also appended there once its count can no longer change.
+    each hour is also appended there once it closes, and again if a change still reaches it.
     """
     counted = deduplicated(stream).where(delay_micros() <= late_after_micros)
     counts = counted.groupBy(micros_floor("event_time", HOUR_MICROS).alias("window_start"), "change_kind").agg(
@@ -120,13 +124,13 @@ def run_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     """Final counts per (window_start, change_kind) after everything streamed so far."""
-    return latest_per_key(spark.read.parquet(output), ["window_start", "change_kind"]).drop("last_arrival")
+    return latest_per_key(spark.read.parquet(output).drop("part"), ["window_start", "change_kind"]).drop("last_arrival")
 
 
 def read_closed_hours(spark: SparkSession, closed: str) -> DataFrame:
-    """Hours whose counts are final, one row per (window_start, change_kind)."""
-    rows = spark.read.parquet(closed)
-    return rows.groupBy("window_start", "change_kind").agg(F.min("changes").alias("changes"))
+    """Closed hours with their newest counts, one row per (window_start, change_kind)."""
+    rows = spark.read.parquet(closed).withColumnRenamed("closed_epoch", "epoch")
+    return latest_per_key(rows, ["window_start", "change_kind"])
 
 
 def run_page_upsert(stream: DataFrame, log: str, checkpoint: str) -> None:

@@ -1,5 +1,9 @@
 """Streams fed file by file, stopped and restarted, end equal to the batch results."""
 
+import datetime
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from linkscope.operators import changes
@@ -47,6 +51,36 @@ def test_dedup_and_counts_survive_restart(spark, sf001, tmp_folder):
     assert per_hour.where("values > 1").count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_closed_hours_are_right_when_files_come_out_of_order(spark, tmp_folder, parts):
+    # A made-up feed: five hours of changes, some delivered twice, read in an order unlike their arrival.
+    rng = random.Random(parts)
+    base = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
+    rows = []
+    for change_id in range(300):
+        happened = base + datetime.timedelta(seconds=rng.randrange(5 * 3600))
+        rows.append((change_id, "edit", happened, happened + datetime.timedelta(seconds=rng.randrange(5400))))
+    rows += rng.sample(rows, 30)
+    rng.shuffle(rows)
+    schema = "change_id long, change_kind string, event_time timestamp, arrival_time timestamp"
+    for k in range(parts):
+        spark.createDataFrame(rows[k::parts], schema).coalesce(1).write.parquet(f"{tmp_folder}/feed/part={k:03d}")
+    feed = spark.read.schema(schema).parquet(f"{tmp_folder}/feed")
+    stream = spark.readStream.schema(feed.drop("part").schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_folder}/feed/part=*")
+    closed = f"{tmp_folder}/closed"
+    streams.run_hourly_counts(stream, f"{tmp_folder}/counts", f"{tmp_folder}/ck", closed=closed)
+    final = {r.window_start: r.changes for r in changes.hourly_edit_counts(feed).collect()}
+    found = {r.window_start: r.changes for r in streams.read_closed_hours(spark, closed).collect()}
+    last = max(arrived for _, _, happened, arrived in rows if (arrived - happened).total_seconds() <= 3600)
+    ended = {hour for hour in final if hour.astimezone(datetime.timezone.utc) + datetime.timedelta(hours=2) <= last}
+    assert len(ended) >= 3 and found == {hour: final[hour] for hour in ended}
+    # A replayed epoch leaves the tables as they are.
+    before = spark.read.parquet(closed).count()
+    first = spark.read.parquet(f"{tmp_folder}/counts/part=0").drop("epoch")
+    streams._closing_sink(f"{tmp_folder}/counts", closed, changes.HOUR_MICROS)(first, 0)
+    assert spark.read.parquet(closed).count() == before
+
+
 def test_page_upsert_survives_restart(spark, sf001, tmp_folder):
     schema = _split_feed(spark, sf001, tmp_folder, parts=4)
     base = spark.read.parquet(f"{sf001}/wiki_page.parquet")
