@@ -134,7 +134,7 @@ def category_rank_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct link of an existing page with its target page id, NULL for a red link."""
-    return curate.resolve_link_targets(_tables(spark, data_dir))
+    return links.distinct_links(_tables(spark, data_dir))
 
 
 def timestamp_diff_seconds(spark: SparkSession, data_dir: str) -> DataFrame:

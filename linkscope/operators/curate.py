@@ -6,6 +6,8 @@ vanish, exactly as inner parts of the outer joins would drop them.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,9 +162,8 @@ WIKI_PAGE_LINKS_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_PAGE_LINKS_CTE) + "SEL
 
 def link_durations(tables: WikiTables, pages: DataFrame | None = None) -> DataFrame:
     """Resolved links to existing pages as (page_id, link_page_id, page_outdated_duration = page - link seconds)."""
-    links = resolved_links(tables, pages).where(F.col("link_page_id").isNotNull())
-    links = links.dropDuplicates(["pl_from", "pl_namespace", "pl_title"])
-    return links.select(
+    once = replace(tables, pagelinks=tables.link_rows.select("pl_from", *TARGET_KEY).distinct())
+    return resolved_links(once, pages).where(F.col("link_page_id").isNotNull()).select(
         F.col("pl_from").alias("page_id"),
         "link_page_id",
         (F.col("page_s") - F.col("link_s")).alias("page_outdated_duration"),
@@ -178,14 +179,6 @@ JOIN wiki_page t ON t.page_namespace = pl.pl_namespace AND t.page_title = pl.pl_
 """
 
 
-def resolve_link_targets(tables: WikiTables) -> DataFrame:
-    """Every distinct link of an existing page with its target page id, NULL for a missing target."""
-    links = resolved_links(tables)
-    return links.select("pl_from", "pl_namespace", "pl_title", "link_page_id").dropDuplicates(
-        ["pl_from", "pl_namespace", "pl_title"]
-    )
-
-
 RESOLVE_LINK_TARGETS_SQL = """
 WITH pl AS (SELECT DISTINCT pl_from, pl_namespace, pl_title FROM wiki_pagelinks)
 SELECT pl.pl_from, pl.pl_namespace, pl.pl_title, t.page_id AS link_page_id
@@ -211,9 +204,15 @@ SELECT p.page_id, p.page_namespace, p.page_title, cl.cl_to FROM wiki_page p LEFT
 
 
 def page_outlinks(tables: WikiTables) -> DataFrame:
-    """Pages left-joined to their outgoing links: every page, with NULL targets when it links nowhere."""
-    pl = tables.pagelinks.select("pl_from", *TARGET_KEY)
-    return tables.page.join(pl, tables.page.page_id == pl.pl_from, "left").select("page_id", *TARGET_KEY)
+    """Every page with its outgoing links, or with one NULL target when it links nowhere.
+
+    The links are the left side, where a page with very many of them is joined by broadcast; pages without come apart.
+    """
+    pages = tables.page.select(F.col("page_id").alias("pl_from"))
+    links = tables.pagelinks.select("pl_from", *TARGET_KEY)
+    linked = split_hot_join(links, pages, ["pl_from"], "inner", hot_sources(tables))
+    unlinked = pages.join(tables.link_rows.select("pl_from").distinct(), "pl_from", "left_anti")
+    return linked.unionByName(unlinked, allowMissingColumns=True).withColumnRenamed("pl_from", "page_id")
 
 
 PAGE_OUTLINKS_SQL = """

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions import utf8_text
-from linkscope.operators.curate import memberships, page_times, resolved_links
+from linkscope.operators.curate import TARGET_KEY, memberships, page_times, resolved_links
 from linkscope.operators.oracle_sql import (
     ANSWERS_CTE,
     CATEGORY_RANK_CTE,
@@ -36,6 +36,8 @@ from linkscope.operators.oracle_sql import (
 )
 from linkscope.operators.ranking import TOP_RANK, category_rank, named_category_rank, top_categories
 from linkscope.operators.curate import wiki_info
+from linkscope.operators.skew import heavy_keys, split_hot_join
+from linkscope.session import staged
 from linkscope.sources.raw import WikiTables
 
 
@@ -81,11 +83,16 @@ def _category_rows(per_page: DataFrame, tables: WikiTables, only: DataFrame | No
 
 
 def links_of_members(tables: WikiTables, categories: DataFrame | None) -> WikiTables:
-    """`tables` with only the links of pages in `categories`, so no other link is resolved; all links without any."""
+    """`tables` with only the links of pages in `categories`; all links without any.
+
+    The links kept are written once, so that hot keys are counted on them and no other link is looked at again.
+    """
     if categories is None:
         return tables
     members = _named_memberships(tables, categories).select(F.col("cl_from").alias("pl_from")).distinct()
-    return replace(tables, pagelinks=tables.pagelinks.join(members, "pl_from", "left_semi"))
+    links = tables.link_rows.select("pl_from", *TARGET_KEY).join(members, "pl_from", "left_semi").distinct()
+    kept = staged(links, "links-of-members")
+    return replace(tables, pagelinks=kept, stored_pagelinks=kept)
 
 
 def coded_winners(tables: WikiTables, categories: DataFrame | None = None) -> DataFrame:
@@ -380,13 +387,14 @@ def links_with_category_winner(tables: WikiTables) -> DataFrame:
     """Every link-table row with a named category, carrying its category's winner as `most_outdated_page`.
 
     The winners are computed by aggregate and joined back by category, rather than by a window over each category,
-    so the largest category is never sorted in one task.
+    so the largest category is never sorted in one task. Categories with many members get theirs by broadcast.
     """
     from linkscope.operators.curate import wiki_page_links
 
     rows = wiki_page_links(tables).where(F.col("page_category").isNotNull())
     winners = coded_winners(tables).select("page_category", "most_outdated_page")
-    return rows.join(winners, "page_category")
+    named = memberships(tables.categorylinks).select(F.col("category").alias("page_category")).where("page_category IS NOT NULL")
+    return split_hot_join(rows, winners, ["page_category"], "inner", heavy_keys(named, ["page_category"]))
 
 
 LINKS_WITH_CATEGORY_WINNER_SQL = with_ctes(DISTINCT_INPUTS_SQL, WIKI_PAGE_LINKS_CTE, CODED_WINNERS_CTE) + """

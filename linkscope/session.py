@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at runtime, coalesces small shuffle partitions
 # and splits skewed ones; the session time zone only matters for `timestamp` columns read from the raw tables. Streams
@@ -75,5 +75,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/linkscope-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to the shared scratch folder and read back: computed once, and its size known to later plans."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

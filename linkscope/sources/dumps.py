@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkscope.operators.sequence import exclusive_running
-from linkscope.session import scratch_dir
+from linkscope.session import staged
 
 LATIN1 = "ISO-8859-1"
 KEPT_KINDS = ("DROP", "CREATE", "INSERT")
@@ -85,7 +85,7 @@ def line_states(dump_lines: DataFrame) -> DataFrame:
         text.rlike(r"^\s*+(?:,\s*+)?\(").alias("opens_tuple"),
         quotes.alias("quotes"),
     )
-    flagged = _staged(flags, "dump-line-flags")
+    flagged = staged(flags, "dump-line-flags")
     line = F.col("line_no")
     running = exclusive_running(
         flagged, ["file_name"], "line_no",
@@ -125,14 +125,7 @@ def line_states(dump_lines: DataFrame) -> DataFrame:
         piece_line.alias("piece_line"),
     )
     piece_lines = F.count(F.lit(1)).over(Window.partitionBy("file_name", "piece_line"))
-    return _staged(states.withColumn("piece_lines", piece_lines), "dump-line-states")
-
-
-def _staged(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` written to the shared scratch folder and read back, so that its size is known to later plans."""
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return staged(states.withColumn("piece_lines", piece_lines), "dump-line-states")
 
 
 def _pieces(dump_lines: DataFrame, states: DataFrame, key: str, lines_in_key: Column) -> DataFrame:
@@ -261,7 +254,7 @@ def tuples(dump_lines: DataFrame, states: DataFrame | None = None, with_row_numb
     if with_row_numbers:
         counts = checked.select("file_name", "piece_line", F.size("tuples").alias("n_tuples"))
         before = exclusive_running(counts, ["file_name"], "piece_line", {"tuples_before": (F.col("n_tuples"), "sum")})
-        checked = checked.join(_staged(before.drop("n_tuples"), "dump-tuple-counts"), ["file_name", "piece_line"])
+        checked = checked.join(staged(before.drop("n_tuples"), "dump-tuple-counts"), ["file_name", "piece_line"])
         cols.append("tuples_before")
     # The outer form keeps Spark from testing the list for emptiness first, which would parse the text twice.
     exploded = checked.select(*cols, F.posexplode_outer("tuples").alias("pos", "tuple")).where(F.col("tuple").isNotNull())

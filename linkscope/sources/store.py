@@ -50,12 +50,18 @@ class TableStore:
         """Write `df` into a generation folder without publishing it.
 
         `cluster_by` range-partitions and sorts the rows on those columns, so Parquet min/max statistics let a filter
-        on the leading column skip the files and row groups whose ranges cannot hold it.
+        on the leading column skip the files and row groups whose ranges cannot hold it. Finding the ranges reads the
+        rows once more, so they are written unsorted first rather than computed twice; that copy is removed again.
         """
         path = f"{self.root}/data/{generation}/{name}"
-        if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        df.write.mode("errorifexists").parquet(path)
+        if not cluster_by:
+            df.write.mode("errorifexists").parquet(path)
+            self._written.add(path)
+            return path
+        unsorted = self.write(f"{name}-unsorted", df, generation)
+        rows = self.spark.read.schema(df.schema).parquet(unsorted)
+        rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by).write.mode("errorifexists").parquet(path)
+        self.remove(unsorted)
         self._written.add(path)
         return path
 

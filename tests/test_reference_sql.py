@@ -66,6 +66,8 @@ CASES = {
     "retire_old_tables": (jobs.retire_old_tables, refresh.TABLES_AFTER_RETIREMENT_SQL),
     "category_overlap": (jobs.category_overlap, category_advice.CATEGORY_OVERLAP_SQL),
     "suggest_categories": (jobs.suggest_categories, category_advice.SUGGESTED_CATEGORIES_SQL),
+    "join_page_outlinks": (jobs.join_page_outlinks, curate.PAGE_OUTLINKS_SQL),
+    "first_value_per_category": (jobs.first_value_per_category, outdated.LINKS_WITH_CATEGORY_WINNER_SQL),
     "refresh_after_changes": (jobs.refresh_after_changes, refresh.REFRESH_AFTER_CHANGES_SQL),
 }
 
