@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkscope.llm.common import mix64, slices, staged, text_or_empty
 from linkscope.operators.skew import split_hot_join
@@ -32,8 +33,12 @@ SIMILARITY = 0.8
 RANKED_AT_ONCE = 1 << 16
 #: Share of like pairs among those aligned with pivots from which on another turn of pivots is worth it.
 PIVOTS_PAY = 0.1
+#: Words of several texts that are hashed together.
+WORDS_AT_ONCE = 1 << 18
 #: Texts of a set that are compared with as many others at a time, and cells in which their words are counted for that.
-BLOCK_TEXTS, WORD_CELLS = 256, 256
+BLOCK_TEXTS, WORD_CELLS = 2048, 256
+#: Odd factors: multiplying hashes by one of them, modulo 2^32, puts them into another random order.
+ORDERS = (mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
 
 
 def words(text: Column) -> Column:
@@ -41,51 +46,67 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def content_key(text: Column) -> Column:
+def content_key(text: Column, words: Column) -> Column:
     """Equal for texts with the same words in the same order; texts without words must be equal as they are."""
-    joined = F.array_join(words(text), " ")
-    digest = F.md5(F.when(joined == "", F.concat(F.lit("\n"), text)).otherwise(joined))
+    digest = F.md5(F.when(F.size(words) == 0, F.concat(F.lit("\n"), text)).otherwise(F.array_join(words, " ")))
     return F.substring(F.base64(F.unhex(digest)), 1, 22)  # shorter than in hexadecimal
 
 
-def least_places(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """For each seed, the places of the RUNS_IN_SKETCH runs with the smallest hashes."""
-    ranks = (labelled[None, :] ^ seeds) * np.uint64(0x9E3779B97F4A7C15)
-    ranks ^= ranks >> np.uint64(29)
-    ranks = (ranks * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
-    places = np.empty((len(seeds), RUNS_IN_SKETCH), np.int64)
-    for k in range(RUNS_IN_SKETCH):
-        places[:, k] = ranks.argmin(axis=1)
-        ranks[np.arange(len(seeds)), places[:, k]] = np.iinfo(np.int64).max
-    return places
+def with_content_key(rows: DataFrame) -> DataFrame:
+    """`rows` with a `text` that is never null get their `words` and `text_key`. Texts are split once for both."""
+    return rows.withColumn("words", words(F.col("text"))).withColumn("text_key", content_key(F.col("text"), F.col("words")))
 
 
-def order_sketches(text: np.ndarray) -> list[int]:
-    """SKETCHES hashes of a text given as one unsigned 64-bit hash for each word; none for an empty text."""
-    if not len(text):
-        return []
-    size = min(WORDS_IN_RUN, len(text))
+def labelled_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """For each text, given as the hashes of its words, the hashes of its runs of WORDS_IN_RUN words in text order.
+
+    A run that a text repeats gets another hash each time. A shorter text is one run; an empty one has none.
+    """
+    texts = [np.pad(text, (0, WORDS_IN_RUN - len(text))) if 0 < len(text) < WORDS_IN_RUN else text for text in texts]
+    lengths = np.array([len(text) for text in texts])
+    counts = np.maximum(lengths - WORDS_IN_RUN + 1, 0)
     with np.errstate(over="ignore"):
-        runs = np.zeros(len(text) - size + 1, np.uint64)
-        for k in range(size):
-            runs = mix64(runs + text[k : len(text) - size + 1 + k])
-        order = np.argsort(runs, kind="stable")
-        fresh = np.append(True, runs[order[1:]] != runs[order[:-1]])
+        flat = np.concatenate([*texts, np.zeros(WORDS_IN_RUN, np.int64)]).astype(np.int64).view(np.uint64)
+        first = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        runs = np.zeros(len(first), np.uint64)
+        for k in range(WORDS_IN_RUN):
+            runs = mix64(runs + flat[first + k])
+        own = mix64(runs + np.repeat(np.arange(len(texts), dtype=np.uint64), counts) * np.uint64(0xD6E8FEB86659FD93))
+        order = np.argsort(own, kind="stable")
+        fresh = np.append(True, own[order[1:]] != own[order[:-1]])[: len(own)]
         place = np.arange(len(runs))
         occurrence = np.empty(len(runs), np.uint64)
         occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-        labelled = mix64(runs + occurrence * np.uint64(0xD6E8FEB86659FD93))
-        seeds = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
-        if len(runs) > RUNS_IN_SKETCH:
-            at_once = max(1, RANKED_AT_ONCE // len(runs))
-            parts = [least_places(labelled, seeds[k : k + at_once]) for k in range(0, SKETCHES, at_once)]
-            picked = np.sort(np.concatenate(parts), axis=1)
-        else:
-            picked = np.tile(place, (SKETCHES, 1))
-        sketch = seeds[:, 0]
-        for k in range(picked.shape[1]):
-            sketch = mix64(sketch + labelled[picked[:, k]])
-    return sketch.view(np.int64).tolist()
+        return np.split(mix64(runs + occurrence * np.uint64(0xD6E8FEB86659FD93)), np.cumsum(counts)[:-1])
+
+
+def least_runs(labelled: np.ndarray) -> np.ndarray:
+    """For each sketch, the RUNS_IN_SKETCH runs of a text that come first in the sketch's random order, in text order."""
+    places = np.empty((SKETCHES, RUNS_IN_SKETCH), np.int64)
+    short = labelled.astype(np.uint32)
+    at_once = max(1, RANKED_AT_ONCE // len(short))
+    for start in range(0, SKETCHES, at_once):
+        ranks = short * ORDERS[start : start + at_once]
+        for k in range(RUNS_IN_SKETCH):
+            least = ranks.argmin(axis=1)
+            places[start : start + at_once, k] = least
+            ranks[np.arange(len(ranks)), least] = np.iinfo(np.uint32).max
+    return labelled[np.sort(places, axis=1)]
+
+
+def order_sketches(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """SKETCHES hashes for each text, given as the hashes of its words; none for an empty text."""
+    runs = labelled_runs(texts)
+    picked = [least_runs(labelled) for labelled in runs if len(labelled)]
+    if not picked:
+        return [np.zeros(0, np.int64)] * len(texts)
+    picked = np.stack(picked)
+    with np.errstate(over="ignore"):
+        sketches = np.arange(1, SKETCHES + 1, dtype=np.uint64)
+        for k in range(RUNS_IN_SKETCH):
+            sketches = mix64(sketches + picked[:, :, k])
+    found = iter(sketches.view(np.int64))
+    return [next(found) if len(labelled) else np.zeros(0, np.int64) for labelled in runs]
 
 
 def banded_distance(a: list, b: list, band: int) -> int:
@@ -155,18 +176,16 @@ def connected(links: DataFrame) -> DataFrame:
         )
 
 
-def sketched(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `text_key` and `sketches` of every row."""
+def with_sketches(texts: DataFrame) -> DataFrame:
+    """Add `sketches` to rows with `words`, the hashes of a text's words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in slices(batches):
-            sketches = [order_sketches(np.asarray(x, np.int64).view(np.uint64)) for x in rows["words"]]
-            yield rows[["doc_id", "text_key"]].assign(sketches=sketches)
+            together = rows["words"].map(len).cumsum() // WORDS_AT_ONCE
+            for _, part in rows.groupby(together, sort=False):
+                yield part.assign(sketches=order_sketches(list(part["words"])))
 
-    text = text_or_empty()
-    kind = dict(documents.dtypes)["doc_id"]
-    rows = documents.select("doc_id", content_key(text).alias("text_key"), F.transform(words(text), lambda word: F.xxhash64(word)).alias("words"))
-    return rows.mapInPandas(run, f"doc_id {kind}, text_key string, sketches array<bigint>")
+    return texts.mapInPandas(run, T.StructType([*texts.schema, T.StructField("sketches", T.ArrayType(T.LongType()))]))
 
 
 def bags_of_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,10 +217,10 @@ def length_grade(length: Column) -> Column:
     return F.floor(F.log(F.greatest(length, F.lit(1))) / -math.log(SIMILARITY))
 
 
-def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+def linked_texts(texts: DataFrame) -> DataFrame:
     """For each text id (`high`) that is linked with smaller ones, the least id of its component (`low`).
 
-    `texts` has the `text_id`, `text_key` and `sketches` of every distinct text. A set of texts is known by its sketch.
+    `texts` has the `text_id`, `words` and `sketches` of every distinct text. A set of texts is known by its sketch.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,14 +241,8 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     shared = lambda sets, root: sets.groupBy(one_set).agg(F.min(root).alias("least"), F.max(root).alias("most")).where("least < most").select(one_set)
     sets = staged(sets.join(shared(sets, "text_id"), one_set), "sketch-sets")
     sets = sets.withColumns({"root": F.col("text_id"), "links": F.lit(0).cast("bigint")})
-    text = text_or_empty()
-    sequences = staged(
-        documents.select(content_key(text).alias("text_key"), text.alias("text"))
-        .join(texts.select("text_id", "text_key").join(sets.select("text_id").distinct(), "text_id", "left_semi"), "text_key")
-        .dropDuplicates(["text_id"])
-        .select("text_id", F.transform(words(F.col("text")), lambda word: F.hash(word)).alias("words")),
-        "sequences",
-    )
+    # Each turn moves these words, so texts that share no sketch are left out.
+    sequences = staged(texts.select("text_id", "words").join(sets.select("text_id").distinct(), "text_id", "left_semi"), "sequences")
     a = sequences.select(F.col("text_id").alias("high"), F.col("words").alias("a"))
     b = sequences.select(F.col("text_id").alias("low"), F.col("words").alias("b"))
     links = roots = None
@@ -289,16 +302,17 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     no other is a group of its own. A null text counts as an empty one; texts without words are copies only of equal
     texts; repeated rows share a group; an empty table gives an empty one.
     """
-    sketches = staged(sketched(documents), "sketches")
-    texts = sketches.groupBy("text_key").agg(F.first("sketches").alias("sketches"), F.min("doc_id").alias("least_id"))
+    rows = with_content_key(documents.select("doc_id", text_or_empty().alias("text")))
+    rows = staged(rows.select("doc_id", "text_key", F.transform("words", lambda word: F.hash(word)).alias("words")), "words")
+    texts = rows.groupBy("text_key").agg(F.first("words").alias("words"), F.min("doc_id").alias("least_id"))
     # Sets of texts are many times as large as this table, so they hold short numbers for the keys.
-    texts = staged(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
-    root = linked_texts(documents, texts).select(F.col("high").alias("text_id"), F.col("low").alias("root"))
-    texts = texts.drop("sketches").join(root, "text_id", "left").withColumn("group_key", F.coalesce("root", "text_id"))
+    texts = staged(with_sketches(texts.withColumn("text_id", F.monotonically_increasing_id())), "texts")
+    root = linked_texts(texts).select(F.col("high").alias("text_id"), F.col("low").alias("root"))
+    texts = texts.drop("words", "sketches").join(root, "text_id", "left").withColumn("group_key", F.coalesce("root", "text_id"))
     groups = texts.groupBy("group_key").agg(F.min("least_id").alias("group_id"))
     texts = staged(texts.join(groups, "group_key").select("text_key", "group_key", "group_id"), "groups")
     # A text may be copied into a large share of all rows.
-    return split_hot_join(sketches.select("doc_id", "text_key"), texts, ["text_key"], "inner").select("doc_id", "text_key", "group_key", "group_id")
+    return split_hot_join(rows.select("doc_id", "text_key"), texts, ["text_key"], "inner").select("doc_id", "text_key", "group_key", "group_id")
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
@@ -307,6 +321,6 @@ def without_near_copies(documents: DataFrame) -> DataFrame:
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_key").agg(
         F.min("text_key").alias("text_key"), F.first("group_id").alias("group_id")
     )
-    rows = documents.select(F.struct("*").alias("row"), content_key(text_or_empty()).alias("text_key"))
+    rows = with_content_key(documents.select(F.struct("*").alias("row"), text_or_empty().alias("text"))).select("row", "text_key")
     chosen = rows.join(kept, "text_key").where(F.col("row.doc_id").eqNullSafe(F.col("group_id")))
     return chosen.dropDuplicates(["text_key"]).select("row.*")
