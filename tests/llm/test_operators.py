@@ -94,6 +94,21 @@ def test_banded_distance_is_the_edit_distance():
         assert near_copies.banded_distance(a, b, band) == min(plain(a, b), band + 1)
 
 
+def test_texts_get_the_same_sketches_together_and_alone():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(-(2**31), 2**31, size).astype(np.int32) for size in (0, 1, 4, 5, 6, 200, 0, 3000)]
+    texts += [np.array([7] * 9, np.int32), texts[5]]
+    together = near_copies.order_sketches(texts)
+    assert [len(sketches) for sketches in together] == [near_copies.SKETCHES if len(text) else 0 for text in texts]
+    assert all((near_copies.order_sketches([text])[0] == sketches).all() for text, sketches in zip(texts, together, strict=True))
+    assert (together[5] == together[-1]).all() and not set(together[5]) & set(together[7])
+
+
+def test_repeated_runs_are_told_apart():
+    repeated, short = near_copies.labelled_runs([np.array([7] * 9, np.int32), np.array([7, 8], np.int32)])
+    assert len(set(repeated)) == len(repeated) == 9 - near_copies.WORDS_IN_RUN + 1 and len(short) == 1
+
+
 def test_near_copies_share_a_group(spark):
     rng = random.Random(5)
     words = [f"w{chr(97 + k % 26)}{k}" for k in range(3000)]
