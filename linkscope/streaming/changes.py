@@ -24,12 +24,17 @@ from linkscope.operators.changes import (
 )
 from linkscope.sources.store import TableStore
 
+#: Bytes of files that a micro-batch reads; each batch has a fixed cost, however small its files are.
+BATCH_BYTES = 256 << 20
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The files of a feed as a stream, in micro-batches of BATCH_BYTES or, if given, of `files_per_batch` files."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)
 
 

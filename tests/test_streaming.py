@@ -1,6 +1,7 @@
 """Streams fed file by file, stopped and restarted, end equal to the batch results."""
 
 import datetime
+import os
 import random
 
 import pytest
@@ -93,3 +94,14 @@ def test_page_upsert_survives_restart(spark, sf001, tmp_folder):
     assert rows_of(streams.upserted_pages(spark, base, log)) == rows_of(batch)
     assert rows_of(streams.compact_pages(spark, base, log, store)) == rows_of(batch)
     assert spark.read.parquet(log).select("epoch").distinct().count() >= 2
+
+
+def _batches(folder):
+    return sum(name.isdigit() for name in os.listdir(f"{folder}/ck/commits"))
+
+
+def test_counting_a_feed_of_many_small_files_takes_one_batch(spark, sf001, tmp_folder):
+    schema = _split_feed(spark, sf001, tmp_folder)
+    stream = streams.read_feed(spark, f"{tmp_folder}/feed/part=*", schema)
+    streams.run_hourly_counts(stream, f"{tmp_folder}/counts", f"{tmp_folder}/ck", closed=f"{tmp_folder}/closed")
+    assert _batches(tmp_folder) == 1
