@@ -105,3 +105,10 @@ def test_counting_a_feed_of_many_small_files_takes_one_batch(spark, sf001, tmp_f
     stream = streams.read_feed(spark, f"{tmp_folder}/feed/part=*", schema)
     streams.run_hourly_counts(stream, f"{tmp_folder}/counts", f"{tmp_folder}/ck", closed=f"{tmp_folder}/closed")
     assert _batches(tmp_folder) == 1
+
+
+def test_upserting_a_feed_of_many_small_files_takes_one_batch(spark, sf001, tmp_folder):
+    schema = _split_feed(spark, sf001, tmp_folder)
+    stream = streams.read_feed(spark, f"{tmp_folder}/feed/part=*", schema)
+    streams.run_page_upsert(stream, f"{tmp_folder}/log", f"{tmp_folder}/ck")
+    assert _batches(tmp_folder) == 1
