@@ -112,3 +112,10 @@ def test_upserting_a_feed_of_many_small_files_takes_one_batch(spark, sf001, tmp_
     stream = streams.read_feed(spark, f"{tmp_folder}/feed/part=*", schema)
     streams.run_page_upsert(stream, f"{tmp_folder}/log", f"{tmp_folder}/ck")
     assert _batches(tmp_folder) == 1
+
+
+def test_deduplicating_a_feed_of_many_small_files_takes_one_batch(spark, sf001, tmp_folder):
+    schema = _split_feed(spark, sf001, tmp_folder)
+    stream = streams.read_feed(spark, f"{tmp_folder}/feed/part=*", schema)
+    streams.run_dedup(stream, f"{tmp_folder}/out", f"{tmp_folder}/ck")
+    assert _batches(tmp_folder) == 1
