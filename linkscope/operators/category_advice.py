@@ -9,6 +9,7 @@ from linkscope.operators.curate import TARGET_KEY, hot_targets
 from linkscope.operators.links import member_pages
 from linkscope.operators.oracle_sql import text_sql
 from linkscope.operators.skew import heavy_keys, split_hot_join
+from linkscope.session import staged
 from linkscope.sources.raw import WikiTables
 
 #: Categories of one page that are paired in one group; a page in more of them is dealt over several groups.
@@ -16,8 +17,8 @@ PAIRED_AT_ONCE = 500
 
 
 def named_members(tables: WikiTables) -> DataFrame:
-    """Distinct (cl_from, category) memberships of existing pages in named categories."""
-    return member_pages(tables).where(F.col("category").isNotNull())
+    """Distinct (cl_from, category) memberships of existing pages in named categories, written once for all their uses."""
+    return staged(member_pages(tables).where(F.col("category").isNotNull()), "named-members")
 
 
 def category_sizes(members: DataFrame) -> DataFrame:
@@ -34,13 +35,13 @@ def category_overlap(tables: WikiTables, paired_at_once: int = PAIRED_AT_ONCE) -
     members = named_members(tables)
     sized = split_hot_join(members, category_sizes(members), ["category"], "inner", heavy_keys(members, ["category"]))
     blocks = members.groupBy("cl_from").agg(F.ceil(F.count(F.lit(1)) / paired_at_once).alias("blocks"))
-    dealt = sized.join(blocks, "cl_from").withColumn("block", F.pmod(F.xxhash64("category"), F.col("blocks")))
+    dealt = sized.join(blocks.hint("merge"), "cl_from").withColumn("block", F.pmod(F.xxhash64("category"), F.col("blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     a = dealt.select("cl_from", F.col("block").alias("block_a"), others.alias("block_b"),
                      F.col("category").alias("category_a"), F.col("members").alias("members_a"))
     b = dealt.select("cl_from", others.alias("block_a"), F.col("block").alias("block_b"),
                      F.col("category").alias("category_b"), F.col("members").alias("members_b"))
-    pairs = a.join(b, ["cl_from", "block_a", "block_b"]).where(F.col("category_a") < F.col("category_b"))
+    pairs = a.join(b.hint("merge"), ["cl_from", "block_a", "block_b"]).where(F.col("category_a") < F.col("category_b"))
     shared = pairs.groupBy("category_a", "category_b").agg(
         F.count(F.lit(1)).alias("shared_pages"), F.first(F.col("members_a") + F.col("members_b")).alias("members")
     )
@@ -72,14 +73,14 @@ def suggested_categories(tables: WikiTables) -> DataFrame:
     before links are joined, so a target that draws a large share of all links can be joined by broadcast.
     """
     is_article = (F.col("page_namespace") == 0) & (F.col("page_is_redirect") == 0)
-    categorized = tables.categorylinks.select(F.col("cl_from").alias("page_id"))
-    articles = tables.page.where(is_article).select("page_id").join(categorized, "page_id", "left_anti").distinct()
+    categorized = tables.membership_rows.select(F.col("cl_from").alias("page_id")).distinct().hint("merge")
+    articles = tables.page.where(is_article).select("page_id").join(categorized, "page_id", "left_anti").hint("merge")
     links = tables.link_rows.select(F.col("pl_from").alias("page_id"), *TARGET_KEY).join(articles, "page_id", "left_semi").distinct()
     members = named_members(tables)
     titles = tables.page.select(
         F.col("page_id").alias("cl_from"), F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")
     ).distinct()
-    gathered = members.join(titles, "cl_from").groupBy(*TARGET_KEY).agg(F.collect_list("category").alias("categories"))
+    gathered = members.join(titles.hint("merge"), "cl_from").groupBy(*TARGET_KEY).agg(F.collect_list("category").alias("categories"))
     found = split_hot_join(links, gathered, TARGET_KEY, "inner", hot_targets(tables))
     counts = found.select("page_id", F.explode("categories").alias("category")).groupBy("page_id", "category").agg(
         F.count(F.lit(1)).alias("linked_members")

@@ -187,8 +187,7 @@ GROUP BY p.page_id, p.page_title
 
 def member_pages(tables: WikiTables) -> DataFrame:
     """Distinct (cl_from, category) memberships of existing pages."""
-    existing = tables.page.select(F.col("page_id").alias("cl_from"))
-    return memberships(tables.categorylinks).join(existing, "cl_from", "left_semi").dropDuplicates()
+    return memberships(tables.membership_rows).dropDuplicates().join(tables.page_ids("cl_from"), "cl_from", "left_semi")
 
 
 _MEMBERS_SQL = """

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions import compact_epoch_seconds, utf8_text
 from linkscope.operators import curate, outdated
+from linkscope.operators.links import member_pages
 from linkscope.operators.skew import heavy_keys
 from linkscope.sources.raw import WikiTables
 from tests.helpers import CL_SCHEMA, PAGE_SCHEMA, PL_SCHEMA, b, rows_of
@@ -66,3 +67,11 @@ def test_skewed_winners_equal_the_wide_table(spark):
     expected = outdated.best_per_group(wide, ["page_category"], "d").select("page_category", "page_id")
     got = outdated.coded_winners(t).select("page_category", F.col("most_outdated_page").alias("page_id"))
     assert rows_of(got) == rows_of(expected)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_page_ids_do_not_go_through_the_driver(spark):
+    assert "BroadcastExchange" not in _plan(member_pages(_skewed(spark)))
