@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from linkscope.functions import compact_epoch_seconds, utf8_text
 from linkscope.operators import curate, outdated
 from linkscope.operators.links import member_pages
-from linkscope.operators.skew import heavy_keys
+from linkscope.operators.skew import heavy_keys, split_hot_join
 from linkscope.sources.raw import WikiTables
 from tests.helpers import CL_SCHEMA, PAGE_SCHEMA, PL_SCHEMA, b, rows_of
 
@@ -75,3 +75,9 @@ def _plan(df):
 
 def test_page_ids_do_not_go_through_the_driver(spark):
     assert "BroadcastExchange" not in _plan(member_pages(_skewed(spark)))
+
+
+def test_only_hot_keys_of_a_lookup_table_are_broadcast(spark):
+    left, right = spark.range(100).withColumn("a", F.lit(1)), spark.range(50).withColumn("b", F.lit(2))
+    plan = _plan(split_hot_join(left, right, ["id"], "inner", spark.range(2)))
+    assert "SortMergeJoin [id" in plan
