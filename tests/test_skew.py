@@ -81,3 +81,12 @@ def test_only_hot_keys_of_a_lookup_table_are_broadcast(spark):
     left, right = spark.range(100).withColumn("a", F.lit(1)), spark.range(50).withColumn("b", F.lit(2))
     plan = _plan(split_hot_join(left, right, ["id"], "inner", spark.range(2)))
     assert "SortMergeJoin [id" in plan
+
+
+def test_links_of_a_page_travel_as_one_row_for_each_category(spark):
+    tables = _skewed(spark)
+    packed = curate.packed_page_links(tables)
+    few, spread = packed.where("page_id = 10"), packed.where("page_id = 1")
+    assert rows_of(few.select("page_category", F.size("link_page_id"))) == [("C0", 2)]
+    assert spread.count() > 1 and spread.agg(F.max(F.size("link_page_id"))).first()[0] < 50  # a third of all links
+    assert rows_of(curate.unpacked_page_links(spread)) == rows_of(curate.wiki_page_links(tables).where("page_id = 1"))
