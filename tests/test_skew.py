@@ -1,5 +1,7 @@
 """One page owning a third of all links and one target drawing a third: results equal the plain joins."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from linkscope.functions import compact_epoch_seconds, utf8_text
@@ -90,3 +92,17 @@ def test_links_of_a_page_travel_as_one_row_for_each_category(spark):
     assert rows_of(few.select("page_category", F.size("link_page_id"))) == [("C0", 2)]
     assert spread.count() > 1 and spread.agg(F.max(F.size("link_page_id"))).first()[0] < 50  # a third of all links
     assert rows_of(curate.unpacked_page_links(spread)) == rows_of(curate.wiki_page_links(tables).where("page_id = 1"))
+
+
+def test_links_are_reduced_before_the_time_of_their_page_is_joined(spark):
+    assert "Join [pl_from" not in _plan(outdated.page_durations(_skewed(spark)))
+
+
+def test_both_winners_come_from_one_pass_over_the_memberships(spark):
+    tables = _skewed(spark)
+    both = outdated.coded_vs_documented(tables)
+    assert len(re.findall(r"Aggregate\(keys?=\[category#\d+\]", _plan(both))) == 2  # within tasks, then over all
+    coded = outdated.coded_winners(tables).select("page_category", "most_outdated_page")
+    assert rows_of(both.select("category", "coded_page")) == rows_of(coded)
+    documented = outdated.documented_winners(tables).select("category", "page_id")
+    assert rows_of(both.where("documented_page IS NOT NULL").select("category", "documented_page")) == rows_of(documented)
