@@ -106,3 +106,13 @@ def test_both_winners_come_from_one_pass_over_the_memberships(spark):
     assert rows_of(both.select("category", "coded_page")) == rows_of(coded)
     documented = outdated.documented_winners(tables).select("category", "page_id")
     assert rows_of(both.where("documented_page IS NOT NULL").select("category", "documented_page")) == rows_of(documented)
+
+
+def test_only_links_of_top_categories_are_joined(spark):
+    made = _skewed(spark)
+    large = spark.createDataFrame([(i, b("Large")) for i in range(800, 1201)], CL_SCHEMA)
+    tables = WikiTables.of(made.page, made.categorylinks.union(large), made.pagelinks)
+    top = outdated.top_category_links(tables, 1)
+    joined = spark.read.parquet(*[path for path in top.inputFiles() if "top-links" in path])
+    assert joined.count() == 401 < tables.pagelinks.count() / 2
+    assert rows_of(top) == rows_of(curate.wiki_page_links(tables).where("page_category = 'Large'"))
