@@ -116,3 +116,11 @@ def test_only_links_of_top_categories_are_joined(spark):
     joined = spark.read.parquet(*[path for path in top.inputFiles() if "top-links" in path])
     assert joined.count() == 401 < tables.pagelinks.count() / 2
     assert rows_of(top) == rows_of(curate.wiki_page_links(tables).where("page_category = 'Large'"))
+
+
+def test_winners_are_joined_before_categories_multiply_the_links(spark):
+    tables = _skewed(spark)
+    rows = outdated.links_with_category_winner(tables)
+    assert "Join [page_category" not in _plan(rows)
+    winners = outdated.coded_winners(tables).select("page_category", "most_outdated_page")
+    assert rows_of(rows) == rows_of(curate.wiki_page_links(tables).join(winners, "page_category"))
