@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkscope.llm.common import mix64, slices, staged, text_or_empty
+from linkscope.llm.common import mix64, short_batches, slices, staged, text_or_empty
 from linkscope.operators.skew import split_hot_join
 
 WORDS_IN_RUN = 5
@@ -306,8 +306,10 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     rows = staged(rows.select("doc_id", "text_key", F.transform("words", lambda word: F.hash(word)).alias("words")), "words")
     texts = rows.groupBy("text_key").agg(F.first("words").alias("words"), F.min("doc_id").alias("least_id"))
     # Sets of texts are many times as large as this table, so they hold short numbers for the keys.
-    texts = staged(with_sketches(texts.withColumn("text_id", F.monotonically_increasing_id())), "texts")
-    root = linked_texts(texts).select(F.col("high").alias("text_id"), F.col("low").alias("root"))
+    with short_batches(documents.sparkSession):
+        texts = staged(with_sketches(texts.withColumn("text_id", F.monotonically_increasing_id())), "texts")
+        links = linked_texts(texts)
+    root = links.select(F.col("high").alias("text_id"), F.col("low").alias("root"))
     texts = texts.drop("words", "sketches").join(root, "text_id", "left").withColumn("group_key", F.coalesce("root", "text_id"))
     groups = texts.groupBy("group_key").agg(F.min("least_id").alias("group_id"))
     texts = staged(texts.join(groups, "group_key").select("text_key", "group_key", "group_id"), "groups")

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkscope.llm import importance, language, lexicon_fingerprint, near_copies, packing, personal_data, piece_tokens
-from linkscope.llm import pivot_search, shard_table, toxicity
+from linkscope.llm import common, importance, language, lexicon_fingerprint, near_copies, packing, personal_data
+from linkscope.llm import piece_tokens, pivot_search, shard_table, toxicity
 from linkscope.llm.common import tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "a  b ", "▁x ▁", "Ünï 漢字 \U0001f600!!", "it's DON'T 12_3", "\x1cq\x85 ²٣", "<s> </s>", "word " * 3000, "a<|endoftext|>b <|ENDOFTEXT|>"]
@@ -346,3 +346,13 @@ def test_empty_tables(spark):
 def test_best_cut():
     assert importance.best_cut(np.array([1.0, 2, 5, 6]), np.array([False, False, True, True])) == 3.5
     assert pd.isna(importance.best_cut(np.array([1.0]), np.array([True]))) is False
+
+
+def test_near_copies_reach_python_in_short_batches(spark, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+    linked = near_copies.linked_texts
+    monkeypatch.setattr(near_copies, "linked_texts", lambda texts: seen.append(int(spark.conf.get(setting))) or linked(texts))
+    texts = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, "four")], "doc_id long, text string")
+    assert near_copies.near_copy_groups(texts).select("group_id").distinct().count() == 2
+    assert seen == [common.SLICE_ROWS] and spark.conf.get(setting) == before
