@@ -4,8 +4,8 @@ A sketch picks the few k-word runs of a text with the smallest hashes (a repeate
 number) and keeps them in text order, so texts share a sketch when they share words in the same order. Texts with equal
 sketches are compared word by word with an edit distance confined to a band around the diagonal.
 
-In a set of texts with equal sketches each is first aligned with a pivot, not with every other, so a large group of
-near-copies costs a few alignments for each text. Then every pair with an equal sketch that is not connected yet is looked
+In a set of texts with equal sketches each is first aligned with a pivot, not with every other. To begin with a text meets
+only the pivot of its largest set, so a large group of near-copies costs about one alignment for each text. Then every pair with an equal sketch that is not connected yet is looked
 at, and aligned unless their words alone show that they are unlike. So any two like texts with an equal sketch share a group.
 """
 
@@ -36,7 +36,9 @@ PIVOTS_PAY = 0.1
 #: Words of several texts that are hashed together.
 WORDS_AT_ONCE = 1 << 18
 #: Texts of a set that are compared with as many others at a time, and cells in which their words are counted for that.
-BLOCK_TEXTS, WORD_CELLS = 2048, 256
+BLOCK_TEXTS, WORD_CELLS = 2048, 2048
+#: Cells after adding up those that are this number apart: quicker to compare, for a first look.
+COARSE_CELLS = 256
 #: Odd factors: multiplying hashes by one of them, modulo 2^32, puts them into another random order.
 ORDERS = (mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
 
@@ -203,12 +205,14 @@ def likely_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     ids, root, block, lengths = (rows[c].to_numpy() for c in ("text_id", "root", "block", "length"))
     bags = np.frombuffer(b"".join(rows["bag"]), np.uint8).reshape(len(rows), WORD_CELLS).astype(np.int16)
+    coarse = bags.reshape(len(rows), -1, COARSE_CELLS).sum(axis=1, dtype=np.int16)
     across = block.min() < block.max()
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) | (not across)))
-        added = np.maximum(bags[others] - bags[i], 0).sum(axis=1)
-        edits = np.maximum(added, added - lengths[others] + lengths[i])  # at least so many
-        others = others[edits <= (1 - SIMILARITY) * np.maximum(lengths[others], lengths[i]) + 1e-9]
+        for counts in (coarse, bags):
+            added = np.maximum(counts[others] - counts[i], 0).sum(axis=1)
+            edits = np.maximum(added, added - lengths[others] + lengths[i])  # at least so many
+            others = others[edits <= (1 - SIMILARITY) * np.maximum(lengths[others], lengths[i]) + 1e-9]
         yield np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])
 
 
@@ -245,28 +249,32 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     sequences = staged(texts.select("text_id", "words").join(sets.select("text_id").distinct(), "text_id", "left_semi"), "sequences")
     a = sequences.select(F.col("text_id").alias("high"), F.col("words").alias("a"))
     b = sequences.select(F.col("text_id").alias("low"), F.col("words").alias("b"))
-    links = roots = None
+    links = roots = compared = None
     for turn in itertools.count():
         # The text with the most links, as the original of many copies has, connects the most others.
-        pivots = sets.groupBy(one_set).agg(F.min(F.struct((-F.col("links")).alias("links"), "text_id", "root")).alias("pivot"))
+        pivots = sets.groupBy(one_set).agg(F.min(F.struct((-F.col("links")).alias("links"), "text_id", "root")).alias("pivot"), F.count(F.lit(1)).alias("size"))
         others = sets.join(pivots, one_set).where(F.col("text_id") != F.col("pivot.text_id"))
-        pairs = others.where(F.col("root") != F.col("pivot.root")).select(
-            F.greatest("text_id", "pivot.text_id").alias("high"), F.least("text_id", "pivot.text_id").alias("low")
-        )
+        apart = others.where(F.col("root") != F.col("pivot.root"))
+        if turn == 0:
+            apart = apart.groupBy("text_id").agg(F.max_by("pivot", F.struct("size", "pivot.text_id")).alias("pivot"))
+        pairs = apart.select(F.greatest("text_id", "pivot.text_id").alias("high"), F.least("text_id", "pivot.text_id").alias("low"))
+        if turn == 1:
+            pairs = pairs.join(compared.select("high", "low"), ["high", "low"], "left_anti")
         compared = compared_pairs(pairs)
         found = compared.where("alike").select("high", "low")
         links = found if links is None else links.unionByName(found)
         roots = connected(found if roots is None else roots.unionByName(found))
-        # A pivot is settled with all of its set. The others stay, linked or not, unless all of them are connected.
+        # After the first turn a pivot is settled with all of its set. The others stay, linked or not, unless all of them
+        # are connected.
         ends = links.select(F.explode(F.array("high", "low")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
         known = sequences.select("text_id").join(roots.select(F.col("high").alias("text_id"), F.col("low").alias("root")), "text_id", "left")
         known = known.join(ends, "text_id", "left").select("text_id", F.coalesce("root", "text_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
-        sets = staged(others.select(*one_set, "text_id").join(known, "text_id"), "sketch-sets")
+        sets = staged((others if turn else sets).select(*one_set, "text_id").join(known, "text_id"), "sketch-sets")
         sets = staged(sets.join(shared(sets, "root"), one_set), "sketch-sets")
         if sets.isEmpty():
             return roots
         done = compared.agg(F.count_if("alike").alias("alike"), F.count(F.lit(1)).alias("all")).first()
-        if turn and done["alike"] < PIVOTS_PAY * done["all"]:
+        if turn > 1 and done["alike"] < PIVOTS_PAY * done["all"]:
             break
     # No pivot connects many of the rest, so all pairs of about the same length are looked at, block by block.
     sizes = sets.groupBy(one_set).agg((F.count(F.lit(1)) > BLOCK_TEXTS).alias("large"))

@@ -152,6 +152,36 @@ def test_near_copies_among_texts_that_share_a_passage(spark, monkeypatch):
     assert found == {k: k // 2 * 2 for k in range(120)}
 
 
+def test_words_tell_texts_apart_that_share_a_long_passage():
+    rng = np.random.default_rng(12)
+    passage = rng.integers(0, 10**6, 600)
+    words = [np.concatenate([rng.integers(0, 10**6, 230), passage]) for _ in range(40)]
+    words.append(np.concatenate([words[0][:200], rng.integers(0, 10**6, 30), passage]))
+    rows = next(near_copies.bags_of_words(iter([pd.DataFrame({"text_id": range(41), "words": words})])))
+    pairs = [(high, low) for a, b in near_copies.likely_pairs(rows.assign(root=range(41), block=0)) for high, low in zip(a, b, strict=True)]
+    assert pairs == [(40, 0)]
+
+
+def test_a_group_of_near_copies_takes_about_one_comparison_for_each(spark, monkeypatch):
+    compared, staged = [], near_copies.staged
+
+    def counted(rows, purpose):
+        rows = staged(rows, purpose)
+        compared.extend([rows.count()] if purpose == "compared" else [])
+        return rows
+
+    monkeypatch.setattr(near_copies, "staged", counted)
+    rng = random.Random(13)
+    original, texts = [f"w{rng.randrange(10**6)}" for _ in range(200)], []
+    for _ in range(150):
+        copy = list(original)
+        for place in rng.sample(range(200), 8):
+            copy[place] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    found = near_copies.near_copy_groups(documents(spark, texts)).collect()
+    assert {row.group_id for row in found} == {0} and sum(compared) < 2 * len(texts)
+
+
 @pytest.mark.parametrize("edited", [0.1, 0.15, 0.2])
 def test_texts_with_scattered_edits_are_found(spark, edited):
     """All pairs here are alike, by brute force over the edits, and 90 of 100 must be found."""
